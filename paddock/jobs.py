@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import gold as gold_plan
-from paddock.plans import questions
+from paddock.plans import laps, maintenance, pits, quality, questions, season
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
 
@@ -42,12 +42,7 @@ def gold_frames(spark: SparkSession, source_dir: str, tables=gold_plan.GOLD_TABL
 def store_silver_table(spark: SparkSession, source_dir: str, table: str,
                        namespace: str = SILVER_NAMESPACE) -> DataFrame:
     """Load one source table into ``namespace.table`` (full replace) and return it."""
-    from paddock.sources.catalog import ensure_namespace, qualified, write_table
-
-    ensure_namespace(spark, namespace)
-    name = qualified(namespace, table)
-    write_table(silver_plan.silver_frame(spark, source_dir, table), name)
-    return spark.table(name)
+    return silver_plan.store_silver_frame(spark, bronze.read_source(spark, source_dir, table), table, namespace)
 
 
 def silver_circuits(spark, source_dir):
@@ -206,3 +201,209 @@ def constructor_champions(spark, source_dir, n=20, last_year=None):
 def driver_champions(spark, source_dir, n=20, last_year=None):
     gold = gold_frames(spark, source_dir, ["driver_standings"])
     return questions.driver_champions(gold["driver_standings"], n, last_year)
+
+
+# --- qualifying, results and standings analytics -------------------------------
+
+def _silver(spark, source_dir, *tables):
+    frames = silver_frames(spark, source_dir, tables)
+    return [frames[t] for t in tables]
+
+
+def qualifying_best_time(spark, source_dir):
+    (q,) = _silver(spark, source_dir, "qualifying")
+    return season.qualifying_best_time(q)
+
+
+def qualifying_gap_to_pole(spark, source_dir):
+    (q,) = _silver(spark, source_dir, "qualifying")
+    return season.qualifying_gap_to_pole(q)
+
+
+def pole_positions(spark, source_dir):
+    q, races = _silver(spark, source_dir, "qualifying", "races")
+    return season.pole_positions(q, races)
+
+
+def grid_penalties(spark, source_dir):
+    results, q = _silver(spark, source_dir, "results", "qualifying")
+    return season.grid_penalties(results, q)
+
+
+def positions_gained(spark, source_dir):
+    (results,) = _silver(spark, source_dir, "results")
+    return season.positions_gained(results)
+
+
+def dnf_rate_by_constructor(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.dnf_rate_by_constructor(results, races)
+
+
+def status_breakdown(spark, source_dir):
+    results, races, status = _silver(spark, source_dir, "results", "races", "status")
+    return season.status_breakdown(results, races, status)
+
+
+def constructor_points_from_results(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.constructor_points_from_results(results, races)
+
+
+def driver_career_summary(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.driver_career_summary(results, races)
+
+
+def sprint_vs_race(spark, source_dir):
+    sprint, results = _silver(spark, source_dir, "sprint_results", "results")
+    return season.sprint_vs_race(sprint, results)
+
+
+def teammate_head_to_head(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.teammate_head_to_head(results, races)
+
+
+def win_streaks(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.win_streaks(results, races)
+
+
+def championship_points_gap(spark, source_dir):
+    (ds,) = _silver(spark, source_dir, "driver_standings")
+    return season.championship_points_gap(ds)
+
+
+def standings_reconciliation(spark, source_dir):
+    ds, results, races = _silver(spark, source_dir, "driver_standings", "results", "races")
+    return season.standings_reconciliation(ds, results, races)
+
+
+# --- lap analytics ----------------------------------------------------------------
+
+def fastest_lap_per_race(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.fastest_lap_per_race(laps_df)
+
+
+def circuit_lap_records(spark, source_dir):
+    laps_df, races = _silver(spark, source_dir, "lap_times", "races")
+    return laps.circuit_lap_records(laps_df, races)
+
+
+def laps_led(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.laps_led(laps_df)
+
+
+def lead_changes_per_race(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.lead_changes_per_race(laps_df)
+
+
+def lap_position_changes(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.lap_position_changes(laps_df)
+
+
+def gap_to_leader(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.gap_to_leader(laps_df)
+
+
+def rolling_lap_pace(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.rolling_lap_pace(laps_df)
+
+
+def lap_time_outliers(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.lap_time_outliers(laps_df)
+
+
+def approx_lap_time_quantiles(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.approx_lap_time_quantiles(laps_df)
+
+
+def approx_distinct_drivers_per_circuit(spark, source_dir):
+    laps_df, races = _silver(spark, source_dir, "lap_times", "races")
+    return laps.approx_distinct_drivers_per_circuit(laps_df, races)
+
+
+def heavy_lap_drivers(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps.heavy_lap_drivers(laps_df)
+
+
+def laps_reconciliation(spark, source_dir):
+    results, laps_df = _silver(spark, source_dir, "results", "lap_times")
+    return quality.laps_reconciliation(results, laps_df)
+
+
+# --- pit stops --------------------------------------------------------------------
+
+def pit_stop_summary_per_race(spark, source_dir):
+    (stops,) = _silver(spark, source_dir, "pit_stops")
+    return pits.pit_stop_summary_per_race(stops)
+
+
+def constructor_pit_stop_median(spark, source_dir):
+    stops, results, races = _silver(spark, source_dir, "pit_stops", "results", "races")
+    return pits.constructor_pit_stop_median(stops, results, races)
+
+
+def tyre_stints(spark, source_dir):
+    results, stops = _silver(spark, source_dir, "results", "pit_stops")
+    return pits.tyre_stints(results, stops)
+
+
+# --- data quality -----------------------------------------------------------------
+
+# Source tables under the names the source folder gives them.
+SOURCE_NAMES = {t: ("statuses" if t == "status" else t) for t in bronze.SOURCE_TABLES}
+
+
+def referential_integrity_report(spark, source_dir):
+    frames = bronze.read_sources(spark, source_dir)
+    return quality.referential_integrity_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
+
+
+def duplicate_rows_report(spark, source_dir):
+    frames = bronze.read_sources(spark, source_dir)
+    return quality.duplicate_rows_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
+
+
+def source_validation_quarantine(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+    frames = bronze.read_sources(
+        spark, source_dir, ["results", "sprint_results", "races", "drivers", "constructors", "status"]
+    )
+    dims = {"races": frames["races"], "drivers": frames["drivers"],
+            "constructors": frames["constructors"], "statuses": frames["status"]}
+    return quality.load_validated_results(
+        spark, {"results": frames["results"], "sprint_results": frames["sprint_results"]}, dims, namespace
+    )
+
+
+# --- ad hoc SQL -------------------------------------------------------------------
+
+# The reference question "most race wins over a span of seasons", as SQL text
+# with named parameters, over the stored gold driver standings.
+WINS_OVER_YEARS_SQL = """
+SELECT driver, CAST(SUM(wins) AS BIGINT) AS total_wins
+FROM driver_standings ds
+WHERE year BETWEEN :first_year AND :last_year
+  AND wins > 0
+  AND date = (SELECT max(date) FROM driver_standings ds2 WHERE ds2.year = ds.year)
+GROUP BY driver
+ORDER BY total_wins DESC, driver
+"""
+
+
+def sql_over_gold(spark, source_dir, text: str = WINS_OVER_YEARS_SQL, args: dict | None = None,
+                  namespace: str = GOLD_NAMESPACE):
+    """Store the gold tables the SQL needs, then run it with named parameters."""
+    store_gold_table(spark, source_dir, "driver_standings", namespace)
+    args = args if args is not None else {"first_year": 2016, "last_year": QUESTION_YEAR}
+    return maintenance.sql_over_gold(spark, text, args, namespace)

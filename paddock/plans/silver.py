@@ -168,3 +168,12 @@ def store_silver(spark: SparkSession, bronze_tables: dict[str, DataFrame], names
     for part in report[1:]:
         out = out.unionByName(part)
     return out
+
+
+def store_silver_frame(spark: SparkSession, bronze_df: DataFrame, table: str, namespace: str,
+                       fmt: str | None = None) -> DataFrame:
+    """Load one bronze DataFrame into ``namespace.table`` (full replace) and return it."""
+    ensure_namespace(spark, namespace)
+    name = qualified(namespace, table)
+    write_table(load_silver(bronze_df, table), name, fmt)
+    return spark.table(name)

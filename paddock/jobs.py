@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import gold as gold_plan
-from paddock.plans import laps, maintenance, pits, quality, questions, season
+from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, season
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
 
@@ -407,3 +407,30 @@ def sql_over_gold(spark, source_dir, text: str = WINS_OVER_YEARS_SQL, args: dict
     store_gold_table(spark, source_dir, "driver_standings", namespace)
     args = args if args is not None else {"first_year": 2016, "last_year": QUESTION_YEAR}
     return maintenance.sql_over_gold(spark, text, args, namespace)
+
+
+# --- ratings, networks and models -------------------------------------------------
+
+def driver_elo_ratings(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return ratings.driver_elo_ratings(results, races)
+
+
+def teammate_components(spark, source_dir):
+    (results,) = _silver(spark, source_dir, "results")
+    return season.teammate_components(results)
+
+
+def podium_model(spark, source_dir):
+    results, qualifying, races = _silver(spark, source_dir, "results", "qualifying", "races")
+    return models.podium_model(results, qualifying, races)
+
+
+def lap_time_forecast(spark, source_dir):
+    laps_df, stops = _silver(spark, source_dir, "lap_times", "pit_stops")
+    return models.lap_time_forecast(laps_df, stops)
+
+
+def driver_pace_clusters(spark, source_dir):
+    laps_df, qualifying, results = _silver(spark, source_dir, "lap_times", "qualifying", "results")
+    return models.driver_pace_clusters(laps_df, qualifying, results)

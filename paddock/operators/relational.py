@@ -11,7 +11,7 @@ table whose size is not bounded.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,16 +25,16 @@ class Lookup:
     """Which dimension to look up, on which key, and which labels it adds.
 
     ``labels`` maps each output column name to a dimension column name or a
-    Column expression over the dimension.
+    function returning a Column expression over the dimension.
     """
 
     dimension: str
     key: str
-    labels: dict[str, str | Column] = field(default_factory=dict)
+    labels: dict[str, str | Callable[[], Column]] = field(default_factory=dict)
     dim_key: str | None = None
 
 
-def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Column],
+def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Column | Callable[[], Column]],
            dim_key: str | None = None) -> DataFrame:
     """Left equi-join of ``fact`` to the label columns of ``dim`` on ``key``.
 
@@ -45,7 +45,11 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Co
     dim_key = dim_key or key
     exprs = [F.col(dim_key).alias(_KEY)]
     for name, expr in labels.items():
-        exprs.append((F.col(expr) if isinstance(expr, str) else expr).alias(name))
+        if isinstance(expr, str):
+            expr = F.col(expr)
+        elif callable(expr) and not isinstance(expr, Column):
+            expr = expr()
+        exprs.append(expr.alias(name))
     narrow = dim.select(*exprs)
     joined = fact.join(narrow, fact[key] == narrow[_KEY], "left")
     return joined.select(*[fact[c] for c in fact.columns], *[narrow[n] for n in labels])

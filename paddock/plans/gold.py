@@ -13,6 +13,7 @@ fall back to a shuffle join for those that grow with the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from paddock.sources.catalog import ensure_namespace, qualified, write_table
 # Label sets used by the lookups, by the name of the dimension they read.
 RACE = Lookup("races", "raceId", {"race": "name", "year": "year"})
 DATED_RACE = Lookup("races", "raceId", {"race": "name", "year": "year", "date": "date"})
-DRIVER = Lookup("drivers", "driverId", {"driver": full_name("forename", "surname")})
+DRIVER = Lookup("drivers", "driverId", {"driver": lambda: full_name("forename", "surname")})
 CONSTRUCTOR = Lookup("constructors", "constructorId", {"constructor": "name"})
 CONSTRUCTOR_NAME = Lookup("constructors", "constructorId", {"constructorName": "name"})
 CIRCUIT = Lookup("circuits", "circuitId", {"circuit": "name", "country": "country"})
@@ -44,7 +45,7 @@ class GoldSpec:
 
     source: str
     lookups: tuple[Lookup, ...] = ()
-    derived: dict[str, Column] = field(default_factory=dict)
+    derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
     drop: tuple[str, ...] = ()
 
 
@@ -62,15 +63,15 @@ GOLD_SPECS: dict[str, GoldSpec] = {
         "driver_standings", (DATED_RACE, DRIVER), drop=("raceId", "driverId", "positionText")
     ),
     "drivers": GoldSpec(
-        "drivers", derived={"driver": full_name("forename", "surname")},
+        "drivers", derived={"driver": lambda: full_name("forename", "surname")},
         drop=("code", "url", "driverRef", "forename", "surname"),
     ),
     "lap_times": GoldSpec(
-        "lap_times", (DATED_RACE, DRIVER), {"seconds": millis_to_seconds("milliseconds")},
+        "lap_times", (DATED_RACE, DRIVER), {"seconds": lambda: millis_to_seconds("milliseconds")},
         drop=("driverId", "raceId", "time", "milliseconds"),
     ),
     "pit_stops": GoldSpec(
-        "pit_stops", (RACE, DRIVER), {"seconds": millis_to_seconds("milliseconds")},
+        "pit_stops", (RACE, DRIVER), {"seconds": lambda: millis_to_seconds("milliseconds")},
         drop=("driverId", "raceId", "milliseconds", "duration"),
     ),
     "qualifying": GoldSpec(
@@ -96,7 +97,7 @@ def gold_frame(silver: dict[str, DataFrame], table: str) -> DataFrame:
     # Derived columns read the fact's own columns, so add them before the
     # lookups; move them after the labels at the end.
     for name, expr in spec.derived.items():
-        fact = fact.withColumn(name, expr)
+        fact = fact.withColumn(name, expr())
     out = denormalize(fact, silver, spec.lookups, spec.drop)
     if spec.derived:
         rest = [c for c in out.columns if c not in spec.derived]

@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalar import lap_time_ms
 
-CLASSIFIED = F.col("position").isNotNull()
+
+
+def _classified():
+    """A car is classified when its position is not NULL."""
+    return F.col("position").isNotNull()
 
 
 def _with_year(df: DataFrame, races: DataFrame, how: str = "inner") -> DataFrame:
@@ -84,7 +88,7 @@ def dnf_rate_by_constructor(results: DataFrame, races: DataFrame) -> DataFrame:
     rows = _with_year(results.select("raceId", "constructorId", "position"), races)
     agg = rows.groupBy("year", "constructorId").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count(F.when(~CLASSIFIED, 1)).alias("dnfs"),
+        F.count(F.when(~_classified(), 1)).alias("dnfs"),
     )
     return agg.withColumn("dnf_rate", F.col("dnfs") / F.col("entries"))
 
@@ -101,7 +105,7 @@ def constructor_points_from_results(results: DataFrame, races: DataFrame) -> Dat
     rows = _with_year(results.select("raceId", "constructorId", "points", "position", "positionOrder"), races)
     return rows.groupBy("year", "constructorId").agg(
         F.sum("points").alias("points"),
-        F.count(F.when(CLASSIFIED & (F.col("positionOrder") == 1), 1)).alias("wins"),
+        F.count(F.when(_classified() & (F.col("positionOrder") == 1), 1)).alias("wins"),
     )
 
 
@@ -110,8 +114,8 @@ def driver_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
     rows = _with_year(results.select("raceId", "driverId", "points", "position", "positionOrder"), races, "left")
     return rows.groupBy("driverId").agg(
         F.countDistinct("raceId").alias("starts"),
-        F.count(F.when(CLASSIFIED & (F.col("positionOrder") == 1), 1)).alias("wins"),
-        F.count(F.when(CLASSIFIED & (F.col("positionOrder") <= 3), 1)).alias("podiums"),
+        F.count(F.when(_classified() & (F.col("positionOrder") == 1), 1)).alias("wins"),
+        F.count(F.when(_classified() & (F.col("positionOrder") <= 3), 1)).alias("podiums"),
         F.sum("points").alias("points"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -158,7 +162,7 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     in season order.
     """
     entries = results.groupBy("driverId", "raceId").agg(
-        F.max((CLASSIFIED & (F.col("positionOrder") == 1)).cast("int")).alias("win")
+        F.max((_classified() & (F.col("positionOrder") == 1)).cast("int")).alias("win")
     )
     dated = entries.join(races.select("raceId", "year", "date"), "raceId")
     w = Window.partitionBy("driverId", "year").orderBy("date", "raceId")
@@ -272,3 +276,19 @@ def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, ra
     return out.select(
         "driverStandingsId", "raceId", "driverId", "stored_points", "computed_points", matches.alias("matches")
     )
+
+
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Networks of teammates: drivers linked by sharing a team in a race.
+
+    Each (race, team) group links every driver to the group's smallest
+    driverId, a star with the same connectivity as all pairs but only one edge
+    per result row.
+    """
+    from paddock.operators.graph import connected_components
+
+    group_min = F.min("driverId").over(Window.partitionBy("raceId", "constructorId"))
+    edges = results.select(F.col("driverId").alias("src"), group_min.alias("dst")).distinct()
+    nodes = results.select(F.col("driverId").alias("id"))
+    comps = connected_components(nodes, edges)
+    return comps.select(F.col("id").alias("driverId"), F.col("component").alias("component_id"))

@@ -27,12 +27,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
+    labels = nodes.select(F.col("id").alias("node")).distinct().select(
+        F.col("node").alias("id"), F.col("node").alias("label")
+    ).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label"
+        offered = (
+            both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("offer")), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("offer").alias("offer"))
+        )
+        spread = labels.join(offered, "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         jumped = spread.alias("n").join(
             spread.select(F.col("id").alias("lid"), F.col("label").alias("llabel")),
             F.col("n.label") == F.col("lid"), "left",

@@ -1,13 +1,14 @@
 """Lap-time analytics over silver lap times.
 
 The lap table is by far the largest (about 600 rows per race), and its source
-holds exact duplicate rows. Every query here first reduces it to one row per
-(raceId, driverId, lap) with :func:`race_laps`, which also hash-clusters the
-rows by ``raceId``. All later windows partition by raceId plus other keys, and
-a hash partitioning on raceId already satisfies them, so one shuffle serves
-the whole query. Races are small and numerous (tens of thousands per scale
-unit), so clustering by race spreads evenly; no window ever partitions by
-driver alone, which would put a driver who races everywhere into one task.
+holds exact duplicate rows. Every query first reduces it to one row per
+(raceId, driverId, lap) with :func:`race_laps`, a hash aggregate whose partial
+step runs before the shuffle: copies collapse on the map side, so even a lap
+row repeated a billion times costs each mapper one row. Windows then partition
+by fine keys, (raceId, driverId) or (raceId, lap), whose groups are bounded by
+the length and field of one race. A query with windows on two different key
+sets clusters the deduplicated laps by raceId once, which satisfies both.
+No window ever partitions by driver alone.
 """
 
 from __future__ import annotations
@@ -19,19 +20,20 @@ LAP_KEY = ("raceId", "driverId", "lap")
 
 
 def race_laps(lap_times: DataFrame, columns=("position", "milliseconds")) -> DataFrame:
-    """One row per (raceId, driverId, lap), clustered by raceId.
+    """One row per (raceId, driverId, lap).
 
     Rows sharing the key are exact copies in the source, so which one is kept
     does not matter; the smallest values are taken to stay deterministic.
     """
-    clustered = lap_times.select(*LAP_KEY, *columns).repartition("raceId")
-    return clustered.groupBy(*LAP_KEY).agg(*[F.min(c).alias(c) for c in columns])
+    return lap_times.groupBy(*LAP_KEY).agg(*[F.min(c).alias(c) for c in columns])
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """The fastest lap of each race and every car that set it (ties all appear)."""
+    # Copies do not change a minimum, so it is taken straight from the source
+    # rows with a map-side partial aggregate.
+    best = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     laps = race_laps(lap_times, ("milliseconds",))
-    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["raceId", "milliseconds"], "left_semi").select(*LAP_KEY, "milliseconds")
 
 
@@ -42,8 +44,8 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     per-race minimum (one row per race) meets the calendar; the full lap table
     is scanned once for the minimum and once for the matching rows.
     """
+    per_race = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     laps = race_laps(lap_times, ("milliseconds",))
-    per_race = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     placed = per_race.join(races.select("raceId", "circuitId", "year"), "raceId")
     record = placed.groupBy("circuitId").agg(F.min("milliseconds").alias("milliseconds"))
     holders = placed.join(record, ["circuitId", "milliseconds"], "left_semi")
@@ -102,7 +104,9 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     """Cumulative race time per car after every lap, and its gap to the fastest
     cumulative time on that lap."""
-    laps = race_laps(lap_times, ("milliseconds",))
+    # Both windows below partition by raceId plus another key; one shuffle by
+    # raceId of the deduplicated laps serves both.
+    laps = race_laps(lap_times, ("milliseconds",)).repartition("raceId")
     w = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -156,38 +156,38 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each winning driver's longest run of consecutive race wins.
 
     A driver's races are ordered by date, then raceId. The run is computed in
-    two levels so no task holds a driver's whole career: first per driver and
-    season (leading wins, trailing wins, longest inner run, whether every race
-    was a win), then the season summaries, at most one per season, are folded
-    in season order.
+    two levels so no task holds a driver's whole career. First, per driver and
+    race date (a bounded number of dates, however many races run on each), a
+    segment summary: leading wins, trailing wins, longest inner run and whether
+    every race was a win. Then a driver's segment summaries, at most one per
+    calendar day, are folded in date order.
     """
     entries = results.groupBy("driverId", "raceId").agg(
         F.max((_classified() & (F.col("positionOrder") == 1)).cast("int")).alias("win")
     )
-    dated = entries.join(races.select("raceId", "year", "date"), "raceId")
-    w = Window.partitionBy("driverId", "year").orderBy("date", "raceId")
+    dated = entries.join(races.select("raceId", "date"), "raceId")
+    w = Window.partitionBy("driverId", "date").orderBy("raceId")
     # Islands: wins sharing the count of earlier non-wins are consecutive.
     marked = dated.select(
-        "driverId", "year", "win",
+        "driverId", "date", "win",
         F.sum(1 - F.col("win")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("breaks"),
     )
-    seasons = marked.groupBy("driverId", "year").agg(
+    segments = marked.groupBy("driverId", "date").agg(
         F.sum("win").alias("wins"),
         F.max("breaks").alias("breaks"),
-        F.count(F.lit(1)).alias("races"),
     )
-    islands = marked.where(F.col("win") == 1).groupBy("driverId", "year", "breaks").agg(
+    islands = marked.where(F.col("win") == 1).groupBy("driverId", "date", "breaks").agg(
         F.count(F.lit(1)).alias("run")
     )
-    summary = islands.join(seasons.select("driverId", "year", F.col("breaks").alias("last_break")),
-                           ["driverId", "year"])
-    per_season = summary.groupBy("driverId", "year").agg(
+    summary = islands.join(segments.select("driverId", "date", F.col("breaks").alias("last_break")),
+                           ["driverId", "date"])
+    per_segment = summary.groupBy("driverId", "date").agg(
         F.max("run").alias("inner"),
         F.sum(F.when(F.col("breaks") == 0, F.col("run")).otherwise(0)).alias("lead"),
         F.sum(F.when(F.col("breaks") == F.col("last_break"), F.col("run")).otherwise(0)).alias("trail"),
     )
-    full = seasons.join(per_season, ["driverId", "year"], "left").select(
-        "driverId", "year",
+    full = segments.join(per_segment, ["driverId", "date"], "left").select(
+        "driverId", "date",
         F.coalesce("inner", F.lit(0)).alias("inner"),
         F.coalesce("lead", F.lit(0)).alias("lead"),
         F.coalesce("trail", F.lit(0)).alias("trail"),
@@ -195,7 +195,7 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
         "wins",
     )
     folded = full.groupBy("driverId").agg(
-        F.array_sort(F.collect_list(F.struct("year", "inner", "lead", "trail", "all_wins", "wins"))).alias("s"),
+        F.array_sort(F.collect_list(F.struct("date", "inner", "lead", "trail", "all_wins", "wins"))).alias("s"),
         F.sum("wins").alias("wins"),
     ).where(F.col("wins") > 0)
     start = F.struct(F.lit(0).cast("bigint").alias("best"), F.lit(0).cast("bigint").alias("run"))

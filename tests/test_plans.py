@@ -45,7 +45,13 @@ def test_projection_is_pruned_at_the_scan(spark, sf_small):
     assert "ReadSchema: struct<raceId:bigint,driverId:bigint,lap:int,position:int>" in text
 
 
-def test_lap_windows_share_one_shuffle(spark, sf_small):
-    for name in ("gap_to_leader", "rolling_lap_pace", "lap_position_changes"):
-        text = plan(getattr(jobs, name)(spark, sf_small))
-        assert text.count("Exchange hashpartitioning") == 1, name
+def test_lap_copies_collapse_before_the_shuffle(spark, sf_small):
+    for name in ("gap_to_leader", "rolling_lap_pace", "lap_position_changes", "fastest_lap_per_race",
+                 "circuit_lap_records", "approx_lap_time_quantiles"):
+        lines = plan(getattr(jobs, name)(spark, sf_small)).splitlines()
+        scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "lap_times" in line]
+        assert scans, name
+        for i in scans:
+            above = lines[:i]
+            exchange = max(j for j, line in enumerate(above) if "Exchange" in line)
+            assert any("partial_" in line for line in above[exchange:]), name

@@ -10,7 +10,9 @@ the operators and plans of this package. Jobs that store tables write to the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paddock.functions.scalar import USA_VARIANTS, canonicalize, full_name, millis_to_seconds, to_int
 from paddock.plans import gold as gold_plan
 from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, season
 from paddock.plans import silver as silver_plan
@@ -434,3 +436,157 @@ def lap_time_forecast(spark, source_dir):
 def driver_pace_clusters(spark, source_dir):
     laps_df, qualifying, results = _silver(spark, source_dir, "lap_times", "qualifying", "results")
     return models.driver_pace_clusters(laps_df, qualifying, results)
+
+
+# --- building blocks, each applied to the source tables ----------------------------
+# Single Spark calls that the tables and questions above are made of, exposed as
+# jobs so each can be run and checked on its own.
+
+def table_scan(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+    """Store silver results, then read the stored table back by name."""
+    from paddock.sources.catalog import read_table
+
+    silver_results(spark, source_dir)
+    return read_table(spark, f"{namespace}.results")
+
+
+def table_overwrite(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+    """Write silver results to the same table twice; the second write replaces the first."""
+    from paddock.sources.catalog import ensure_namespace, write_table
+
+    ensure_namespace(spark, namespace)
+    name = f"{namespace}.results_overwritten"
+    for _ in range(2):
+        write_table(silver_plan.silver_frame(spark, source_dir, "results"), name)
+    return spark.table(name)
+
+
+def select_alias(spark, source_dir):
+    """Keep and rename columns of gold constructor standings."""
+    gold = gold_frames(spark, source_dir, ["constructor_standings"])["constructor_standings"]
+    return gold.select(F.col("constructor").alias("constructorName"), "position", "points", "race", "date")
+
+
+def drop_columns(spark, source_dir):
+    """Drop reference columns of circuits; a name that is absent is ignored."""
+    (circuits,) = _silver(spark, source_dir, "circuits")
+    return circuits.drop("alt", "url", "circuitRef", "not_a_column")
+
+
+def rename_column(spark, source_dir):
+    """Rename the team name column of constructors."""
+    (constructors,) = _silver(spark, source_dir, "constructors")
+    return constructors.withColumnRenamed("name", "constructor")
+
+
+def derive_column(spark, source_dir):
+    """Append lap time in seconds to silver lap times."""
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return laps_df.withColumn("seconds", millis_to_seconds("milliseconds"))
+
+
+def filter_equals(spark, source_dir, year=QUESTION_YEAR):
+    """Gold results of one race name and year (the season's first race with results)."""
+    silver = silver_frames(spark, source_dir, ["status", "constructors", "drivers", "races", "results"])
+    race = questions.race_name_by_round(silver["races"], silver["results"], year)
+    results_gold = gold_plan.gold_frame(silver, "results")
+    return results_gold.where((F.col("race") == race) & (F.col("year") == year))
+
+
+def filter_in_list(spark, source_dir):
+    """Gold results of the first three places."""
+    results_gold = gold_frames(spark, source_dir, ["results"])["results"]
+    return results_gold.where(F.col("positionOrder").isin(*questions.PODIUM))
+
+
+def filter_between(spark, source_dir, first_year=2016, last_year=QUESTION_YEAR):
+    """Gold driver standings of a span of seasons, both ends included."""
+    ds = gold_frames(spark, source_dir, ["driver_standings"])["driver_standings"]
+    return ds.where(F.col("year").between(first_year, last_year))
+
+
+def filter_greater(spark, source_dir):
+    """Gold driver standings rows with at least one win (NULL never passes)."""
+    ds = gold_frames(spark, source_dir, ["driver_standings"])["driver_standings"]
+    return ds.where(F.col("wins") > 0)
+
+
+def lookup_join(spark, source_dir):
+    """Results with the driver's display name looked up by id."""
+    from paddock.operators.relational import lookup
+
+    results, drivers = _silver(spark, source_dir, "results", "drivers")
+    return lookup(results.select("resultId", "driverId", "positionOrder"), drivers, "driverId",
+                  {"driver": lambda: full_name("forename", "surname")})
+
+
+def star_denormalize(spark, source_dir):
+    """Results with race, driver, team and status lookups chained, ids dropped."""
+    return gold_frames(spark, source_dir, ["results"])["results"]
+
+
+def latest_snapshot(spark, source_dir):
+    """Every gold constructor standings row at the greatest standings date."""
+    from paddock.operators import relational
+
+    cs = gold_frames(spark, source_dir, ["constructor_standings"])["constructor_standings"]
+    return relational.latest_snapshot(cs, "date")
+
+
+def latest_snapshot_per_group(spark, source_dir):
+    """Every gold driver standings row at its season's greatest standings date."""
+    from paddock.operators import relational
+
+    ds = gold_frames(spark, source_dir, ["driver_standings"])["driver_standings"]
+    return relational.latest_snapshot_per_group(ds, "date", ["year"])
+
+
+def agg_max(spark, source_dir):
+    """The greatest standings date."""
+    ds = gold_frames(spark, source_dir, ["driver_standings"])["driver_standings"]
+    return ds.agg(F.max("date").alias("date"))
+
+
+def group_sum(spark, source_dir):
+    """Wins summed per driver display name over every standings row."""
+    ds = gold_frames(spark, source_dir, ["driver_standings"])["driver_standings"]
+    return ds.groupBy("driver").agg(F.sum("wins").cast("bigint").alias("total_wins"))
+
+
+def group_distinct(spark, source_dir):
+    """Distinct gold constructor standings rows, returning a subset of the grouped columns."""
+    cs = gold_frames(spark, source_dir, ["constructor_standings"])["constructor_standings"]
+    keys = ["date", "constructorStandingsId", "points", "position", "wins", "race", "year", "constructor"]
+    return cs.select(*keys).distinct().select("constructor", "position", "points", "race", "date")
+
+
+def sort_rows(spark, source_dir):
+    """Gold results sorted by season (newest first), race and a column not returned."""
+    results_gold = gold_frames(spark, source_dir, ["results"])["results"]
+    return results_gold.orderBy(F.col("year").desc(), "race", "positionOrder").select("year", "race", "driver")
+
+
+def canonicalize_values(spark, source_dir):
+    """Raw circuit country next to its cleaned form."""
+    raw = bronze.read_source(spark, source_dir, "circuits")
+    return raw.select("circuitId", F.col("country").alias("raw_country"),
+                      canonicalize("country", USA_VARIANTS, "USA").alias("country"))
+
+
+def full_name_column(spark, source_dir):
+    """Driver display names."""
+    raw = bronze.read_source(spark, source_dir, "drivers")
+    return raw.select("driverId", full_name("forename", "surname").alias("driver"))
+
+
+def cast_integer(spark, source_dir):
+    """Starting grid text of every result next to its integer reading."""
+    raw = bronze.read_source(spark, source_dir, "results")
+    return raw.select("resultId", F.col("grid").alias("raw_grid"), to_int("grid").alias("grid"))
+
+
+def millis_to_seconds_column(spark, source_dir):
+    """Pit stop durations in seconds."""
+    raw = bronze.read_source(spark, source_dir, "pit_stops")
+    return raw.select("raceId", "driverId", "stop", "milliseconds",
+                      millis_to_seconds("milliseconds").alias("seconds"))

@@ -39,15 +39,20 @@ def source_path(source_dir: str, file_name: str, fmt: str) -> str:
     return f"{source_dir.rstrip('/')}/{file_name}.{fmt}"
 
 
-def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TOKEN) -> DataFrame:
-    """Read a CSV file with a header, every column as text.
+def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TOKEN,
+             infer_schema: bool = False) -> DataFrame:
+    """Read a CSV file with a header.
 
+    By default every column is text and typing is left to the silver specs.
     ``null_token`` is the text the files use for a missing value; the reader
-    turns it into NULL, while empty and blank fields stay text.
+    turns it into NULL, while empty and blank fields stay text. With
+    ``infer_schema`` Spark samples the values to choose column types (an extra
+    pass over the files); a column holding the token then stays text unless
+    ``null_token`` is given.
     """
     reader = (
         spark.read.option("header", True)
-        .option("inferSchema", False)
+        .option("inferSchema", infer_schema)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")

@@ -247,31 +247,51 @@ def championship_points_gap(driver_standings: DataFrame) -> DataFrame:
 def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Each stored standings row against points recomputed from race results.
 
-    Within a season, races are ordered by date, then round. Results and
-    standings of one driver and season are merged into one ordered stream
-    where a standings row comes after results of the same (date, round), and
-    a running sum gives the computed points at each standings row.
+    Within a season, races are ordered by date, then round; a standings row's
+    computed points are the driver's race points up to and including its race.
+    The running sum is taken in two levels so that no window grows with the
+    number of races in a season: first over the driver's day totals of the
+    season (at most one row per calendar day), then within each day by round,
+    where a standings row sorts after the results of its own round.
     """
     cal = races.select("raceId", "year", "date", "round")
     earned = (
         results.groupBy("driverId", "raceId").agg(F.sum("points").alias("earned"))
         .join(cal, "raceId")
-        .select("driverId", "year", "date", "round", "earned",
-                F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("driverStandingsId"))
     )
-    stand = driver_standings.select("driverStandingsId", "raceId", "driverId", F.col("points").alias("stored_points"))
-    known = stand.join(cal, "raceId").select(
-        "driverId", "year", "date", "round", F.lit(None).cast("double").alias("earned"),
-        F.lit(1).alias("kind"), "driverStandingsId",
+    stand = driver_standings.select(
+        "driverStandingsId", "raceId", "driverId", F.col("points").alias("stored_points")
     )
-    w = Window.partitionBy("driverId", "year").orderBy("date", "round", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    known = stand.join(cal, "raceId")
+    day = ["driverId", "year", "date"]
+
+    # Level 1: points scored on earlier days of the season.
+    day_totals = (
+        earned.groupBy(*day).agg(F.sum("earned").alias("day_points"))
+        .unionByName(known.select(*day, F.lit(0.0).alias("day_points")))
+        .groupBy(*day).agg(F.sum("day_points").alias("day_points"))
     )
-    running = earned.unionByName(known).select(
-        "driverStandingsId", "kind",
-        F.coalesce(F.sum("earned").over(w), F.lit(0.0)).alias("computed_points"),
-    ).where(F.col("kind") == 1).drop("kind")
-    out = stand.join(running, "driverStandingsId", "left")
+    earlier_days = Window.partitionBy("driverId", "year").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    before = day_totals.select(*day, F.coalesce(F.sum("day_points").over(earlier_days), F.lit(0.0)).alias("before"))
+
+    # Level 2: points scored earlier on the same day, up to the row's round.
+    same_day = earned.select(
+        *day, "round", "earned", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("driverStandingsId")
+    ).unionByName(
+        known.select(*day, "round", F.lit(None).cast("double").alias("earned"), F.lit(1).alias("kind"),
+                     "driverStandingsId")
+    )
+    upto = Window.partitionBy(*day).orderBy("round", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = same_day.select(
+        *day, "kind", "driverStandingsId", F.coalesce(F.sum("earned").over(upto), F.lit(0.0)).alias("within")
+    ).where(F.col("kind") == 1)
+
+    computed = within.join(before, day).select(
+        "driverStandingsId", (F.col("before") + F.col("within")).alias("computed_points")
+    )
+    out = stand.join(computed, "driverStandingsId", "left")
     matches = F.coalesce(F.abs(F.col("stored_points") - F.col("computed_points")) <= F.lit(1e-6), F.lit(False))
     return out.select(
         "driverStandingsId", "raceId", "driverId", "stored_points", "computed_points", matches.alias("matches")

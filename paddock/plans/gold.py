@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalar import full_name, millis_to_seconds
 from paddock.operators.relational import Lookup, denormalize
-from paddock.sources.catalog import ensure_namespace, qualified, write_table
+from paddock.sources.catalog import ensure_namespace, qualified, write_table, write_tables
 
 # Label sets used by the lookups, by the name of the dimension they read.
 RACE = Lookup("races", "raceId", {"race": "name", "year": "year"})
@@ -126,25 +126,24 @@ def store_gold_table(spark: SparkSession, silver: dict[str, DataFrame], table: s
 
 
 def store_gold(spark: SparkSession, silver_namespace: str, gold_namespace: str,
-               fmt: str | None = None) -> DataFrame:
+               fmt: str | None = None, parallelism: int = 4) -> DataFrame:
     """Build all 13 gold tables from the stored silver tables and report them.
 
     Reads only ``silver_namespace``; every gold table is fully replaced, so a
-    rerun changes nothing. The report has one row per stored table: its name
-    without a prefix and its stored row count.
+    rerun changes nothing, and independent writes run concurrently. The report
+    has one row per stored table: its name without a prefix and its stored row
+    count.
     """
     from paddock.plans.silver import SILVER_TABLES
 
     silver = {t: spark.table(qualified(silver_namespace, t)) for t in SILVER_TABLES}
     ensure_namespace(spark, gold_namespace)
-    report = []
-    for table in GOLD_TABLES:
-        name = qualified(gold_namespace, table)
-        write_table(gold_frame(silver, table), name, fmt)
-        report.append(
-            spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), "rows")
-        )
+    names = {table: qualified(gold_namespace, table) for table in GOLD_TABLES}
+    write_tables({names[t]: gold_frame(silver, t) for t in GOLD_TABLES}, fmt, parallelism)
+    report = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+        for table, name in names.items()
+    ]
     out = report[0]
     for part in report[1:]:
         out = out.unionByName(part)

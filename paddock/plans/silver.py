@@ -30,7 +30,7 @@ from paddock.functions.scalar import (
     to_int,
 )
 from paddock.sources import bronze
-from paddock.sources.catalog import ensure_namespace, qualified, write_table
+from paddock.sources.catalog import ensure_namespace, qualified, write_table, write_tables
 
 _RESULT_TYPES = {
     "resultId": "bigint", "raceId": "bigint", "driverId": "bigint", "constructorId": "bigint",
@@ -144,18 +144,18 @@ def silver_frames(spark: SparkSession, source_dir: str, tables=bronze.SOURCE_TAB
 
 
 def store_silver(spark: SparkSession, bronze_tables: dict[str, DataFrame], namespace: str,
-                 fmt: str | None = None) -> DataFrame:
+                 fmt: str | None = None, parallelism: int = 4) -> DataFrame:
     """Load every given bronze table into ``namespace`` and report what was stored.
 
-    Each table is fully replaced. The report has one row per stored table with
-    its stored row count and number of columns; the counts are computed from
-    the stored tables, one scan each.
+    Each table is fully replaced; independent writes run concurrently. The
+    report has one row per stored table with its stored row count and number
+    of columns, computed from the stored tables when the report is read.
     """
     ensure_namespace(spark, namespace)
+    names = {table: qualified(namespace, table) for table in bronze_tables}
+    write_tables({names[t]: load_silver(df, t) for t, df in bronze_tables.items()}, fmt, parallelism)
     report = []
-    for table, df in bronze_tables.items():
-        name = qualified(namespace, table)
-        write_table(load_silver(df, table), name, fmt)
+    for table, name in names.items():
         stored = spark.table(name)
         report.append(
             stored.agg(F.count(F.lit(1)).alias("rows")).select(

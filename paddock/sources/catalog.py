@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,19 @@ def write_table(df: DataFrame, name: str, fmt: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4) -> None:
+    """Fully replace several tables, submitting up to ``parallelism`` writes at once.
+
+    The writes are independent Spark jobs; running them concurrently keeps the
+    cluster busy while small tables finish, instead of paying each job's
+    start-up in turn. Any failed write is raised after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write_table, df, name, fmt) for name, df in frames.items()]
+    for future in futures:
+        future.result()
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 

@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans.gold import store_gold
 from paddock.plans.silver import store_silver
-from paddock.sources.catalog import rewrite_table
+from paddock.sources.catalog import quote, rewrite_table
 
 
 def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str) -> DataFrame:
     """Upsert ``batch`` into the stored ``table`` by ``key``.
 
     Rows whose key is in the batch are replaced by the batch row, new keys are
-    inserted, and nothing is deleted. The merged table is written in full to a
-    staging table and swapped in, so applying the same batch again gives the
-    same table. Both sides are shuffled once on the key for the anti join.
+    inserted, and nothing is deleted; applying the same batch again gives the
+    same table. Table formats with row-level operations run it as ``MERGE
+    INTO``, which rewrites only the files holding matched keys. Plain file
+    tables are rewritten in full through a staging table and swapped in; both
+    sides are then shuffled once on the key for the anti join.
     """
+    current_columns = spark.table(table).columns
+    view = f"paddock_merge_batch_{uuid.uuid4().hex[:12]}"
+    batch.select(*current_columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"MERGE INTO {quote(table)} AS t USING {view} AS s ON t.`{key}` = s.`{key}` "
+            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        )
+        return spark.table(table)
+    except (AnalysisException, UnsupportedOperationException):
+        pass  # the table format has no row-level merge
+    finally:
+        spark.catalog.dropTempView(view)
 
     def merged(current: DataFrame) -> DataFrame:
         kept = current.join(batch.select(key).distinct(), key, "left_anti")

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -90,5 +91,6 @@ def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> Da
     try:
         spark.sql(f"ALTER TABLE {quote(name)} DROP COLUMNS ({', '.join(quote(c) for c in present)})")
         return spark.table(name)
-    except Exception:
+    except (AnalysisException, UnsupportedOperationException):
+        # The table format cannot drop columns in its metadata.
         return rewrite_table(spark, name, lambda df: df.drop(*present))

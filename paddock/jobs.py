@@ -377,7 +377,11 @@ def duplicate_rows_report(spark, source_dir):
     return quality.duplicate_rows_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
 
 
-def source_validation_quarantine(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+# Validated loads go to their own namespace, so they never replace the full silver tables.
+VALIDATED_NAMESPACE = "validated"
+
+
+def source_validation_quarantine(spark, source_dir, namespace: str = VALIDATED_NAMESPACE):
     frames = bronze.read_sources(
         spark, source_dir, ["results", "sprint_results", "races", "drivers", "constructors", "status"]
     )

@@ -394,7 +394,7 @@ def source_validation_quarantine(spark, source_dir, namespace: str = VALIDATED_N
 
 # --- ad hoc SQL -------------------------------------------------------------------
 
-# The reference question "most race wins over a span of seasons", as SQL text
+# The standing question "most race wins over a span of seasons", as SQL text
 # with named parameters, over the stored gold driver standings.
 WINS_OVER_YEARS_SQL = """
 SELECT driver, CAST(SUM(wins) AS BIGINT) AS total_wins
@@ -472,7 +472,7 @@ def select_alias(spark, source_dir):
 
 
 def drop_columns(spark, source_dir):
-    """Drop reference columns of circuits; a name that is absent is ignored."""
+    """Drop the link and short-name columns of circuits; a name that is absent is ignored."""
     (circuits,) = _silver(spark, source_dir, "circuits")
     return circuits.drop("alt", "url", "circuitRef", "not_a_column")
 

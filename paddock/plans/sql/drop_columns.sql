@@ -1,4 +1,4 @@
--- Silver circuits without reference columns.
+-- Silver circuits without link and short-name columns.
 WITH s_circuits AS (
 SELECT circuitId, NULLIF(circuitRef, '\N') AS circuitRef, NULLIF(name, '\N') AS name, NULLIF(location, '\N') AS location,
        CASE WHEN lower(trim(NULLIF(country, '\N'), ' ')) IN ('usa', 'united states', 'u.s.', 'u.s.a', 'us', 'united states of america')

@@ -1,6 +1,6 @@
-"""Each job against its DuckDB reference SQL over the same source tables.
+"""Each job against DuckDB SQL that states its result over the same source tables.
 
-The reference SQL files sit beside the plans; rows are compared as multisets,
+The SQL files sit beside the plans; rows are compared as multisets,
 with floating-point values rounded to 6 significant digits.
 """
 
@@ -30,7 +30,7 @@ def norm(v):
     return v
 
 
-def reference(sf_dir: str, name: str):
+def expected(sf_dir: str, name: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
@@ -38,15 +38,15 @@ def reference(sf_dir: str, name: str):
     return list(rel.columns), Counter(tuple(norm(v) for v in r) for r in rel.fetchall())
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_sql_file_has_a_job():
     assert len(CASES) == len(list(SQL_DIR.glob("*.sql")))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf_small, name):
+def test_job_matches_expected_sql(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
-    cols, want = reference(sf_small, name)
+    cols, want = expected(sf_small, name)
     assert df.columns == cols
     assert got == want
 
@@ -54,9 +54,9 @@ def test_job_matches_reference_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["gold_results", "standings_reconciliation", "win_streaks", "gap_to_leader",
                                   "lead_changes_per_race", "referential_integrity_report", "duplicate_rows_report",
                                   "source_validation_quarantine", "tyre_stints", "teammate_head_to_head"])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, data_root, name):
     odd = str(data_root / "odd")
     df = getattr(jobs, name)(spark, odd)
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
-    _, want = reference(odd, name)
+    _, want = expected(odd, name)
     assert got == want

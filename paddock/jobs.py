@@ -594,3 +594,13 @@ def millis_to_seconds_column(spark, source_dir):
     raw = bronze.read_source(spark, source_dir, "pit_stops")
     return raw.select("raceId", "driverId", "stop", "milliseconds",
                       millis_to_seconds("milliseconds").alias("seconds"))
+
+
+def points_by_grid_position(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.points_by_grid_position(results, races)
+
+
+def overtaking_by_circuit(spark, source_dir):
+    results, races = _silver(spark, source_dir, "results", "races")
+    return season.overtaking_by_circuit(results, races)

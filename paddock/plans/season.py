@@ -312,3 +312,33 @@ def teammate_components(results: DataFrame) -> DataFrame:
     nodes = results.select(F.col("driverId").alias("id"))
     comps = connected_components(nodes, edges)
     return comps.select(F.col("id").alias("driverId"), F.col("component").alias("component_id"))
+
+
+def points_by_grid_position(results: DataFrame, races: DataFrame) -> DataFrame:
+    """What each starting slot is worth, per season: starts, average points,
+    wins and podiums of the cars that started there (0 is a pit-lane start;
+    cars with no grid place are left out)."""
+    rows = _with_year(results.where(F.col("grid").isNotNull()).select(
+        "raceId", "grid", "points", "position", "positionOrder"), races)
+    return rows.groupBy("year", "grid").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.avg("points").alias("avg_points"),
+        F.count(F.when(_classified() & (F.col("positionOrder") == 1), 1)).alias("wins"),
+        F.count(F.when(_classified() & (F.col("positionOrder") <= 3), 1)).alias("podiums"),
+    )
+
+
+def overtaking_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
+    """How much the order changes at each circuit: races held, cars that
+    started from the grid, their average places gained, and the share of them
+    that finished ahead of their starting place."""
+    started = results.where(F.col("grid") > 0).select(
+        "raceId", (F.col("grid") - F.col("positionOrder")).alias("gained")
+    )
+    placed = started.join(races.select("raceId", "circuitId"), "raceId")
+    return placed.groupBy("circuitId").agg(
+        F.countDistinct("raceId").alias("races"),
+        F.count(F.lit(1)).alias("starts"),
+        F.avg("gained").alias("avg_positions_gained"),
+        (F.count(F.when(F.col("gained") > 0, 1)) / F.count(F.lit(1))).alias("gain_share"),
+    )

@@ -12,15 +12,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     and the driver can reach, so this is read from the session and never
     defaulted to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote session has no local context
+            root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint folder."""
+    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint folder.
+
+    A classic session needs the folder set on its context; a remote session
+    reads ``spark.checkpoint.dir`` on the server, so there is nothing to set.
+    """
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session has no local context
+        return root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root

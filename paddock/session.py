@@ -16,7 +16,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # a remote session has no local context
+        except (NotImplementedError, AttributeError):  # a remote session has no local context
             root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
@@ -32,7 +32,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     try:
         context = spark.sparkContext
-    except Exception:  # a remote session has no local context
+    except (NotImplementedError, AttributeError):  # a remote session has no local context
         return root
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

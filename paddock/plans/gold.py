@@ -148,3 +148,9 @@ def store_gold(spark: SparkSession, silver_namespace: str, gold_namespace: str,
     for part in report[1:]:
         out = out.unionByName(part)
     return out
+
+
+def stored_gold(spark: SparkSession, namespace: str, tables=GOLD_TABLES) -> dict[str, DataFrame]:
+    """The stored gold tables of ``namespace`` by name, for answering questions
+    without rebuilding gold from the sources."""
+    return {t: spark.table(qualified(namespace, t)) for t in tables}

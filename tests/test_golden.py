@@ -158,3 +158,12 @@ def test_unknown_source_column_reaches_gold(spark, bronze):
     out = gold_plan.gold_frame(silver, "results")
     assert "note" in out.columns
     assert out.where("note IS NULL").count() == 16
+
+
+def test_questions_from_stored_gold(spark, silver, namespace):
+    from paddock.plans.gold import store_gold_table, stored_gold
+
+    store_gold_table(spark, silver, "driver_standings", namespace)
+    g = stored_gold(spark, namespace, ["driver_standings"])
+    out = questions.driver_wins_over_years(g["driver_standings"], 2016, 2025)
+    assert rows(out) == [("Ada Arden", 2), ("Cé Corvo", 1), ("Di Dune", 1)]

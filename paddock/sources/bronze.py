@@ -54,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TO
         spark.read.option("header", True)
         .option("inferSchema", infer_schema)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
     )

@@ -6,9 +6,11 @@ denormaliser. None filters or aggregates, so each gold table has exactly one
 row per silver row when dimension ids are unique; repeated source rows stay
 repeated.
 
-The lookups are narrow projections (key plus labels), so the planner can
-broadcast the fixed-size dimensions (statuses, circuits, constructors) and
-fall back to a shuffle join for those that grow with the data.
+The lookups are narrow projections (key plus labels). The fixed-size
+dimensions (statuses, circuits, constructors) are broadcast after a bounded
+row-count check; races and drivers, which grow with the data, are left to the
+planner, which broadcasts them only when its measurements allow and otherwise
+shuffles.
 """
 
 from __future__ import annotations
@@ -23,14 +25,22 @@ from paddock.functions.scalar import full_name, millis_to_seconds
 from paddock.operators.relational import Lookup, denormalize
 from paddock.sources.catalog import ensure_namespace, qualified, write_table, write_tables
 
+# Teams, circuits and finishing statuses are small reference lists that do not
+# grow with the data; they are broadcast once a row count proves them small.
+# Races and drivers grow with the data and are left to the planner.
+SMALL_DIMENSION_ROWS = 100_000
+
 # Label sets used by the lookups, by the name of the dimension they read.
 RACE = Lookup("races", "raceId", {"race": "name", "year": "year"})
 DATED_RACE = Lookup("races", "raceId", {"race": "name", "year": "year", "date": "date"})
 DRIVER = Lookup("drivers", "driverId", {"driver": lambda: full_name("forename", "surname")})
-CONSTRUCTOR = Lookup("constructors", "constructorId", {"constructor": "name"})
-CONSTRUCTOR_NAME = Lookup("constructors", "constructorId", {"constructorName": "name"})
-CIRCUIT = Lookup("circuits", "circuitId", {"circuit": "name", "country": "country"})
-STATUS = Lookup("status", "statusId", {"status": "status"})
+CONSTRUCTOR = Lookup("constructors", "constructorId", {"constructor": "name"},
+                     broadcast_rows=SMALL_DIMENSION_ROWS)
+CONSTRUCTOR_NAME = Lookup("constructors", "constructorId", {"constructorName": "name"},
+                          broadcast_rows=SMALL_DIMENSION_ROWS)
+CIRCUIT = Lookup("circuits", "circuitId", {"circuit": "name", "country": "country"},
+                 broadcast_rows=SMALL_DIMENSION_ROWS)
+STATUS = Lookup("status", "statusId", {"status": "status"}, broadcast_rows=SMALL_DIMENSION_ROWS)
 
 _SESSION_COLUMNS = (
     "fp1_date", "fp1_time", "fp2_date", "fp2_time", "fp3_date", "fp3_time",

@@ -1,0 +1 @@
+"""Reading raw source files and managing stored tables."""

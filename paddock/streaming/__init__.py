@@ -1,0 +1 @@
+"""Structured Streaming jobs over lap times and pit stops arriving as files."""

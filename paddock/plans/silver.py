@@ -99,6 +99,17 @@ SILVER_TABLES = (
     "results", "seasons", "sprint_results", "status",
 )
 
+# The large facts, bucketed by race when stored with buckets: every lap, stop,
+# result and qualifying query groups or joins on the race first, so a shared
+# bucketing lets them read stored silver without a shuffle.
+BUCKET_COLUMNS = {
+    "lap_times": ("raceId",),
+    "pit_stops": ("raceId",),
+    "results": ("raceId",),
+    "sprint_results": ("raceId",),
+    "qualifying": ("raceId",),
+}
+
 _CONVERTERS = {"int": to_int, "bigint": to_bigint, "double": to_double, "date": to_date}
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -144,16 +155,20 @@ def silver_frames(spark: SparkSession, source_dir: str, tables=bronze.SOURCE_TAB
 
 
 def store_silver(spark: SparkSession, bronze_tables: dict[str, DataFrame], namespace: str,
-                 fmt: str | None = None, parallelism: int = 4) -> DataFrame:
+                 fmt: str | None = None, parallelism: int = 4, buckets: int | None = None) -> DataFrame:
     """Load every given bronze table into ``namespace`` and report what was stored.
 
-    Each table is fully replaced; independent writes run concurrently. The
-    report has one row per stored table with its stored row count and number
-    of columns, computed from the stored tables when the report is read.
+    Each table is fully replaced; independent writes run concurrently. With
+    ``buckets``, the large facts are bucketed by race (:data:`BUCKET_COLUMNS`);
+    size the count so one bucket of the lap table fits a task comfortably.
+    The report has one row per stored table with its stored row count and
+    number of columns, computed from the stored tables when the report is read.
     """
     ensure_namespace(spark, namespace)
     names = {table: qualified(namespace, table) for table in bronze_tables}
-    write_tables({names[t]: load_silver(df, t) for t, df in bronze_tables.items()}, fmt, parallelism)
+    bucketing = {names[t]: cols for t, cols in BUCKET_COLUMNS.items() if t in names}
+    write_tables({names[t]: load_silver(df, t) for t, df in bronze_tables.items()}, fmt, parallelism,
+                 bucketing, buckets)
     report = []
     for table, name in names.items():
         stored = spark.table(name)

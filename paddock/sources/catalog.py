@@ -30,23 +30,37 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)}")
 
 
-def write_table(df: DataFrame, name: str, fmt: str | None = None) -> None:
-    """Create or fully replace the table ``name`` with the rows of ``df``."""
+def write_table(df: DataFrame, name: str, fmt: str | None = None,
+                bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> None:
+    """Create or fully replace the table ``name`` with the rows of ``df``.
+
+    With ``buckets`` and ``bucket_by``, rows are hash-bucketed and sorted on
+    those columns, so later joins and aggregations keyed on them read the
+    table already partitioned and skip the shuffle.
+    """
     writer = df.write.mode("overwrite")
     if fmt:
         writer = writer.format(fmt)
+    if buckets and bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     writer.saveAsTable(name)
 
 
-def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4) -> None:
+def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4,
+                 bucketing: dict[str, tuple[str, ...]] | None = None, buckets: int | None = None) -> None:
     """Fully replace several tables, submitting up to ``parallelism`` writes at once.
 
     The writes are independent Spark jobs; running them concurrently keeps the
     cluster busy while small tables finish, instead of paying each job's
-    start-up in turn. Any failed write is raised after the others finish.
+    start-up in turn. ``bucketing`` maps table names to bucket columns, used
+    when ``buckets`` is set. Any failed write is raised after the others finish.
     """
+    bucketing = bucketing or {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(write_table, df, name, fmt) for name, df in frames.items()]
+        futures = [
+            pool.submit(write_table, df, name, fmt, bucketing.get(name, ()), buckets)
+            for name, df in frames.items()
+        ]
     for future in futures:
         future.result()
 

@@ -55,3 +55,19 @@ def test_lap_copies_collapse_before_the_shuffle(spark, sf_small):
             above = lines[:i]
             exchange = max(j for j, line in enumerate(above) if "Exchange" in line)
             assert any("partial_" in line for line in above[exchange:]), name
+
+
+def test_bucketed_silver_needs_no_shuffle(spark, sf_small, namespace):
+    from paddock.plans import laps, quality
+    from paddock.plans import silver as silver_plan
+    from paddock.sources import bronze
+
+    frames = bronze.read_sources(spark, sf_small, ["lap_times", "results"])
+    silver_plan.store_silver(spark, frames, namespace, buckets=8).collect()
+    stored_laps = spark.table(f"{namespace}.lap_times")
+    stored_results = spark.table(f"{namespace}.results")
+    for df in (laps.lap_position_changes(stored_laps), laps.rolling_lap_pace(stored_laps),
+               quality.laps_reconciliation(stored_results, stored_laps)):
+        assert "Exchange hashpartitioning" not in plan(df)
+    assert stored_laps.columns == ["raceId", "driverId", "lap", "position", "time", "milliseconds"]
+    assert stored_laps.count() == frames["lap_times"].count()

@@ -117,7 +117,9 @@ def driver_wins_in_season(driver_standings: DataFrame, year=None) -> DataFrame:
     return driver_wins_over_years(driver_standings, year, year)
 
 
-def _champions(standings: DataFrame, label: str, n: int, last_year) -> DataFrame:
+def _season_leaders(standings: DataFrame, n: int, last_year) -> DataFrame:
+    """Rows in first place at each season's final standings date, for the last
+    ``n`` seasons up to ``last_year`` (by default the latest season present)."""
     if last_year is None:
         last_year = standings.agg(F.max("year")).scalar()
     last = _lit(last_year)
@@ -129,7 +131,7 @@ def _champions(standings: DataFrame, label: str, n: int, last_year) -> DataFrame
 def constructor_champions(constructor_standings: DataFrame, n: int = 20, last_year=None) -> DataFrame:
     """Leading constructor of each of the last ``n`` seasons from each season's
     final standings; an unfinished season reports its current leader."""
-    leaders = _champions(constructor_standings, "constructor", n, last_year)
+    leaders = _season_leaders(constructor_standings, n, last_year)
     return (
         leaders.select("year", F.col("constructor").alias("constructorName"), "points", "wins")
         .distinct()
@@ -139,7 +141,7 @@ def constructor_champions(constructor_standings: DataFrame, n: int = 20, last_ye
 
 def driver_champions(driver_standings: DataFrame, n: int = 20, last_year=None) -> DataFrame:
     """Leading driver of each of the last ``n`` seasons from each season's final standings."""
-    leaders = _champions(driver_standings, "driver", n, last_year)
+    leaders = _season_leaders(driver_standings, n, last_year)
     return (
         leaders.select("year", "driver", "points", "wins")
         .distinct()

@@ -44,10 +44,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("n.label") == F.col("lid"), "left",
         ).select("id", F.least("label", F.coalesce("llabel", "label")).alias("label"))
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
+        settled = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")
-        ).limit(1).count()
+        ).isEmpty()
         labels = jumped
-        if changed == 0:
+        if settled:
             return labels.select("id", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

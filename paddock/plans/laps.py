@@ -29,27 +29,34 @@ def race_laps(lap_times: DataFrame, columns=("position", "milliseconds")) -> Dat
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
-    """The fastest lap of each race and every car that set it (ties all appear)."""
-    # Copies do not change a minimum, so it is taken straight from the source
-    # rows with a map-side partial aggregate.
-    best = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
-    laps = race_laps(lap_times, ("milliseconds",))
-    return laps.join(best, ["raceId", "milliseconds"], "left_semi").select(*LAP_KEY, "milliseconds")
+    """The fastest lap of each race and every car that set it (ties all appear).
+
+    Copies change neither a minimum nor the set of laps that equal it, so the
+    minimum comes straight from the source rows (map-side partial aggregate)
+    and only the few laps matching it are deduplicated.
+    """
+    laps = lap_times.select(*LAP_KEY, "milliseconds")
+    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
+    hits = laps.join(best, ["raceId", "milliseconds"], "left_semi")
+    return race_laps(hits, ("milliseconds",))
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Fastest lap ever timed at each circuit, with race, year, driver and lap.
 
     A circuit record is necessarily some race's fastest lap, so only the
-    per-race minimum (one row per race) meets the calendar; the full lap table
-    is scanned once for the minimum and once for the matching rows.
+    per-race minimum (one row per race) meets the calendar; the lap table is
+    read once for the minimum and once to pick the laps equal to a record,
+    and only those few laps are deduplicated.
     """
-    per_race = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
-    laps = race_laps(lap_times, ("milliseconds",))
+    laps = lap_times.select(*LAP_KEY, "milliseconds")
+    per_race = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     placed = per_race.join(races.select("raceId", "circuitId", "year"), "raceId")
     record = placed.groupBy("circuitId").agg(F.min("milliseconds").alias("milliseconds"))
     holders = placed.join(record, ["circuitId", "milliseconds"], "left_semi")
-    return laps.join(holders, ["raceId", "milliseconds"]).select(
+    hits = race_laps(laps.join(holders.select("raceId", "milliseconds"), ["raceId", "milliseconds"], "left_semi"),
+                     ("milliseconds",))
+    return hits.join(holders, ["raceId", "milliseconds"]).select(
         "circuitId", "raceId", "year", "driverId", "lap", "milliseconds"
     )
 
@@ -65,10 +72,11 @@ def lead_changes_per_race(lap_times: DataFrame) -> DataFrame:
 
     The leaders of a lap are the set of drivers in position 1. A change is a
     lap n > 1 where laps n and n-1 both have leaders and the sets differ.
+    Only position-1 rows are shuffled; a set per (race, lap) absorbs copies
+    and holds at most the cars of one race.
     """
-    laps = race_laps(lap_times, ("position",))
     leaders = (
-        laps.where(F.col("position") == 1)
+        lap_times.where(F.col("position") == 1)
         .groupBy("raceId", "lap")
         .agg(F.array_sort(F.collect_set("driverId")).alias("leaders"))
     )
@@ -81,7 +89,7 @@ def lead_changes_per_race(lap_times: DataFrame) -> DataFrame:
     per_race = changes.groupBy("raceId").agg(
         F.count(F.when(F.col("changed"), 1)).alias("lead_changes")
     )
-    races = laps.select("raceId").distinct()
+    races = lap_times.select("raceId").distinct()
     return races.join(per_race, "raceId", "left").select(
         "raceId", F.coalesce("lead_changes", F.lit(0)).cast("bigint").alias("lead_changes")
     )

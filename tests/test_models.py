@@ -154,3 +154,13 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(0, n - 1) if i != 19], "src long, dst long")
     got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {i: (0 if i < 20 else 20) for i in range(n)}
+
+
+def test_podium_model_with_a_single_season_falls_back_to_field_share(spark, sf_small):
+    frames = jobs.silver_frames(spark, sf_small, ["results", "qualifying", "races"])
+    last = frames["races"].agg(F.max("year")).first()[0]
+    races = frames["races"].where(F.col("year") == last)
+    from paddock.plans import models
+
+    scored = models.podium_model(frames["results"], frames["qualifying"], races).collect()
+    assert scored and all(0.0 < r.p_podium <= 1.0 for r in scored)

@@ -88,3 +88,19 @@ def test_reloading_changes_nothing(spark, sf_small, namespace):
         else:
             for k, v in snapshot.items():
                 assert sorted(tuple(r) for r in v.collect()) == first[k], k
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=300))
+def test_exact_median_matches_python(spark, rows):
+    import statistics
+
+    from paddock.operators.stats import exact_median
+
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", count_alias="n").collect()}
+    groups: dict = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: (float(statistics.median(vs)), len(vs)) for g, vs in groups.items()}

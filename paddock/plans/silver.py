@@ -99,10 +99,12 @@ SILVER_TABLES = (
     "results", "seasons", "sprint_results", "status",
 )
 
-# The large facts, bucketed by race when stored with buckets: every lap, stop,
-# result and qualifying query groups or joins on the race first, so a shared
-# bucketing lets them read stored silver without a shuffle.
+# The large facts and the calendar, bucketed by race when stored with buckets:
+# every lap, stop, result and qualifying query groups or joins on the race
+# first, so a shared bucketing lets them read stored silver, and join the
+# calendar, without a shuffle.
 BUCKET_COLUMNS = {
+    "races": ("raceId",),
     "lap_times": ("raceId",),
     "pit_stops": ("raceId",),
     "results": ("raceId",),

@@ -71,3 +71,24 @@ def test_bucketed_silver_needs_no_shuffle(spark, sf_small, namespace):
         assert "Exchange hashpartitioning" not in plan(df)
     assert stored_laps.columns == ["raceId", "driverId", "lap", "position", "time", "milliseconds"]
     assert stored_laps.count() == frames["lap_times"].count()
+
+
+def test_bucketed_facts_join_the_calendar_without_a_shuffle(spark, sf_small, namespace):
+    from paddock.plans import gold as gold_plan
+    from paddock.plans import silver as silver_plan
+    from paddock.sources import bronze
+
+    frames = bronze.read_sources(spark, sf_small, ["lap_times", "races", "drivers"])
+    silver_plan.store_silver(spark, frames, namespace, buckets=8).collect()
+    silver = {t: spark.table(f"{namespace}.{t}") for t in frames}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(gold_plan.gold_frame(silver, "lap_times"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Only the drivers lookup shuffles (both of its sides); the lap table meets
+    # the calendar bucket by bucket.
+    assert "SortMergeJoin [raceId" in text
+    assert text.count("Exchange hashpartitioning") == 2
+    assert text.count("Exchange hashpartitioning(driverId") == 1

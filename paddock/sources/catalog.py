@@ -5,6 +5,12 @@ here; Delta or another table format where the cluster provides one). A table
 that must be rebuilt from its own contents is written to a staging table first
 and swapped in by rename, because Spark refuses to overwrite a table that the
 same plan reads, and because the old data must survive a failed rewrite.
+
+A catalog that lives only as long as its session (Spark's in-memory catalog)
+forgets its tables while their folders stay in the warehouse. A later session
+that stores the same table then finds its folder taken; that folder holds an
+earlier version of the very table being replaced, so the write re-attaches it
+as the table and replaces its contents in place.
 """
 
 from __future__ import annotations
@@ -13,7 +19,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, UnsupportedOperationException
+from pyspark.errors import AnalysisException, SparkRuntimeException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,20 +36,58 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)}")
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of an existing table, from its extended description."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _replace_in_place(df: DataFrame, name: str, location: str, fmt: str | None,
+                      bucket_by: tuple[str, ...], buckets: int | None) -> None:
+    """Point table ``name`` at ``location`` with the schema of ``df`` and
+    overwrite the files there with the rows of ``df``."""
+    spark = df.sparkSession
+    fmt = fmt or spark.conf.get("spark.sql.sources.default")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    layout = ""
+    if buckets and bucket_by:
+        keys = ", ".join(f"`{c}`" for c in bucket_by)
+        layout = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout} LOCATION '{escaped}'")
+    df.write.insertInto(name, overwrite=True)
+
+
 def write_table(df: DataFrame, name: str, fmt: str | None = None,
                 bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> None:
     """Create or fully replace the table ``name`` with the rows of ``df``.
 
     With ``buckets`` and ``bucket_by``, rows are hash-bucketed and sorted on
     those columns, so later joins and aggregations keyed on them read the
-    table already partitioned and skip the shuffle.
+    table already partitioned and skip the shuffle. A table whose folder was
+    left by an earlier session, or that was re-attached to such a folder, is
+    replaced in place (see the module notes).
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        _replace_in_place(df, name, _table_location(spark, name), fmt, bucket_by, buckets)
+        return
     writer = df.write.mode("overwrite")
     if fmt:
         writer = writer.format(fmt)
     if buckets and bucket_by:
         writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-    writer.saveAsTable(name)
+    try:
+        writer.saveAsTable(name)
+    except SparkRuntimeException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        namespace, table = name.rsplit(".", 1)
+        location = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}"
+        _replace_in_place(df, name, location, fmt, bucket_by, buckets)
 
 
 def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4,
@@ -82,6 +126,12 @@ def rewrite_table(spark: SparkSession, name: str, build: Callable[[DataFrame], D
     staging = f"{name}__staging_{token}"
     aside = f"{name}__previous_{token}"
     write_table(build(spark.table(name)), staging, fmt)
+    if spark.catalog.getTable(name).tableType == "EXTERNAL":
+        # A table re-attached to its folder keeps that folder: its files are
+        # replaced from the staging table, which is then dropped.
+        write_table(spark.table(staging), name, fmt)
+        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
+        return spark.table(name)
     spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(aside)}")
     try:
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")

@@ -82,3 +82,23 @@ def test_validation_routes_every_row_once(spark, sf_small, namespace):
         passed = spark.table(f"{namespace}.{source}").count()
         failed = sum(1 for (s, _) in reasons if s == source)
         assert passed + failed == rows.count()
+
+
+def test_write_replaces_a_table_folder_left_by_an_earlier_session(spark, namespace):
+    """A catalog that forgets its tables (a per-session one) leaves their
+    folders behind; storing the table again replaces that earlier version."""
+    spark.sql(f"CREATE DATABASE {namespace}")
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/results"
+    old = spark.createDataFrame([(9, 9, 9, 9.0)], RESULT)
+    old.write.parquet(folder)  # the folder an earlier session's table left
+    new = spark.createDataFrame([(1, 1, 1, 25.0), (2, 1, 2, 18.0)], RESULT)
+    table = f"{namespace}.results"
+    write_table(new, table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, 1, 1, 25.0), (2, 1, 2, 18.0)]
+    # Later writes, merges and column drops keep working on the re-attached table.
+    write_table(new.where("resultId = 1"), table)
+    assert spark.table(table).count() == 1
+    maintenance.merge_by_key(spark, table, new, "resultId")
+    assert spark.table(table).count() == 2
+    out = drop_table_columns(spark, table, ["points"])
+    assert out.columns == ["resultId", "raceId", "driverId"] and out.count() == 2

@@ -137,19 +137,24 @@ def store_gold_table(spark: SparkSession, silver: dict[str, DataFrame], table: s
 
 def store_gold(spark: SparkSession, silver_namespace: str, gold_namespace: str,
                fmt: str | None = None, parallelism: int = 4) -> DataFrame:
-    """Build all 13 gold tables from the stored silver tables and report them.
+    """Build the gold tables from the stored silver tables and report them.
 
-    Reads only ``silver_namespace``; every gold table is fully replaced, so a
-    rerun changes nothing, and independent writes run concurrently. The report
-    has one row per stored table: its name without a prefix and its stored row
+    Reads only ``silver_namespace``; every gold table whose silver inputs are
+    stored (all 13 for a full source folder) is fully replaced, so a rerun
+    changes nothing, and independent writes run concurrently. The report has
+    one row per stored table: its name without a prefix and its stored row
     count.
     """
     from paddock.plans.silver import SILVER_TABLES
 
-    silver = {t: spark.table(qualified(silver_namespace, t)) for t in SILVER_TABLES}
+    silver = {
+        t: spark.table(qualified(silver_namespace, t))
+        for t in SILVER_TABLES if spark.catalog.tableExists(qualified(silver_namespace, t))
+    }
+    built = gold_frames(silver)
     ensure_namespace(spark, gold_namespace)
-    names = {table: qualified(gold_namespace, table) for table in GOLD_TABLES}
-    write_tables({names[t]: gold_frame(silver, t) for t in GOLD_TABLES}, fmt, parallelism)
+    names = {table: qualified(gold_namespace, table) for table in built}
+    write_tables({names[t]: df for t, df in built.items()}, fmt, parallelism)
     report = [
         spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
         for table, name in names.items()

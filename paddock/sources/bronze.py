@@ -31,6 +31,9 @@ SOURCE_TABLES = (
     "constructor_standings",
 )
 
+# Entities a full source folder also holds; they are read when present.
+OPTIONAL_TABLES = ("seasons", "constructor_results")
+
 # Entities whose file may carry another name; tried in this order.
 FILE_NAMES = {"status": ("statuses", "status")}
 
@@ -85,3 +88,14 @@ def read_sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES,
                  fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several bronze entities into a name -> DataFrame mapping (lazily)."""
     return {t: read_source(spark, source_dir, t, fmt) for t in tables}
+
+
+def read_all_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every required entity, plus the optional ones whose files exist."""
+    frames = read_sources(spark, source_dir, SOURCE_TABLES, fmt)
+    for table in OPTIONAL_TABLES:
+        try:
+            frames[table] = read_source(spark, source_dir, table, fmt)
+        except FileNotFoundError:
+            continue
+    return frames

@@ -102,3 +102,12 @@ def test_write_replaces_a_table_folder_left_by_an_earlier_session(spark, namespa
     assert spark.table(table).count() == 2
     out = drop_table_columns(spark, table, ["points"])
     assert out.columns == ["resultId", "raceId", "driverId"] and out.count() == 2
+
+
+def test_refresh_of_a_folder_without_optional_tables(spark, sf_small, namespace):
+    frames = bronze.read_all_sources(spark, sf_small)
+    assert set(frames) == set(bronze.SOURCE_TABLES)
+    silver_report, gold_report = maintenance.full_refresh(spark, frames, f"{namespace}_s", f"{namespace}_g")
+    assert silver_report.count() == 12
+    stored = {r.table_name for r in gold_report.collect()}
+    assert stored == set(gold_plan.GOLD_TABLES) - {"seasons", "constructor_results"}

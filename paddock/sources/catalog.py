@@ -90,6 +90,33 @@ def write_table(df: DataFrame, name: str, fmt: str | None = None,
         _replace_in_place(df, name, location, fmt, bucket_by, buckets)
 
 
+def ensure_table(spark: SparkSession, name: str, schema, fmt: str | None = None,
+                 partition_by: tuple[str, ...] = ()) -> None:
+    """Make sure table ``name`` exists, keeping any data already stored for it.
+
+    A missing table is created empty. If its folder was left by an earlier
+    session (see the module notes), the folder is attached as the table as it
+    is, with its partitions, so appends and streams that restart from a
+    checkpoint continue on the rows already written.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    fmt = fmt or spark.conf.get("spark.sql.sources.default")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    layout = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    try:
+        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout}")
+    except SparkRuntimeException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        namespace, table = name.rsplit(".", 1)
+        location = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}"
+        escaped = location.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout} LOCATION '{escaped}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+
+
 def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4,
                  bucketing: dict[str, tuple[str, ...]] | None = None, buckets: int | None = None) -> None:
     """Fully replace several tables, submitting up to ``parallelism`` writes at once.

@@ -397,13 +397,15 @@ def source_validation_quarantine(spark, source_dir, namespace: str = VALIDATED_N
 # The standing question "most race wins over a span of seasons", as SQL text
 # with named parameters, over the stored gold driver standings.
 WINS_OVER_YEARS_SQL = """
-SELECT driver, CAST(SUM(wins) AS BIGINT) AS total_wins
-FROM driver_standings ds
-WHERE year BETWEEN :first_year AND :last_year
-  AND wins > 0
-  AND date = (SELECT max(date) FROM driver_standings ds2 WHERE ds2.year = ds.year)
-GROUP BY driver
-ORDER BY total_wins DESC, driver
+WITH final_snapshot AS (
+  SELECT year, max(date) AS date FROM driver_standings GROUP BY year
+)
+SELECT s.driver, CAST(sum(s.wins) AS BIGINT) AS total_wins
+FROM driver_standings s
+JOIN final_snapshot f ON s.year = f.year AND s.date = f.date
+WHERE s.year BETWEEN :first_year AND :last_year AND s.wins > 0
+GROUP BY s.driver
+ORDER BY total_wins DESC, s.driver
 """
 
 

@@ -35,25 +35,30 @@ class Lookup:
     broadcast_rows: int | None = None
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+def holds_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading at most one row more,
+    so probing a table that turns out to be large stops early."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The check reads at most ``max_rows + 1`` rows, so probing a table that
-    turns out to be large stops early; beyond the bound the planner chooses the
-    join as usual (a shuffle join, or a broadcast if its own measurements allow).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else
+    unchanged; beyond the bound the planner chooses the join as usual (a
+    shuffle join, or a broadcast if its own measurements allow)."""
+    return F.broadcast(df) if holds_at_most(df, max_rows) else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Column | Callable[[], Column]],
-           dim_key: str | None = None, broadcast_rows: int | None = None) -> DataFrame:
+           dim_key: str | None = None, broadcast_rows: int | None = None,
+           small: bool | None = None) -> DataFrame:
     """Left equi-join of ``fact`` to the label columns of ``dim`` on ``key``.
 
     Fact rows whose key is NULL or unmatched keep NULL labels; a dimension key
     that appears twice repeats the fact row, as a left join does. The output
     keeps the fact's columns in their order, followed by the labels. With
     ``broadcast_rows``, a dimension proven to hold at most that many rows is
-    broadcast explicitly.
+    broadcast explicitly; ``small`` passes the outcome of that check when the
+    caller has already made it.
     """
     dim_key = dim_key or key
     exprs = [F.col(dim_key).alias(_KEY)]
@@ -64,8 +69,10 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Co
             expr = expr()
         exprs.append(expr.alias(name))
     narrow = dim.select(*exprs)
-    if broadcast_rows is not None:
-        narrow = checked_broadcast(narrow, broadcast_rows)
+    if small is None and broadcast_rows is not None:
+        small = holds_at_most(dim, broadcast_rows)
+    if small:
+        narrow = F.broadcast(narrow)
     joined = fact.join(narrow, fact[key] == narrow[_KEY], "left")
     return joined.select(*[fact[c] for c in fact.columns], *[narrow[n] for n in labels])
 
@@ -74,8 +81,12 @@ def denormalize(fact: DataFrame, dims: dict[str, DataFrame], lookups: Sequence[L
                 drop: Iterable[str] = ()) -> DataFrame:
     """Chain lookups in order, then drop the listed columns (absent ones ignored)."""
     out = fact
+    checked: dict[str, bool] = {}
     for lk in lookups:
-        out = lookup(out, dims[lk.dimension], lk.key, lk.labels, lk.dim_key, lk.broadcast_rows)
+        if lk.broadcast_rows is not None and lk.dimension not in checked:
+            checked[lk.dimension] = holds_at_most(dims[lk.dimension], lk.broadcast_rows)
+        out = lookup(out, dims[lk.dimension], lk.key, lk.labels, lk.dim_key,
+                     small=checked.get(lk.dimension, False))
     return out.drop(*drop)
 
 

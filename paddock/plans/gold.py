@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.scalar import full_name, millis_to_seconds
-from paddock.operators.relational import Lookup, denormalize
+from paddock.operators.relational import Lookup, holds_at_most, lookup
 from paddock.sources.catalog import ensure_namespace, qualified, write_table, write_tables
 
 # Teams, circuits and finishing statuses are small reference lists that do not
@@ -100,15 +100,36 @@ GOLD_SPECS: dict[str, GoldSpec] = {
 GOLD_TABLES = tuple(sorted(GOLD_SPECS))
 
 
-def gold_frame(silver: dict[str, DataFrame], table: str) -> DataFrame:
-    """Build one gold table from a mapping of silver table name to DataFrame."""
+def small_dimensions(silver: dict[str, DataFrame], tables=GOLD_TABLES) -> dict[str, bool]:
+    """For each fixed-size dimension the given gold tables look up, whether a
+    bounded row count proves it small enough to broadcast (checked once each)."""
+    out: dict[str, bool] = {}
+    for t in tables:
+        for lk in GOLD_SPECS[t].lookups:
+            if lk.broadcast_rows is not None and lk.dimension in silver and lk.dimension not in out:
+                out[lk.dimension] = holds_at_most(silver[lk.dimension], lk.broadcast_rows)
+    return out
+
+
+def gold_frame(silver: dict[str, DataFrame], table: str, small: dict[str, bool] | None = None) -> DataFrame:
+    """Build one gold table from a mapping of silver table name to DataFrame.
+
+    ``small`` carries the broadcast checks of :func:`small_dimensions` so a
+    build of many tables probes each dimension once.
+    """
     spec = GOLD_SPECS[table]
     fact = silver[spec.source]
     # Derived columns read the fact's own columns, so add them before the
     # lookups; move them after the labels at the end.
     for name, expr in spec.derived.items():
         fact = fact.withColumn(name, expr())
-    out = denormalize(fact, silver, spec.lookups, spec.drop)
+    if small is None:
+        small = small_dimensions(silver, [table])
+    out = fact
+    for lk in spec.lookups:
+        out = lookup(out, silver[lk.dimension], lk.key, lk.labels, lk.dim_key,
+                     small=small.get(lk.dimension, False))
+    out = out.drop(*spec.drop)
     if spec.derived:
         rest = [c for c in out.columns if c not in spec.derived]
         out = out.select(*rest, *spec.derived)
@@ -117,13 +138,12 @@ def gold_frame(silver: dict[str, DataFrame], table: str) -> DataFrame:
 
 def gold_frames(silver: dict[str, DataFrame], tables=GOLD_TABLES) -> dict[str, DataFrame]:
     """Lazily built gold tables for every table whose silver inputs are present."""
-    out = {}
-    for t in tables:
-        spec = GOLD_SPECS[t]
-        needed = {spec.source, *(lk.dimension for lk in spec.lookups)}
-        if needed <= silver.keys():
-            out[t] = gold_frame(silver, t)
-    return out
+    buildable = [
+        t for t in tables
+        if {GOLD_SPECS[t].source, *(lk.dimension for lk in GOLD_SPECS[t].lookups)} <= silver.keys()
+    ]
+    small = small_dimensions(silver, buildable)
+    return {t: gold_frame(silver, t, small) for t in buildable}
 
 
 def store_gold_table(spark: SparkSession, silver: dict[str, DataFrame], table: str,

@@ -104,3 +104,25 @@ def test_exact_median_matches_python(spark, rows):
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == {g: (float(statistics.median(vs)), len(vs)) for g, vs in groups.items()}
+
+
+snapshot_rows = st.dictionaries(
+    st.integers(1, 40),
+    st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from([0.0, 1.5, 25.0]))),
+    max_size=30,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(snapshot_rows, snapshot_rows)
+def test_snapshot_diff_matches_python(spark, old, new):
+    from paddock.plans.quality import snapshot_diff
+
+    ddl = "resultId bigint, grid int, points double"
+    old_df = spark.createDataFrame([(k, *v) for k, v in old.items()], ddl)
+    new_df = spark.createDataFrame([(k, *v) for k, v in new.items()], ddl)
+    got = {r.resultId: r.change for r in snapshot_diff(old_df, new_df, "resultId").collect()}
+    want = {k: "insert" for k in new.keys() - old.keys()}
+    want.update({k: "delete" for k in old.keys() - new.keys()})
+    want.update({k: "update" for k in old.keys() & new.keys() if old[k] != new[k]})
+    assert got == want

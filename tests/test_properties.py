@@ -126,3 +126,41 @@ def test_snapshot_diff_matches_python(spark, old, new):
     want.update({k: "delete" for k in old.keys() - new.keys()})
     want.update({k: "update" for k in old.keys() & new.keys() if old[k] != new[k]})
     assert got == want
+
+
+race_days = st.lists(st.integers(0, 6), min_size=1, max_size=25)
+finishes = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 24), st.integers(1, 3), st.booleans()), max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(race_days, finishes)
+def test_win_streaks_match_python(spark, days, rows):
+    import datetime as dt
+
+    from paddock.plans.season import win_streaks
+
+    # Made-up calendar: race i runs on day days[i]; several races can share a day.
+    races = [(i, dt.date(2025, 1, 1) + dt.timedelta(days=d)) for i, d in enumerate(days)]
+    results = [(n, driver, race % len(days), order, 1 if classified else None)
+               for n, (driver, race, order, classified) in enumerate(rows)]
+    races_df = spark.createDataFrame(races, "raceId bigint, date date")
+    results_df = spark.createDataFrame(
+        results, "resultId bigint, driverId bigint, raceId bigint, positionOrder int, position int"
+    )
+    got = {r.driverId: r.longest_streak for r in win_streaks(results_df, races_df).collect()}
+
+    date_of = dict(races)
+    entries: dict = {}
+    for _, driver, race, order, position in results:
+        won = order == 1 and position is not None
+        entries.setdefault(driver, {})
+        entries[driver][race] = entries[driver].get(race, False) or won
+    want = {}
+    for driver, per_race in entries.items():
+        best = run = 0
+        for race in sorted(per_race, key=lambda r: (date_of[r], r)):
+            run = run + 1 if per_race[race] else 0
+            best = max(best, run)
+        if best > 0:
+            want[driver] = best
+    assert got == want

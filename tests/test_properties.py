@@ -164,3 +164,39 @@ def test_win_streaks_match_python(spark, days, rows):
         if best > 0:
             want[driver] = best
     assert got == want
+
+
+calendar = st.lists(st.tuples(st.integers(2024, 2025), st.integers(0, 5), st.integers(1, 4)), min_size=1, max_size=15)
+scores = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 14), st.sampled_from([0.0, 1.0, 12.5, 25.0])), max_size=40)
+snapshots = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 16), st.sampled_from([0.0, 25.0, 37.5])), max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(calendar, scores, snapshots)
+def test_standings_reconciliation_matches_python(spark, cal, pts, stands):
+    import datetime as dt
+
+    from paddock.plans.season import standings_reconciliation
+
+    # Made-up seasons: race i is in year y on day d with round r (days and rounds may repeat).
+    races = [(i, y, dt.date(y, 3, 1) + dt.timedelta(days=d), r) for i, (y, d, r) in enumerate(cal)]
+    results = [(n, driver, race % len(cal), p) for n, (driver, race, p) in enumerate(pts)]
+    standings = [(n, race, driver, p) for n, (driver, race, p) in enumerate(stands)]  # races >= len(cal) are unknown
+    got = {
+        r.driverStandingsId: (r.computed_points, r.matches)
+        for r in standings_reconciliation(
+            spark.createDataFrame(standings, "driverStandingsId bigint, raceId bigint, driverId bigint, points double"),
+            spark.createDataFrame(results, "resultId bigint, driverId bigint, raceId bigint, points double"),
+            spark.createDataFrame(races, "raceId bigint, year int, date date, round int"),
+        ).collect()
+    }
+    info = {i: (y, d, r) for i, y, d, r in races}
+    want = {}
+    for sid, race, driver, stored in standings:
+        if race not in info:
+            want[sid] = (None, False)
+            continue
+        y, d, r = info[race]
+        total = sum(p for _, drv, rc, p in results if drv == driver and info[rc][0] == y and (info[rc][1], info[rc][2]) <= (d, r))
+        want[sid] = (float(total), abs(stored - total) <= 1e-6)
+    assert got == want

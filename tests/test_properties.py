@@ -200,3 +200,50 @@ def test_standings_reconciliation_matches_python(spark, cal, pts, stands):
         total = sum(p for _, drv, rc, p in results if drv == driver and info[rc][0] == y and (info[rc][1], info[rc][2]) <= (d, r))
         want[sid] = (float(total), abs(stored - total) <= 1e-6)
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(1, 3), st.integers(0, 12)), min_size=1, max_size=10),
+       st.lists(st.tuples(st.integers(1, 2), st.integers(1, 3), st.integers(1, 4), st.integers(0, 14)), max_size=20))
+def test_tyre_stints_match_python(spark, cars, stops):
+    from paddock.plans.pits import tyre_stints
+
+    # Made-up cars (race, driver, laps completed) and stops (race, driver, stop, lap).
+    results = spark.createDataFrame([(n, *c) for n, c in enumerate(cars)], "resultId bigint, raceId bigint, driverId bigint, laps int")
+    pit_stops = spark.createDataFrame(stops or [(0, 0, 0, 0)], "raceId bigint, driverId bigint, stop int, lap int")
+    got = sorted(tuple(r) for r in tyre_stints(results, pit_stops).collect())
+    laps: dict = {}
+    for race, driver, n in cars:
+        if n > 0:
+            laps[(race, driver)] = max(laps.get((race, driver), 0), n)
+    want = []
+    for (race, driver), n in laps.items():
+        ends = sorted({lap for r, d, _, lap in stops if (r, d) == (race, driver) and lap < n}) + [n]
+        start = 1
+        for i, end in enumerate(ends, start=1):
+            want.append((race, driver, i, start, end, end - start + 1))
+            start = end + 1
+    assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(1, 4), st.integers(1, 6), st.one_of(st.none(), st.integers(1, 3))),
+                min_size=1, max_size=60))
+def test_lead_changes_match_python(spark, rows):
+    from paddock.plans.laps import lead_changes_per_race
+
+    # Made-up laps (race, driver, lap, position); repeated keys are made exact copies.
+    first = {}
+    for race, driver, lap, pos in rows:
+        first.setdefault((race, driver, lap), pos)
+    laps = [(*k, first[k], "1:30.000", 90000) for k in [(r, d, lp) for r, d, lp, _ in rows]]
+    df = spark.createDataFrame(laps, "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int")
+    got = {r.raceId: r.lead_changes for r in lead_changes_per_race(df).collect()}
+    want = {}
+    for race in {k[0] for k in first}:
+        leaders: dict = {}
+        for (r, d, lap), pos in first.items():
+            if r == race and pos == 1:
+                leaders.setdefault(lap, set()).add(d)
+        want[race] = sum(1 for lap in leaders if lap > 1 and lap - 1 in leaders and leaders[lap] != leaders[lap - 1])
+    assert got == want

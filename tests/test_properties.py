@@ -247,3 +247,51 @@ def test_lead_changes_match_python(spark, rows):
                 leaders.setdefault(lap, set()).add(d)
         want[race] = sum(1 for lap in leaders if lap > 1 and lap - 1 in leaders and leaders[lap] != leaders[lap - 1])
     assert got == want
+
+
+lap_rows = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(1, 3), st.integers(1, 6), st.one_of(st.none(), st.integers(1, 4)),
+              st.one_of(st.none(), st.integers(80000, 95000))),
+    min_size=1, max_size=50,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lap_rows)
+def test_lap_windows_match_python(spark, rows):
+    from paddock.plans.laps import gap_to_leader, lap_position_changes
+
+    # Made-up laps (race, driver, lap, position, milliseconds); repeated keys become exact copies.
+    first = {}
+    for race, driver, lap, pos, ms in rows:
+        first.setdefault((race, driver, lap), (pos, ms))
+    laps = [(*k, *first[k], "x") for k in [(r, d, lp) for r, d, lp, _, _ in rows]]
+    df = spark.createDataFrame(
+        laps, "raceId bigint, driverId bigint, lap int, position int, milliseconds int, time string"
+    )
+
+    cumulative = {}
+    for (race, driver, lap) in first:
+        cumulative[(race, driver, lap)] = sum(
+            ms or 0 for (r, d, lp), (_, ms) in first.items() if (r, d) == (race, driver) and lp <= lap
+        )
+    has_time = {k: any(ms is not None for (r, d, lp), (_, ms) in first.items()
+                       if (r, d) == k[:2] and lp <= k[2]) for k in first}
+    want_gap = {}
+    for k, total in cumulative.items():
+        value = total if has_time[k] else None
+        same_lap = [cumulative[j] for j in first if j[0] == k[0] and j[2] == k[2] and has_time[j]]
+        want_gap[k] = (value, None if value is None else value - min(same_lap))
+    got_gap = {(r.raceId, r.driverId, r.lap): (r.cumulative_ms, r.gap_ms) for r in gap_to_leader(df).collect()}
+    assert got_gap == want_gap
+
+    want_moves = {}
+    for (race, driver, lap), (pos, _) in first.items():
+        gained, lost = want_moves.get((race, driver), (0, 0))
+        before = first.get((race, driver, lap - 1), (None, None))[0]
+        if pos is not None and before is not None:
+            gained += max(0, before - pos)
+            lost += max(0, pos - before)
+        want_moves[(race, driver)] = (gained, lost)
+    got_moves = {(r.raceId, r.driverId): (r.places_gained, r.places_lost) for r in lap_position_changes(df).collect()}
+    assert got_moves == want_moves

@@ -295,3 +295,48 @@ def test_lap_windows_match_python(spark, rows):
         want_moves[(race, driver)] = (gained, lost)
     got_moves = {(r.raceId, r.driverId): (r.places_gained, r.places_lost) for r in lap_position_changes(df).collect()}
     assert got_moves == want_moves
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.sampled_from([0.0, 10.0, 18.0, 25.0]))),
+                min_size=1, max_size=30))
+def test_points_gap_matches_python(spark, rows):
+    from paddock.plans.season import championship_points_gap
+
+    # Made-up standings rows (race, points); duplicates count.
+    df = spark.createDataFrame([(n, r, n, p) for n, (r, p) in enumerate(rows)],
+                               "driverStandingsId bigint, raceId bigint, driverId bigint, points double")
+    got = {r.raceId: (r.leader_points, r.gap) for r in championship_points_gap(df).collect()}
+    want = {}
+    for race in {r for r, p in rows if p is not None}:
+        pts = sorted((p for r, p in rows if r == race and p is not None), reverse=True)
+        want[race] = (pts[0], None if len(pts) < 2 else pts[0] - pts[1])
+    assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 2), st.integers(1, 4), st.integers(1, 6)), max_size=40))
+def test_teammate_duels_match_python(spark, rows):
+    import datetime as dt
+
+    from paddock.plans.season import teammate_head_to_head
+
+    # Made-up results (race, team, driver, finishing order); races 1-3 are in the calendar.
+    races = spark.createDataFrame([(1, 2024, dt.date(2024, 3, 1)), (2, 2024, dt.date(2024, 4, 1)),
+                                   (3, 2025, dt.date(2025, 3, 1))], "raceId bigint, year int, date date")
+    results = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)] or [(0, 9, 9, 9, 9)],
+                                    "resultId bigint, raceId bigint, constructorId bigint, driverId bigint, positionOrder int")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in teammate_head_to_head(results, races).collect()}
+    year = {1: 2024, 2: 2024, 3: 2025}
+    place: dict = {}
+    for race, team, driver, order in rows:
+        key = (race, team, driver)
+        place[key] = min(place.get(key, order), order)
+    want: dict = {}
+    for (race, team, a), pa in place.items():
+        for (race2, team2, b), pb in place.items():
+            if (race2, team2) == (race, team) and a < b and race in year:
+                k = (year[race], team, a, b)
+                n, wa, wb = want.get(k, (0, 0, 0))
+                want[k] = (n + 1, wa + (pa < pb), wb + (pb < pa))
+    assert got == want

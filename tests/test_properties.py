@@ -340,3 +340,21 @@ def test_teammate_duels_match_python(spark, rows):
                 n, wa, wb = want.get(k, (0, 0, 0))
                 want[k] = (n + 1, wa + (pa < pb), wb + (pb < pa))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(2024, 2026)), st.one_of(st.none(), st.integers(1, 5))),
+                max_size=40))
+def test_latest_snapshot_per_group_matches_python(spark, rows):
+    from paddock.operators.relational import latest_snapshot_per_group
+
+    # Made-up (season, round) rows; NULL seasons or rounds never match.
+    df = spark.createDataFrame([(n, y, r) for n, (y, r) in enumerate(rows)] or [(0, None, None)],
+                               "id bigint, year int, round int")
+    got = sorted(r.id for r in latest_snapshot_per_group(df, "round", ["year"]).collect())
+    top: dict = {}
+    for y, r in rows:
+        if y is not None and r is not None:
+            top[y] = max(top.get(y, r), r)
+    want = sorted(n for n, (y, r) in enumerate(rows) if y is not None and r is not None and r == top[y])
+    assert got == want

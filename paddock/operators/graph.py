@@ -1,12 +1,12 @@
-"""Connected components of an undirected graph held as DataFrames.
-
-Minimum-label propagation with pointer jumping: every node starts with its own
-id as label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label. Rounds repeat until no label
-changes. Each round is a pair of joins and a grouped minimum (map-side
-combined, so a node with a huge degree costs a combine, not a hot reducer).
-The label table is checkpointed every round, to the session's checkpoint
-folder, so lineage stays short and a lost executor recomputes one round only.
+"""Connected components of an undirected graph held as a DataFrame of links.
+
+Two steps alternate until the links no longer change. The large-star step links
+every larger neighbour of a node to the smallest node around it; the small-star
+step does the same for the smaller neighbours and the node itself. Each step keeps
+components as they are, and every one ends as a star around its smallest node. The
+number of rounds grows with the logarithm of a component's size, so long chains need
+few. Links are checkpointed every round, to the session's checkpoint folder, so
+lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -17,37 +17,54 @@ from pyspark.sql import functions as F
 from paddock.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component id (the smallest node id) of every node.
+def _large_star(links: DataFrame) -> DataFrame:
+    """``links`` has ``high`` > ``low``; the result too."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
+    )
+    centre = both.groupBy("node").agg(F.min("near").alias("least")).select(
+        F.col("node").alias("low"), F.least("node", "least").alias("centre")
+    )
+    return links.join(centre, "low").select("high", F.col("centre").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    centre = links.groupBy("high").agg(F.min("low").alias("centre"))
+    moved = links.join(centre, "high").where(F.col("low") != F.col("centre"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("centre").alias("low"))
+        .unionByName(centre.select("high", F.col("centre").alias("low")))
+        .distinct()
+    )
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Equal for equal sets of links, whatever their order."""
+    mixed = F.xxhash64("high", "low").cast("decimal(20,0)")
+    return tuple(links.agg(F.count("*"), F.sum(mixed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id of its component) of every linked node.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``. Isolated
-    nodes are their own component.
+    ``edges`` has ``src`` and ``dst``; nodes without a link to another node do not
+    appear. Links with a null end are ignored.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(F.col("id").alias("node")).distinct().select(
-        F.col("node").alias("id"), F.col("node").alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("offer")), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("offer").alias("offer"))
-        )
-        spread = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = spread.alias("n").join(
-            spread.select(F.col("id").alias("lid"), F.col("label").alias("llabel")),
-            F.col("n.label") == F.col("lid"), "left",
-        ).select("id", F.least("label", F.coalesce("llabel", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        settled = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).isEmpty()
-        labels = jumped
-        if settled:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _digest(links)
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        after = _digest(links)
+        if after == before:
+            break
+        before = after
+    centres = links.select(F.col("low").alias("id")).distinct()
+    return links.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(
+        centres.select("id", F.col("id").alias("component"))
+    )

@@ -86,8 +86,13 @@ class LineRuns:
             level += 1
 
     def repeated(self, enough: int) -> DataFrame:
-        """``key`` and ``newest`` of every key found in at least ``enough`` documents."""
-        return self._merged([path for level in self.levels for path in level]).where(F.col("documents") >= enough)
+        """``key`` and ``newest`` of every key found in at least ``enough`` documents.
+
+        All runs become one first: a join with a stored run lets Spark split a very common key.
+        """
+        self._write(self._merged([path for level in self.levels for path in level]), len(self.levels))
+        self.levels = [[] for _ in self.levels[:-1]] + [self.levels[-1]]
+        return self.spark.read.parquet(*self.levels[-1]).where(F.col("documents") >= enough).select("key", "newest")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:

@@ -194,10 +194,10 @@ def content_region(blocks: list[Block], weights: ContentWeights) -> tuple[int, i
     """First and end position of the contiguous blocks with the highest total score.
 
     On a page that marks its article, the blocks in it never count against the region and
-    those outside never for it. Of equal regions the longest one wins.
+    those outside never for it. Of equal regions the longest one wins; a page with any text has one.
     """
     marked = any(block.in_article and not block.furniture for block in blocks)
-    best, start, total = (0.0, 0, 0, 0), 0, 0.0
+    best, start, total = (-math.inf, 0, 0, 0), 0, 0.0
     for at, block in enumerate(blocks):
         score = weights.score(block)
         if block.furniture:

@@ -108,9 +108,12 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         signed(sum(0xFF << 8 * position for position in positions))
         for positions in combinations(range(BYTES), BYTES - max_bits)
     ]
+    # distinct fingerprints are few bytes but give many postings: spread them over all tasks
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = (
         prints.select("fingerprint")
         .distinct()
+        .repartition(tasks)
         .select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])))
         .groupBy(F.col("pos").alias("positions"), F.col("col").alias("shared_bytes"))
         .agg(F.collect_list("fingerprint").alias("members"))

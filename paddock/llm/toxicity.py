@@ -125,7 +125,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) ->
     without an id or a label are ignored; of repeated labels the higher one counts.
     """
     usable = (
-        labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        labels.where(F.col("doc_id").isNotNull() & ~held_out() & F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
     )
     share = usable.agg(F.avg("toxic")).first()[0] or 0.0
     chosen = [

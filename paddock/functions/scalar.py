@@ -33,15 +33,25 @@ def missing_to_null(c: str | Column) -> Column:
     return F.nullif(c, F.lit(MISSING_TOKEN))
 
 
+# What counts as a number in text: digits with an optional sign, point and exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number_text(c: str | Column) -> Column:
+    """The text where it has the shape of a number, else NULL (``12D``, ``NaN``, ``0x1F``)."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text)
+
+
 def to_double(c: str | Column) -> Column:
     """The number the text reads as, or NULL."""
-    return missing_to_null(_col(c).cast("string")).try_cast("double")
+    return _number_text(c).try_cast("double")
 
 
 def _to_integral(c: str | Column, target: str) -> Column:
     # Integral text is read exactly; other numeric text (such as "3.7") goes
     # through double and is truncated toward zero.
-    text = missing_to_null(_col(c).cast("string"))
+    text = _number_text(c)
     return F.coalesce(text.try_cast(target), text.try_cast("double").try_cast(target))
 
 

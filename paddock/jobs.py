@@ -3,8 +3,9 @@ source tables, and returns the job's result as a DataFrame.
 
 Jobs read the source tables, bring them to their silver form in the same plan
 (no intermediate write unless the job's purpose is to store a table), and call
-the operators and plans of this package. Jobs that store tables write to the
-``silver`` and ``gold`` namespaces by default.
+the operators and plans of this package. The folder may hold Parquet or CSV files.
+Jobs that store tables take the namespace to store them in; without one they make a
+new one, so runs side by side never share tables.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from paddock.plans import gold as gold_plan
 from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, season
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
-
-SILVER_NAMESPACE = "silver"
-GOLD_NAMESPACE = "gold"
+from paddock.sources.catalog import new_namespace, write_table, write_tables
 
 # The season the standing questions are asked about.
 QUESTION_YEAR = 2025
@@ -31,19 +30,16 @@ def silver_frames(spark: SparkSession, source_dir: str, tables=bronze.SOURCE_TAB
 
 def gold_frames(spark: SparkSession, source_dir: str, tables=gold_plan.GOLD_TABLES) -> dict[str, DataFrame]:
     """Gold tables computed in memory from the source folder (nothing stored)."""
-    needed = set()
-    for t in tables:
-        spec = gold_plan.GOLD_SPECS[t]
-        needed |= {spec.source, *(lk.dimension for lk in spec.lookups)}
-    silver = silver_frames(spark, source_dir, [t for t in bronze.SOURCE_TABLES if t in needed])
+    silver = silver_frames(spark, source_dir, sorted(set().union(*map(gold_plan.inputs, tables))))
     return gold_plan.gold_frames(silver, tables)
 
 
 # --- silver loads ---------------------------------------------------------------
 
 def store_silver_table(spark: SparkSession, source_dir: str, table: str,
-                       namespace: str = SILVER_NAMESPACE) -> DataFrame:
+                       namespace: str | None = None) -> DataFrame:
     """Load one source table into ``namespace.table`` (full replace) and return it."""
+    namespace = namespace or new_namespace(spark, "silver")
     return silver_plan.store_silver_frame(spark, bronze.read_source(spark, source_dir, table), table, namespace)
 
 
@@ -98,12 +94,10 @@ def silver_constructor_standings(spark, source_dir):
 # --- gold tables ----------------------------------------------------------------
 
 def store_gold_table(spark: SparkSession, source_dir: str, table: str,
-                     namespace: str = GOLD_NAMESPACE) -> DataFrame:
+                     namespace: str | None = None) -> DataFrame:
     """Build one gold table from the source folder, store it (full replace) and return it."""
-    spec = gold_plan.GOLD_SPECS[table]
-    needed = [t for t in bronze.SOURCE_TABLES if t in {spec.source, *(lk.dimension for lk in spec.lookups)}]
-    silver = silver_frames(spark, source_dir, needed)
-    return gold_plan.store_gold_table(spark, silver, table, namespace)
+    silver = silver_frames(spark, source_dir, sorted(gold_plan.inputs(table)))
+    return gold_plan.store_gold_table(spark, silver, table, namespace or new_namespace(spark, "gold"))
 
 
 def gold_circuits(spark, source_dir):
@@ -157,26 +151,27 @@ def constructor_standings_for_season(spark, source_dir, year=QUESTION_YEAR):
     return questions.constructor_standings_for_season(gold["constructor_standings"], year)
 
 
-def _named_race_question(spark, source_dir, answer, year, last):
+def _named_race_question(spark, source_dir, answer, year, race, last):
     silver = silver_frames(spark, source_dir, ["status", "constructors", "drivers", "races", "results"])
     results_gold = gold_plan.gold_frame(silver, "results")
-    race = questions.race_name_by_round(silver["races"], silver["results"], year, last=last)
+    if race is None:
+        race = questions.race_name_by_round(silver["races"], silver["results"], year, last=last)
     return answer(results_gold, race, year)
 
 
-def race_podium(spark, source_dir, year=QUESTION_YEAR):
-    """Podium of the season's first race that has results."""
-    return _named_race_question(spark, source_dir, questions.race_podium, year, last=False)
+def race_podium(spark, source_dir, year=QUESTION_YEAR, race=None):
+    """Podium of the named race, by default the season's first race that has results."""
+    return _named_race_question(spark, source_dir, questions.race_podium, year, race, last=False)
 
 
-def race_winner_with_podium(spark, source_dir, year=QUESTION_YEAR):
-    """'Who won' the season's last race that has results, answered with three places."""
-    return _named_race_question(spark, source_dir, questions.race_podium, year, last=True)
+def race_winner_with_podium(spark, source_dir, year=QUESTION_YEAR, race=None):
+    """'Who won' the named race, by default the season's last with results, answered with three places."""
+    return _named_race_question(spark, source_dir, questions.race_podium, year, race, last=True)
 
 
-def race_winner(spark, source_dir, year=QUESTION_YEAR):
-    """Winner of the season's first race that has results."""
-    return _named_race_question(spark, source_dir, questions.race_winner, year, last=False)
+def race_winner(spark, source_dir, year=QUESTION_YEAR, race=None):
+    """Winner of the named race, by default the season's first race that has results."""
+    return _named_race_question(spark, source_dir, questions.race_winner, year, race, last=False)
 
 
 def last_race_podium(spark, source_dir):
@@ -377,51 +372,50 @@ def duplicate_rows_report(spark, source_dir):
     return quality.duplicate_rows_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
 
 
-# Validated loads go to their own namespace, so they never replace the full silver tables.
-VALIDATED_NAMESPACE = "validated"
-
-
-def source_validation_quarantine(spark, source_dir, namespace: str = VALIDATED_NAMESPACE):
+def source_validation_quarantine(spark, source_dir, namespace: str | None = None):
+    """Store valid result rows in the silver ``namespace`` and return the others with the reason."""
     frames = bronze.read_sources(
         spark, source_dir, ["results", "sprint_results", "races", "drivers", "constructors", "status"]
     )
     dims = {"races": frames["races"], "drivers": frames["drivers"],
             "constructors": frames["constructors"], "statuses": frames["status"]}
     return quality.load_validated_results(
-        spark, {"results": frames["results"], "sprint_results": frames["sprint_results"]}, dims, namespace
+        spark, {"results": frames["results"], "sprint_results": frames["sprint_results"]}, dims,
+        namespace or new_namespace(spark, "silver"),
     )
 
 
 # --- ad hoc SQL -------------------------------------------------------------------
 
-# The standing question "most race wins over a span of seasons", as SQL text
-# with named parameters, over the stored gold driver standings.
-WINS_OVER_YEARS_SQL = """
-WITH final_snapshot AS (
-  SELECT year, max(date) AS date FROM driver_standings GROUP BY year
-)
-SELECT s.driver, CAST(sum(s.wins) AS BIGINT) AS total_wins
-FROM driver_standings s
-JOIN final_snapshot f ON s.year = f.year AND s.date = f.date
-WHERE s.year BETWEEN :first_year AND :last_year AND s.wins > 0
-GROUP BY s.driver
-ORDER BY total_wins DESC, s.driver
+def sql_over_gold(spark, source_dir, text: str, args: dict | None = None, namespace: str | None = None):
+    """Store every gold table of the source folder, then run SQL ``text`` with named parameters on them."""
+    namespace = namespace or new_namespace(spark, "gold")
+    frames = gold_frames(spark, source_dir, gold_plan.buildable(bronze.SOURCE_TABLES))
+    write_tables({f"{namespace}.{table}": frame for table, frame in frames.items()})
+    return maintenance.sql_over_gold(spark, text, args, namespace)
+
+
+# Race wins by the nationality of the winning team. Teams may share a name.
+WINS_BY_NATIONALITY_SQL = """
+SELECT nationality, count(*) AS wins
+FROM results
+JOIN (SELECT name, min(nationality) AS nationality FROM constructors GROUP BY name)
+  ON name = constructorName
+WHERE positionOrder = 1 AND year >= :first_year
+GROUP BY nationality
+ORDER BY wins DESC, nationality
 """
 
 
-def sql_over_gold(spark, source_dir, text: str = WINS_OVER_YEARS_SQL, args: dict | None = None,
-                  namespace: str = GOLD_NAMESPACE):
-    """Store the gold tables the SQL needs, then run it with named parameters."""
-    store_gold_table(spark, source_dir, "driver_standings", namespace)
-    args = args if args is not None else {"first_year": 2016, "last_year": QUESTION_YEAR}
-    return maintenance.sql_over_gold(spark, text, args, namespace)
+def wins_by_team_nationality(spark, source_dir, first_year=2016):
+    return sql_over_gold(spark, source_dir, WINS_BY_NATIONALITY_SQL, {"first_year": first_year})
 
 
 # --- ratings, networks and models -------------------------------------------------
 
-def driver_elo_ratings(spark, source_dir):
+def driver_strength_by_season(spark, source_dir):
     results, races = _silver(spark, source_dir, "results", "races")
-    return ratings.driver_elo_ratings(results, races)
+    return ratings.driver_strength_by_season(results, races)
 
 
 def teammate_components(spark, source_dir):
@@ -448,20 +442,16 @@ def driver_pace_clusters(spark, source_dir):
 # Single Spark calls that the tables and questions above are made of, exposed as
 # jobs so each can be run and checked on its own.
 
-def table_scan(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+def table_scan(spark, source_dir, namespace: str | None = None):
     """Store silver results, then read the stored table back by name."""
-    from paddock.sources.catalog import read_table
+    namespace = namespace or new_namespace(spark, "silver")
+    store_silver_table(spark, source_dir, "results", namespace)
+    return spark.table(f"{namespace}.results")
 
-    silver_results(spark, source_dir)
-    return read_table(spark, f"{namespace}.results")
 
-
-def table_overwrite(spark, source_dir, namespace: str = SILVER_NAMESPACE):
+def table_overwrite(spark, source_dir, namespace: str | None = None):
     """Write silver results to the same table twice; the second write replaces the first."""
-    from paddock.sources.catalog import ensure_namespace, write_table
-
-    ensure_namespace(spark, namespace)
-    name = f"{namespace}.results_overwritten"
+    name = f"{namespace or new_namespace(spark, 'silver')}.results"
     for _ in range(2):
         write_table(silver_plan.silver_frame(spark, source_dir, "results"), name)
     return spark.table(name)

@@ -1,5 +1,5 @@
-"""Generic relational building blocks: dimension lookups, star denormalisation
-and latest-snapshot selection. Nothing here knows about racing.
+"""Generic relational building blocks: dimension lookups and latest-snapshot
+selection. Nothing here knows about racing.
 
 Join strategy is left to the planner on purpose. A dimension that Spark can
 measure as small (file statistics under ``spark.sql.autoBroadcastJoinThreshold``,
@@ -11,7 +11,7 @@ table whose size is not bounded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -32,33 +32,15 @@ class Lookup:
     key: str
     labels: dict[str, str | Callable[[], Column]] = field(default_factory=dict)
     dim_key: str | None = None
-    broadcast_rows: int | None = None
-
-
-def holds_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading at most one row more,
-    so probing a table that turns out to be large stops early."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else
-    unchanged; beyond the bound the planner chooses the join as usual (a
-    shuffle join, or a broadcast if its own measurements allow)."""
-    return F.broadcast(df) if holds_at_most(df, max_rows) else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Column | Callable[[], Column]],
-           dim_key: str | None = None, broadcast_rows: int | None = None,
-           small: bool | None = None) -> DataFrame:
+           dim_key: str | None = None) -> DataFrame:
     """Left equi-join of ``fact`` to the label columns of ``dim`` on ``key``.
 
     Fact rows whose key is NULL or unmatched keep NULL labels; a dimension key
     that appears twice repeats the fact row, as a left join does. The output
-    keeps the fact's columns in their order, followed by the labels. With
-    ``broadcast_rows``, a dimension proven to hold at most that many rows is
-    broadcast explicitly; ``small`` passes the outcome of that check when the
-    caller has already made it.
+    keeps the fact's columns in their order, followed by the labels.
     """
     dim_key = dim_key or key
     exprs = [F.col(dim_key).alias(_KEY)]
@@ -69,27 +51,10 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, labels: dict[str, str | Co
             expr = expr()
         exprs.append(expr.alias(name))
     narrow = dim.select(*exprs)
-    if small is None and broadcast_rows is not None:
-        small = holds_at_most(dim, broadcast_rows)
-    if small:
-        narrow = F.broadcast(narrow)
     joined = fact.join(narrow, fact[key] == narrow[_KEY], "left")
     return joined.select(*[fact[c] for c in fact.columns], *[narrow[n] for n in labels])
 
 
-def denormalize(fact: DataFrame, dims: dict[str, DataFrame], lookups: Sequence[Lookup],
-                drop: Iterable[str] = ()) -> DataFrame:
-    """Chain lookups in order, then drop the listed columns (absent ones ignored)."""
-    out = fact
-    checked: dict[str, bool] = {}
-    for lk in lookups:
-        if lk.broadcast_rows is not None and lk.dimension not in checked:
-            checked[lk.dimension] = holds_at_most(dims[lk.dimension], lk.broadcast_rows)
-        out = lookup(out, dims[lk.dimension], lk.key, lk.labels, lk.dim_key,
-                     small=checked.get(lk.dimension, False))
-    return out.drop(*drop)
-
-
 def latest_snapshot(df: DataFrame, order_col: str) -> DataFrame:
     """Every row whose ``order_col`` equals the greatest value in ``df``.
 
@@ -113,12 +78,3 @@ def latest_snapshot_per_group(df: DataFrame, order_col: str, by: Sequence[str])
     tops = df.groupBy(*by).agg(F.max(order_col).alias(order_col))
     cond = [df[c] == tops[c] for c in [*by, order_col]]
     return df.join(tops, cond, "left_semi").select(*df.columns)
-
-
-def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct ``keys`` combination.
-
-    Meant for tables whose rows that share the keys are exact copies, so the
-    row kept does not matter. A hash aggregate with map-side combine.
-    """
-    return df.dropDuplicates(list(keys))

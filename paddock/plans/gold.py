@@ -6,11 +6,8 @@ denormaliser. None filters or aggregates, so each gold table has exactly one
 row per silver row when dimension ids are unique; repeated source rows stay
 repeated.
 
-The lookups are narrow projections (key plus labels). The fixed-size
-dimensions (statuses, circuits, constructors) are broadcast after a bounded
-row-count check; races and drivers, which grow with the data, are left to the
-planner, which broadcasts them only when its measurements allow and otherwise
-shuffles.
+The lookups are narrow projections (key plus labels). Spark broadcasts those it
+measures as small and shuffles the others.
 """
 
 from __future__ import annotations
@@ -22,25 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.scalar import full_name, millis_to_seconds
-from paddock.operators.relational import Lookup, holds_at_most, lookup
+from paddock.operators.relational import Lookup, lookup
 from paddock.sources.catalog import ensure_namespace, qualified, write_table, write_tables
 
-# Teams, circuits and finishing statuses are small reference lists that do not
-# grow with the data; they are broadcast once a row count proves them small.
-# Races and drivers grow with the data and are left to the planner.
-SMALL_DIMENSION_ROWS = 100_000
-
 # Label sets used by the lookups, by the name of the dimension they read.
 RACE = Lookup("races", "raceId", {"race": "name", "year": "year"})
 DATED_RACE = Lookup("races", "raceId", {"race": "name", "year": "year", "date": "date"})
 DRIVER = Lookup("drivers", "driverId", {"driver": lambda: full_name("forename", "surname")})
-CONSTRUCTOR = Lookup("constructors", "constructorId", {"constructor": "name"},
-                     broadcast_rows=SMALL_DIMENSION_ROWS)
-CONSTRUCTOR_NAME = Lookup("constructors", "constructorId", {"constructorName": "name"},
-                          broadcast_rows=SMALL_DIMENSION_ROWS)
-CIRCUIT = Lookup("circuits", "circuitId", {"circuit": "name", "country": "country"},
-                 broadcast_rows=SMALL_DIMENSION_ROWS)
-STATUS = Lookup("status", "statusId", {"status": "status"}, broadcast_rows=SMALL_DIMENSION_ROWS)
+CONSTRUCTOR = Lookup("constructors", "constructorId", {"constructor": "name"})
+CONSTRUCTOR_NAME = Lookup("constructors", "constructorId", {"constructorName": "name"})
+CIRCUIT = Lookup("circuits", "circuitId", {"circuit": "name", "country": "country"})
+STATUS = Lookup("status", "statusId", {"status": "status"})
 
 _SESSION_COLUMNS = (
     "fp1_date", "fp1_time", "fp2_date", "fp2_time", "fp3_date", "fp3_time",
@@ -100,35 +89,29 @@ GOLD_SPECS: dict[str, GoldSpec] = {
 GOLD_TABLES = tuple(sorted(GOLD_SPECS))
 
 
-def small_dimensions(silver: dict[str, DataFrame], tables=GOLD_TABLES) -> dict[str, bool]:
-    """For each fixed-size dimension the given gold tables look up, whether a
-    bounded row count proves it small enough to broadcast (checked once each)."""
-    out: dict[str, bool] = {}
-    for t in tables:
-        for lk in GOLD_SPECS[t].lookups:
-            if lk.broadcast_rows is not None and lk.dimension in silver and lk.dimension not in out:
-                out[lk.dimension] = holds_at_most(silver[lk.dimension], lk.broadcast_rows)
-    return out
+def inputs(table: str) -> set[str]:
+    """The silver tables that a gold table is made from."""
+    return {GOLD_SPECS[table].source, *(lk.dimension for lk in GOLD_SPECS[table].lookups)}
 
 
-def gold_frame(silver: dict[str, DataFrame], table: str, small: dict[str, bool] | None = None) -> DataFrame:
-    """Build one gold table from a mapping of silver table name to DataFrame.
+def buildable(silver_tables) -> list[str]:
+    """The gold tables whose inputs are all among ``silver_tables``."""
+    return [table for table in GOLD_TABLES if inputs(table) <= set(silver_tables)]
 
-    ``small`` carries the broadcast checks of :func:`small_dimensions` so a
-    build of many tables probes each dimension once.
-    """
+
+def gold_frame(silver: dict[str, DataFrame], table: str) -> DataFrame:
+    """Build one gold table from a mapping of silver table name to DataFrame."""
+    if missing := inputs(table) - silver.keys():
+        raise ValueError(f"gold table {table} needs {', '.join(sorted(missing))}")
     spec = GOLD_SPECS[table]
     fact = silver[spec.source]
     # Derived columns read the fact's own columns, so add them before the
     # lookups; move them after the labels at the end.
     for name, expr in spec.derived.items():
         fact = fact.withColumn(name, expr())
-    if small is None:
-        small = small_dimensions(silver, [table])
     out = fact
     for lk in spec.lookups:
-        out = lookup(out, silver[lk.dimension], lk.key, lk.labels, lk.dim_key,
-                     small=small.get(lk.dimension, False))
+        out = lookup(out, silver[lk.dimension], lk.key, lk.labels, lk.dim_key)
     out = out.drop(*spec.drop)
     if spec.derived:
         rest = [c for c in out.columns if c not in spec.derived]
@@ -137,13 +120,8 @@ def gold_frame(silver: dict[str, DataFrame], table: str, small: dict[str, bool]
 
 
 def gold_frames(silver: dict[str, DataFrame], tables=GOLD_TABLES) -> dict[str, DataFrame]:
-    """Lazily built gold tables for every table whose silver inputs are present."""
-    buildable = [
-        t for t in tables
-        if {GOLD_SPECS[t].source, *(lk.dimension for lk in GOLD_SPECS[t].lookups)} <= silver.keys()
-    ]
-    small = small_dimensions(silver, buildable)
-    return {t: gold_frame(silver, t, small) for t in buildable}
+    """The given gold tables, built lazily."""
+    return {t: gold_frame(silver, t) for t in tables}
 
 
 def store_gold_table(spark: SparkSession, silver: dict[str, DataFrame], table: str,
@@ -155,23 +133,17 @@ def store_gold_table(spark: SparkSession, silver: dict[str, DataFrame], table: s
     return spark.table(name)
 
 
-def store_gold(spark: SparkSession, silver_namespace: str, gold_namespace: str,
+def store_gold(spark: SparkSession, silver_namespace: str, gold_namespace: str, tables=GOLD_TABLES,
                fmt: str | None = None, parallelism: int = 4) -> DataFrame:
-    """Build the gold tables from the stored silver tables and report them.
+    """Build gold tables from the stored silver tables and report them.
 
-    Reads only ``silver_namespace``; every gold table whose silver inputs are
-    stored (all 13 for a full source folder) is fully replaced, so a rerun
-    changes nothing, and independent writes run concurrently. The report has
-    one row per stored table: its name without a prefix and its stored row
-    count.
+    Reads only ``silver_namespace``, which must hold the inputs of all ``tables``.
+    Each table is fully replaced, so a rerun changes nothing, and independent
+    writes run concurrently. The report has one row per stored table: its name
+    without a prefix and its stored row count.
     """
-    from paddock.plans.silver import SILVER_TABLES
-
-    silver = {
-        t: spark.table(qualified(silver_namespace, t))
-        for t in SILVER_TABLES if spark.catalog.tableExists(qualified(silver_namespace, t))
-    }
-    built = gold_frames(silver)
+    needed = sorted(set().union(*map(inputs, tables)))
+    built = gold_frames({t: spark.table(qualified(silver_namespace, t)) for t in needed}, tables)
     ensure_namespace(spark, gold_namespace)
     names = {table: qualified(gold_namespace, table) for table in built}
     write_tables({names[t]: df for t, df in built.items()}, fmt, parallelism)

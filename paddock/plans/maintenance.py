@@ -7,9 +7,9 @@ import uuid
 from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans.gold import store_gold
-from paddock.plans.silver import store_silver
-from paddock.sources.catalog import quote, rewrite_table
+from paddock.plans.gold import GOLD_TABLES, buildable, store_gold
+from paddock.plans.silver import SILVER_TABLES, store_silver
+from paddock.sources.catalog import qualified, quote, unsupported, write_table
 
 
 def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str) -> DataFrame:
@@ -19,8 +19,8 @@ def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str) ->
     inserted, and nothing is deleted; applying the same batch again gives the
     same table. Table formats with row-level operations run it as ``MERGE
     INTO``, which rewrites only the files holding matched keys. Plain file
-    tables are rewritten in full through a staging table and swapped in; both
-    sides are then shuffled once on the key for the anti join.
+    tables are written anew in full; both sides are then shuffled once on the key
+    for the anti join.
     """
     current_columns = spark.table(table).columns
     view = f"paddock_merge_batch_{uuid.uuid4().hex[:12]}"
@@ -31,16 +31,16 @@ def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str) ->
             "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
         )
         return spark.table(table)
-    except (AnalysisException, UnsupportedOperationException):
-        pass  # the table format has no row-level merge
+    except (AnalysisException, UnsupportedOperationException) as error:
+        if not unsupported(error):
+            raise
     finally:
         spark.catalog.dropTempView(view)
 
-    def merged(current: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(key).distinct(), key, "left_anti")
-        return kept.select(*current.columns).unionByName(batch.select(*current.columns))
-
-    return rewrite_table(spark, table, merged)
+    current = spark.table(table)
+    kept = current.join(batch.select(key).distinct(), key, "left_anti").select(*current.columns)
+    write_table(kept.unionByName(batch.select(*current.columns)), table)
+    return spark.table(table)
 
 
 def full_refresh(spark: SparkSession, bronze_tables: dict[str, DataFrame], silver_namespace: str,
@@ -48,10 +48,19 @@ def full_refresh(spark: SparkSession, bronze_tables: dict[str, DataFrame], silve
     """Reload silver from the given bronze tables, then rebuild gold from silver.
 
     Every table is fully overwritten, so rows added, changed or removed in the
-    sources all take effect. Returns the silver and gold load reports.
+    sources all take effect. Gold holds the tables whose inputs are given. A table
+    that an earlier refresh stored and this one has no source for would keep old
+    rows, so it is an error. Returns the silver and gold load reports.
     """
+    tables = buildable(bronze_tables)
+    for namespace, known, given in (
+        (silver_namespace, SILVER_TABLES, bronze_tables), (gold_namespace, GOLD_TABLES, tables)
+    ):
+        stale = [t for t in known if t not in given and spark.catalog.tableExists(qualified(namespace, t))]
+        if stale:
+            raise ValueError(f"no source for {', '.join(stale)}, stored in {namespace} by an earlier load; drop them first")
     silver_report = store_silver(spark, bronze_tables, silver_namespace)
-    gold_report = store_gold(spark, silver_namespace, gold_namespace)
+    gold_report = store_gold(spark, silver_namespace, gold_namespace, tables)
     return silver_report, gold_report
 
 

@@ -1,87 +1,58 @@
-"""Driver ratings from race-by-race pairwise comparisons (Elo).
-
-Elo is a sequential recurrence: a race's update depends on every rating it
-touches, and a driver who enters almost every race chains all races into one
-order. No exact parallel decomposition exists, so the recurrence runs as a
-single ordered pass. Spark does all the rest in parallel: it reduces results
-to one compact row per race (the race's entrants and places, bounded by the
-size of a field), sorts those rows by date and race id, and streams them
-through one ``mapInPandas`` task whose state is one rating per driver. The
-task reads the race rows batch by batch, so its memory is the rating table,
-not the input.
-"""
+"""Driver strength from finishing orders."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship this module's functions to Python workers by value, so the fold runs on
-# executors where this package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-START = 1500.0
-K_FACTOR = 32.0
-SCALE = 400.0
-
-_STATE_SCHEMA = "driverId long, rating double, races long"
+from paddock.session import ensure_checkpoint_dir
 
+#: Share of the rivals' mean strength that a race adds to a driver's own.
+RIVALS_SHARE = 0.5
+#: Steps between two checkpoints, which keep the plan short.
+STEPS_PER_CHECKPOINT = 4
 
-def _update(ratings: dict, counts: dict, drivers: np.ndarray, places: np.ndarray) -> None:
-    n = len(drivers)
-    if n < 2:
-        return
-    r = np.array([ratings.get(d, START) for d in drivers])
-    expected = 1.0 / (1.0 + np.power(10.0, (r[None, :] - r[:, None]) / SCALE))
-    ahead = (places[:, None] < places[None, :]).astype(float)
-    np.fill_diagonal(expected, 0.0)
-    np.fill_diagonal(ahead, 0.0)
-    delta = K_FACTOR / (n - 1) * (ahead - expected).sum(axis=1)
-    for d, new in zip(drivers, r + delta):
-        ratings[d] = new
-        counts[d] = counts.get(d, 0) + 1
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ratings: dict = {}
-    counts: dict = {}
-    for batch in batches:
-        for drivers, places in zip(batch["drivers"], batch["places"]):
-            _update(ratings, counts, np.asarray(drivers, dtype=np.int64), np.asarray(places, dtype=np.int64))
-    yield pd.DataFrame(
-        {
-            "driverId": pd.Series(list(ratings.keys()), dtype="int64"),
-            "rating": pd.Series(list(ratings.values()), dtype="float64"),
-            "races": pd.Series([counts[d] for d in ratings], dtype="int64"),
-        }
-    )
 
+def driver_strength_by_season(results: DataFrame, races: DataFrame, accuracy: float = 1e-5) -> DataFrame:
+    """Strength of every driver per season: whom they beat, with credit for strong rivals.
 
-def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Elo rating of every driver with results after the last race, and the
-    number of rated races (with at least two drivers) it took part in.
+    A race gives a driver the share of its rivals placed behind it, equal places
+    counting half, plus half the mean strength of those rivals; a driver's strength is
+    the mean over its races of the year. Starting from 1, all strengths are computed
+    anew until they settle: each step at least halves what is left of the error. A step
+    is two grouped sums, by race and by driver, so no task sees more than its groups.
 
-    Races are processed by date, then raceId; races missing from the calendar
-    are skipped. A driver's place in a race is its smallest positionOrder.
+    A driver's place is its smallest ``positionOrder``. Races of fewer than two drivers
+    and races missing from ``races`` do not count.
     """
-    places = results.groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("place"))
-    per_race = (
-        places.join(races.select("raceId", "date"), "raceId")
-        .groupBy("raceId", "date")
-        .agg(F.array_sort(F.collect_list(F.struct("driverId", "place"))).alias("cars"))
-        .select("raceId", "date", F.col("cars.driverId").alias("drivers"), F.col("cars.place").alias("places"))
+    ensure_checkpoint_dir(results.sparkSession)
+    places = (
+        results.groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("place"))
+        .join(races.select("raceId", "year"), "raceId")
+        .where(F.col("driverId").isNotNull() & F.col("place").isNotNull())
     )
-    ordered = per_race.repartition(1).sortWithinPartitions("date", "raceId")
-    rated = ordered.mapInPandas(_fold, _STATE_SCHEMA)
-    everyone = results.select("driverId").distinct()
-    return everyone.join(rated, "driverId", "left").select(
-        "driverId",
-        F.coalesce("rating", F.lit(START)).alias("rating"),
-        F.coalesce("races", F.lit(0)).cast("bigint").alias("races"),
+    # the field of one race: how many drivers finished in each place, and how many in all
+    field = places.groupBy("raceId", "place").agg(F.count("*").alias("level"))
+    behind = field.alias("a").join(field.alias("b"), "raceId").groupBy("raceId", F.col("a.place").alias("place")).agg(
+        F.sum("b.level").alias("drivers"),
+        F.sum(F.when(F.col("b.place") > F.col("a.place"), F.col("b.level"))
+              .when(F.col("b.place") == F.col("a.place"), (F.col("b.level") - 1) / 2).otherwise(0)).alias("beaten"),
     )
+    starts = places.join(behind, ["raceId", "place"]).where("drivers > 1").select(
+        "year", "raceId", "driverId", (F.col("drivers") - 1).alias("rivals"),
+        (F.col("beaten") / (F.col("drivers") - 1)).alias("share"),
+    ).checkpoint()
+
+    strength = starts.groupBy("year", "driverId").agg(F.lit(1.0).alias("strength"), F.count("*").alias("races"))
+    for step in range(1, math.ceil(math.log(accuracy, RIVALS_SHARE)) + 2):
+        rated = starts.join(strength.select("year", "driverId", "strength"), ["year", "driverId"])
+        totals = rated.groupBy("raceId").agg(F.sum("strength").alias("total"))
+        rivals = (F.col("total") - F.col("strength")) / F.col("rivals")
+        strength = rated.join(totals, "raceId").groupBy("year", "driverId").agg(
+            F.avg(F.col("share") + RIVALS_SHARE * rivals).alias("strength"), F.count("*").alias("races")
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            strength = strength.checkpoint()
+    return strength.select("year", "driverId", "strength", "races")

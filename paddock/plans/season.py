@@ -309,9 +309,11 @@ def teammate_components(results: DataFrame) -> DataFrame:
 
     group_min = F.min("driverId").over(Window.partitionBy("raceId", "constructorId"))
     edges = results.select(F.col("driverId").alias("src"), group_min.alias("dst")).distinct()
-    nodes = results.select(F.col("driverId").alias("id"))
-    comps = connected_components(nodes, edges)
-    return comps.select(F.col("id").alias("driverId"), F.col("component").alias("component_id"))
+    linked = connected_components(edges).withColumnRenamed("id", "driverId")
+    drivers = results.select("driverId").distinct()
+    return drivers.join(linked, "driverId", "left").select(
+        "driverId", F.coalesce("component", "driverId").alias("component_id")
+    )
 
 
 def points_by_grid_position(results: DataFrame, races: DataFrame) -> DataFrame:

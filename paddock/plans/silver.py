@@ -146,13 +146,13 @@ def load_silver(bronze_df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def silver_frame(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+def silver_frame(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
     """Read one bronze table from ``source_dir`` and return its silver form, lazily."""
     return load_silver(bronze.read_source(spark, source_dir, table, fmt), table)
 
 
 def silver_frames(spark: SparkSession, source_dir: str, tables=bronze.SOURCE_TABLES,
-                  fmt: str = "parquet") -> dict[str, DataFrame]:
+                  fmt: str | None = None) -> dict[str, DataFrame]:
     return {t: silver_frame(spark, source_dir, t, fmt) for t in tables}
 
 

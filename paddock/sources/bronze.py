@@ -34,6 +34,9 @@ SOURCE_TABLES = (
 # Entities a full source folder also holds; they are read when present.
 OPTIONAL_TABLES = ("seasons", "constructor_results")
 
+# Formats of source files, in the order they are looked for.
+SOURCE_FORMATS = ("parquet", "csv")
+
 # Entities whose file may carry another name; tried in this order.
 FILE_NAMES = {"status": ("statuses", "status")}
 
@@ -67,30 +70,33 @@ def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TO
     return reader.csv(path)
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one bronze entity from ``source_dir`` in format ``fmt``.
+def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Read one bronze entity from ``source_dir``.
 
-    ``table`` is the silver name; alternative file names are tried in turn.
+    ``table`` is the silver name; alternative file names are tried in turn. Without
+    ``fmt``, a Parquet file is read if there is one, else a CSV file. Only a file that
+    does not exist counts as missing; one that cannot be read is an error.
     """
     last_error: Exception | None = None
-    for name in FILE_NAMES.get(table, (table,)):
-        path = source_path(source_dir, name, fmt)
-        try:
-            if fmt == "csv":
-                return read_csv(spark, path)
-            return spark.read.format(fmt).load(path)
-        except AnalysisException as exc:  # missing file: try the next name
-            last_error = exc
-    raise FileNotFoundError(f"no {fmt} source for {table!r} under {source_dir}") from last_error
+    for kind in (fmt,) if fmt else SOURCE_FORMATS:
+        for name in FILE_NAMES.get(table, (table,)):
+            path = source_path(source_dir, name, kind)
+            try:
+                return read_csv(spark, path) if kind == "csv" else spark.read.format(kind).load(path)
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                last_error = exc
+    raise FileNotFoundError(f"no {fmt or 'Parquet or CSV'} source for {table!r} under {source_dir}") from last_error
 
 
 def read_sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES,
-                 fmt: str = "parquet") -> dict[str, DataFrame]:
+                 fmt: str | None = None) -> dict[str, DataFrame]:
     """Read several bronze entities into a name -> DataFrame mapping (lazily)."""
     return {t: read_source(spark, source_dir, t, fmt) for t in tables}
 
 
-def read_all_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_all_sources(spark: SparkSession, source_dir: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """Every required entity, plus the optional ones whose files exist."""
     frames = read_sources(spark, source_dir, SOURCE_TABLES, fmt)
     for table in OPTIONAL_TABLES:

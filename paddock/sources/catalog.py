@@ -1,25 +1,19 @@
-"""Stored tables: namespaces, full overwrites, in-place rewrites and column drops.
-
-Tables are managed catalog tables in the session's default format (Parquet
-here; Delta or another table format where the cluster provides one). A table
-that must be rebuilt from its own contents is written to a staging table first
-and swapped in by rename, because Spark refuses to overwrite a table that the
-same plan reads, and because the old data must survive a failed rewrite.
-
-A catalog that lives only as long as its session (Spark's in-memory catalog)
-forgets its tables while their folders stay in the warehouse. A later session
-that stores the same table then finds its folder taken; that folder holds an
-earlier version of the very table being replaced, so the write re-attaches it
-as the table and replaces its contents in place.
+"""Stored tables: namespaces, full overwrites and column drops.
+
+Every version of a table is written to a folder of its own inside the namespace's
+location, and the table is then switched to that folder. Runs that share a
+warehouse, in one session or in several, therefore never write into each other's
+files. The files of replaced versions stay, for queries still reading them, until the
+storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, SparkRuntimeException, UnsupportedOperationException
+from pyspark.errors import AnalysisException, PySparkException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,85 +30,68 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)}")
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
-    """Storage location of an existing table, from its extended description."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect():
-        if row[0] == "Location":
-            return row[1]
-    return None
+def new_namespace(spark: SparkSession, prefix: str) -> str:
+    """Create a namespace that no other run uses; its name starts with ``prefix``."""
+    namespace = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    ensure_namespace(spark, namespace)
+    return namespace
 
 
-def _replace_in_place(df: DataFrame, name: str, location: str, fmt: str | None,
-                      bucket_by: tuple[str, ...], buckets: int | None) -> None:
-    """Point table ``name`` at ``location`` with the schema of ``df`` and
-    overwrite the files there with the rows of ``df``."""
-    spark = df.sparkSession
-    fmt = fmt or spark.conf.get("spark.sql.sources.default")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    layout = ""
-    if buckets and bucket_by:
-        keys = ", ".join(f"`{c}`" for c in bucket_by)
-        layout = f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {int(buckets)} BUCKETS"
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout} LOCATION '{escaped}'")
-    df.write.insertInto(name, overwrite=True)
+# Switching a table takes a few catalog calls; threads of one process take turns.
+_SWITCH = threading.Lock()
 
 
 def write_table(df: DataFrame, name: str, fmt: str | None = None,
                 bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> None:
     """Create or fully replace the table ``name`` with the rows of ``df``.
 
+    The rows are written to a new folder first; then the table is switched to it.
+    A failed write leaves the table as it was, ``df`` may read the table it
+    replaces, and queries that are reading the old version finish on it.
+
     With ``buckets`` and ``bucket_by``, rows are hash-bucketed and sorted on
     those columns, so later joins and aggregations keyed on them read the
-    table already partitioned and skip the shuffle. A table whose folder was
-    left by an earlier session, or that was re-attached to such a folder, is
-    replaced in place (see the module notes).
+    table already partitioned and skip the shuffle.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-        _replace_in_place(df, name, _table_location(spark, name), fmt, bucket_by, buckets)
-        return
-    writer = df.write.mode("overwrite")
+    namespace, table = name.rsplit(".", 1)
+    token = uuid.uuid4().hex
+    root = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    staging, previous = f"{name}__new_{token}", f"{name}__old_{token}"
+    writer = df.write.option("path", f"{root}/{table.lower()}-{token}")
     if fmt:
         writer = writer.format(fmt)
     if buckets and bucket_by:
         writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-    try:
-        writer.saveAsTable(name)
-    except SparkRuntimeException as exc:
-        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
-            raise
-        namespace, table = name.rsplit(".", 1)
-        location = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}"
-        _replace_in_place(df, name, location, fmt, bucket_by, buckets)
+    writer.saveAsTable(staging)
+    with _SWITCH:
+        replaces = spark.catalog.tableExists(name)
+        if replaces:
+            spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(previous)}")
+        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
+        if replaces:
+            spark.sql(f"DROP TABLE {quote(previous)}")
 
 
-def ensure_table(spark: SparkSession, name: str, schema, fmt: str | None = None,
+def ensure_table(spark: SparkSession, name: str, schema, path: str, fmt: str | None = None,
                  partition_by: tuple[str, ...] = ()) -> None:
-    """Make sure table ``name`` exists, keeping any data already stored for it.
+    """Make sure table ``name`` exists, stored at ``path``, keeping any rows already there.
 
-    A missing table is created empty. If its folder was left by an earlier
-    session (see the module notes), the folder is attached as the table as it
-    is, with its partitions, so appends and streams that restart from a
-    checkpoint continue on the rows already written.
+    A process whose catalog has forgotten the table finds its rows, with their
+    partitions, by the path, so a stream that restarts from its checkpoint
+    continues on what it wrote before.
     """
     if spark.catalog.tableExists(name):
         return
     fmt = fmt or spark.conf.get("spark.sql.sources.default")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     layout = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    try:
-        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout}")
-    except SparkRuntimeException as exc:
-        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
-            raise
-        namespace, table = name.rsplit(".", 1)
-        location = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}"
-        escaped = location.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout} LOCATION '{escaped}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+    escaped = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING {fmt}{layout} LOCATION '{escaped}'")
+    if partition_by:
+        # an append of no rows makes sure there is a folder to look for partitions in
+        spark.createDataFrame([], schema).write.format(fmt).partitionBy(*partition_by).mode("append").save(path)
+        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
 
 
 def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4,
@@ -136,37 +113,9 @@ def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, paralleli
         future.result()
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
-def rewrite_table(spark: SparkSession, name: str, build: Callable[[DataFrame], DataFrame],
-                  fmt: str | None = None) -> DataFrame:
-    """Replace table ``name`` with ``build(current contents)``.
-
-    The new rows are written in full to a staging table before the old table
-    is touched; then the old table is renamed aside, the staging table renamed
-    in, and the set-aside copy dropped. The table keeps its name and no copy
-    of the old version remains.
-    """
-    token = uuid.uuid4().hex[:12]
-    staging = f"{name}__staging_{token}"
-    aside = f"{name}__previous_{token}"
-    write_table(build(spark.table(name)), staging, fmt)
-    if spark.catalog.getTable(name).tableType == "EXTERNAL":
-        # A table re-attached to its folder keeps that folder: its files are
-        # replaced from the staging table, which is then dropped.
-        write_table(spark.table(staging), name, fmt)
-        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
-        return spark.table(name)
-    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(aside)}")
-    try:
-        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {quote(aside)} RENAME TO {quote(name)}")
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {quote(aside)}")
-    return spark.table(name)
+def unsupported(error: PySparkException) -> bool:
+    """Whether a statement failed because the table's format lacks the operation."""
+    return (error.getCondition() or "").startswith("UNSUPPORTED_FEATURE")
 
 
 def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
@@ -174,7 +123,7 @@ def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> Da
     the order of the other columns.
 
     Table formats that support it drop the columns in the metadata only; for
-    plain file tables the table is rewritten through :func:`rewrite_table`.
+    plain file tables the table is written anew.
     """
     present = [c for c in columns if c in spark.table(name).columns]
     if not present:
@@ -182,6 +131,8 @@ def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> Da
     try:
         spark.sql(f"ALTER TABLE {quote(name)} DROP COLUMNS ({', '.join(quote(c) for c in present)})")
         return spark.table(name)
-    except (AnalysisException, UnsupportedOperationException):
-        # The table format cannot drop columns in its metadata.
-        return rewrite_table(spark, name, lambda df: df.drop(*present))
+    except (AnalysisException, UnsupportedOperationException) as error:
+        if not unsupported(error):
+            raise
+    write_table(spark.table(name).drop(*present), name)
+    return spark.table(name)

@@ -65,3 +65,12 @@ def test_functions_stay_in_the_jvm(spark):
     df = column(spark, ["1:23.456"]).select(lap_time_ms("v"), to_int(F.lit("3")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_only_text_in_the_shape_of_a_number_is_one(spark):
+    from paddock.functions.scalar import to_double, to_int
+
+    texts = ["12D", "7f", "0x1p3", "NaN", "Infinity", "", "1.2.3", "\\N", None, "3.7", "1e3", "+5", "-2", " 8 ", ".5"]
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string").orderBy("n")
+    got = [(r[0], r[1]) for r in rows.select(to_int("t"), to_double("t")).collect()]
+    assert got == [(None, None)] * 9 + [(3, 3.7), (1000, 1000.0), (5, 5.0), (-2, -2.0), (8, 8.0), (0, 0.5)]

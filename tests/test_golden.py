@@ -95,7 +95,7 @@ def silver(bronze):
 
 @pytest.fixture(scope="module")
 def gold(silver):
-    return gold_plan.gold_frames(silver)
+    return gold_plan.gold_frames(silver, gold_plan.buildable(silver))
 
 
 def rows(df):

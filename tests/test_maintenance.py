@@ -5,10 +5,15 @@ Rows are made up for these tests.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from paddock import jobs
 from paddock.plans import gold as gold_plan
-from paddock.plans import maintenance, quality
+from paddock.plans import maintenance, quality, questions
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
 from paddock.sources.catalog import drop_table_columns, write_table
@@ -84,24 +89,93 @@ def test_validation_routes_every_row_once(spark, sf_small, namespace):
         assert passed + failed == rows.count()
 
 
-def test_write_replaces_a_table_folder_left_by_an_earlier_session(spark, namespace):
-    """A catalog that forgets its tables (a per-session one) leaves their
-    folders behind; storing the table again replaces that earlier version."""
+def test_write_leaves_folders_of_others_alone(spark, namespace):
+    """A folder that another session left where the table would lie keeps its rows."""
     spark.sql(f"CREATE DATABASE {namespace}")
     folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/results"
-    old = spark.createDataFrame([(9, 9, 9, 9.0)], RESULT)
-    old.write.parquet(folder)  # the folder an earlier session's table left
-    new = spark.createDataFrame([(1, 1, 1, 25.0), (2, 1, 2, 18.0)], RESULT)
+    spark.createDataFrame([(9, 9, 9, 9.0)], RESULT).write.parquet(folder)
+    table = f"{namespace}.results"
+    write_table(spark.createDataFrame([(1, 1, 1, 25.0)], RESULT), table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, 1, 1, 25.0)]
+    assert [tuple(r) for r in spark.read.parquet(folder).collect()] == [(9, 9, 9, 9.0)]
+
+
+def test_failed_write_leaves_the_old_table(spark, namespace):
+    spark.sql(f"CREATE DATABASE {namespace}")
+    table = f"{namespace}.results"
+    old = spark.createDataFrame([(1, 1, 1, 25.0)], RESULT)
+    write_table(old, table)
+    broken = old.withColumn("points", F.raise_error(F.lit("made-up failure")).cast("double"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(broken, table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, 1, 1, 25.0)]
+
+
+def test_readers_finish_on_the_version_they_began_with(spark, namespace):
+    spark.sql(f"CREATE DATABASE {namespace}")
     table = f"{namespace}.results"
-    write_table(new, table)
-    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, 1, 1, 25.0), (2, 1, 2, 18.0)]
-    # Later writes, merges and column drops keep working on the re-attached table.
-    write_table(new.where("resultId = 1"), table)
-    assert spark.table(table).count() == 1
-    maintenance.merge_by_key(spark, table, new, "resultId")
-    assert spark.table(table).count() == 2
-    out = drop_table_columns(spark, table, ["points"])
-    assert out.columns == ["resultId", "raceId", "driverId"] and out.count() == 2
+    write_table(spark.createDataFrame([(1, 1, 1, 25.0)], RESULT), table)
+    reading = spark.table(table)
+    reading.schema
+    write_table(reading.withColumn("points", F.lit(0.0)), table)  # a table may be replaced from itself
+    assert reading.first().points == 25.0 and spark.table(table).first().points == 0.0
+
+
+def test_refreshes_at_the_same_time_do_not_disturb_each_other(spark, sf_small, namespace):
+    """Two threads, in two sessions of one warehouse, replace the same tables."""
+    def refresh(session):
+        frames = bronze.read_sources(session, sf_small)
+        for report in maintenance.full_refresh(session, frames, f"{namespace}_s", f"{namespace}_g"):
+            report.collect()
+
+    with ThreadPoolExecutor(2) as pool:
+        for done in [pool.submit(refresh, session) for session in (spark, spark.newSession())]:
+            done.result()
+    direct = gold_plan.gold_frame(silver_plan.silver_frames(spark, sf_small), "results")
+    stored = spark.table(f"{namespace}_g.results")
+    assert stored.exceptAll(direct).count() == 0 and stored.count() == direct.count()
+
+
+def test_refresh_refuses_tables_it_has_no_source_for(spark, sf_small, namespace):
+    frames = bronze.read_sources(spark, sf_small)
+    seasons = frames["races"].select("year").distinct().withColumn("url", F.lit("\\N"))
+    names = f"{namespace}_s", f"{namespace}_g"
+    maintenance.full_refresh(spark, frames | {"seasons": seasons}, *names)
+    with pytest.raises(ValueError, match="no source for seasons"):
+        maintenance.full_refresh(spark, frames, *names)
+
+
+def test_unreadable_source_is_not_a_missing_one(spark, scratch):
+    folder = scratch / "unreadable"
+    (folder / "seasons.parquet").mkdir(parents=True)  # a folder without any file has no schema
+    with pytest.raises(AnalysisException):
+        bronze.read_source(spark, str(folder), "seasons")
+    with pytest.raises(FileNotFoundError):
+        bronze.read_source(spark, str(folder), "circuits")
+
+
+def test_sql_joins_stored_gold_tables(spark, namespace):
+    """Three made-up teams, two of them with one name."""
+    spark.sql(f"CREATE DATABASE {namespace}")
+    results = [("Red", 1, 2020), ("Red", 1, 2021), ("Blue", 1, 2021), ("Blue", 2, 2021), ("Red", 1, 2010), ("Gone", 1, 2021)]
+    write_table(spark.createDataFrame(results, "constructorName string, positionOrder int, year int"), f"{namespace}.results")
+    teams = [("Red", "Italian"), ("Blue", "British"), ("Blue", "Dutch")]
+    write_table(spark.createDataFrame(teams, "name string, nationality string"), f"{namespace}.constructors")
+    out = maintenance.sql_over_gold(spark, jobs.WINS_BY_NATIONALITY_SQL, {"first_year": 2016}, namespace)
+    assert [tuple(r) for r in out.collect()] == [("Italian", 2), ("British", 1)]
+
+
+def test_jobs_read_csv_folders_and_named_races(spark, sf_small, scratch):
+    folder = str(scratch / "as-csv")
+    for table in ("statuses", "constructors", "drivers", "races", "results"):
+        rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        (rows.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{table}.csv"))
+    silver = jobs.silver_frames(spark, sf_small, ["races", "results"])
+    race = spark.range(1).select(questions.race_name_by_round(silver["races"], silver["results"], jobs.QUESTION_YEAR)).first()[0]
+    named = jobs.race_podium(spark, folder, race=race).collect()
+    assert named and named == jobs.race_podium(spark, sf_small).collect()
+    assert jobs.race_podium(spark, folder, race="No such race").count() == 0
 
 
 def test_refresh_of_a_folder_without_optional_tables(spark, sf_small, namespace):

@@ -81,40 +81,36 @@ def test_pace_clusters_cover_every_driver_once(spark, sf_mid):
     assert means == sorted(means)
 
 
-def brute_elo(results, races):
-    dates = {r.raceId: r.date for r in races}
-    places = defaultdict(dict)
-    for r in results:
-        if r.raceId in dates:
-            d = places[r.raceId]
-            d[r.driverId] = min(d.get(r.driverId, r.positionOrder), r.positionOrder)
-    ratings, counts = {}, defaultdict(int)
-    for race in sorted(places, key=lambda k: (dates[k], k)):
-        field = places[race]
-        n = len(field)
-        if n < 2:
-            continue
-        pre = {d: ratings.get(d, 1500.0) for d in field}
-        for i in field:
-            total = 0.0
-            for j in field:
-                if i != j:
-                    e = 1.0 / (1.0 + 10 ** ((pre[j] - pre[i]) / 400.0))
-                    total += (1.0 if field[i] < field[j] else 0.0) - e
-            ratings[i] = pre[i] + 32.0 / (n - 1) * total
-            counts[i] += 1
-    return ratings, counts
-
-
-def test_elo_matches_brute_force(spark, sf_small):
+def test_driver_strength_solves_its_equations(spark, sf_small):
+    """Strengths put back into their definition, race by race, give themselves."""
     frames = jobs.silver_frames(spark, sf_small, ["results", "races"])
-    ratings, counts = brute_elo(frames["results"].collect(), frames["races"].collect())
-    got = {r.driverId: (r.rating, r.races) for r in jobs.driver_elo_ratings(spark, sf_small).collect()}
-    everyone = {r.driverId for r in frames["results"].select("driverId").distinct().collect()}
-    assert set(got) == everyone
-    for d, (rating, races) in got.items():
-        assert math.isclose(rating, ratings.get(d, 1500.0), abs_tol=1e-6)
-        assert races == counts.get(d, 0)
+    year = {r.raceId: r.year for r in frames["races"].collect()}
+    places = defaultdict(dict)
+    for r in frames["results"].collect():
+        if r.raceId in year:
+            places[r.raceId][r.driverId] = min(r.positionOrder, places[r.raceId].get(r.driverId, r.positionOrder))
+    got = {(r.year, r.driverId): (r.strength, r.races) for r in jobs.driver_strength_by_season(spark, sf_small).collect()}
+    earned = defaultdict(list)
+    for race, cars in places.items():
+        for driver, place in cars.items():
+            rivals = [d for d in cars if d != driver]
+            if rivals:
+                beaten = sum((cars[d] > place) + (cars[d] == place) / 2 for d in rivals) / len(rivals)
+                earned[year[race], driver].append(beaten + sum(got[year[race], d][0] for d in rivals) / len(rivals) / 2)
+    assert got.keys() == earned.keys()
+    for key, shares in earned.items():
+        assert got[key] == (pytest.approx(sum(shares) / len(shares), rel=5e-5), len(shares))
+
+
+def test_driver_strength_recovers_a_known_order(spark):
+    """A made-up season of ten drivers who always finish in the order of their numbers."""
+    from paddock.plans import ratings
+
+    results = spark.createDataFrame([(race, d, d) for race in range(6) for d in range(1, 11)], "raceId bigint, driverId bigint, positionOrder int")
+    races = spark.createDataFrame([(race, 2020) for race in range(6)], "raceId bigint, year int")
+    rows = ratings.driver_strength_by_season(results, races).orderBy("strength", ascending=False).collect()
+    assert [r.driverId for r in rows] == list(range(1, 11))
+    assert sum(r.strength for r in rows) / 10 == pytest.approx(1)
 
 
 def test_teammate_components_match_union_find(spark, sf_mid):
@@ -146,21 +142,27 @@ def test_teammate_components_match_union_find(spark, sf_mid):
     assert got == want
 
 
-def test_components_on_a_long_chain(spark):
-    from paddock.operators.graph import connected_components
+def test_components_on_a_long_chain(spark, monkeypatch):
+    """Ten thousand nodes in a row, in mixed order and broken once, need few rounds."""
+    from paddock.operators import graph
 
-    n = 40
-    nodes = spark.range(n).select(F.col("id"))
-    edges = spark.createDataFrame([(i + 1, i) for i in range(0, n - 1) if i != 19], "src long, dst long")
-    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
-    assert got == {i: (0 if i < 20 else 20) for i in range(n)}
+    rounds = []
+    step = graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda links: rounds.append(1) or step(links))
+    n = 10_000
+    place = [i * 7919 % n for i in range(n)]
+    edges = spark.createDataFrame([(place[i + 1], place[i]) for i in range(n - 1) if i != 2999], "src long, dst long")
+    got = {r.id: r.component for r in graph.connected_components(edges).collect()}
+    first, second = place[:3000], place[3000:]
+    assert got == dict.fromkeys(first, min(first)) | dict.fromkeys(second, min(second))
+    assert len(rounds) < 25
 
 
-def test_podium_model_with_a_single_season_falls_back_to_field_share(spark, sf_small):
+def test_podium_model_needs_an_earlier_season(spark, sf_small):
+    from paddock.plans import models
+
     frames = jobs.silver_frames(spark, sf_small, ["results", "qualifying", "races"])
     last = frames["races"].agg(F.max("year")).first()[0]
     races = frames["races"].where(F.col("year") == last)
-    from paddock.plans import models
-
-    scored = models.podium_model(frames["results"], frames["qualifying"], races).collect()
-    assert scored and all(0.0 < r.p_podium <= 1.0 for r in scored)
+    with pytest.raises(ValueError, match="season before the latest"):
+        models.podium_model(frames["results"], frames["qualifying"], races)

@@ -8,8 +8,6 @@ import pytest
 from paddock import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-# Jobs that run Python on purpose: the sequential rating fold.
-PYTHON_ALLOWED = {"driver_elo_ratings"}
 PLAN_JOBS = [
     "gold_results", "constructor_standings_for_season", "race_podium", "driver_wins_over_years",
     "last_race_podium", "constructor_champions", "qualifying_gap_to_pole", "grid_penalties",
@@ -17,7 +15,7 @@ PLAN_JOBS = [
     "fastest_lap_per_race", "circuit_lap_records", "lead_changes_per_race", "lap_position_changes",
     "gap_to_leader", "rolling_lap_pace", "lap_time_outliers", "approx_lap_time_quantiles",
     "heavy_lap_drivers", "constructor_pit_stop_median", "tyre_stints", "referential_integrity_report",
-    "driver_elo_ratings",
+    "driver_strength_by_season",
 ]
 
 
@@ -30,8 +28,7 @@ def test_no_python_and_no_cartesian(spark, sf_small, name):
     text = plan(getattr(jobs, name)(spark, sf_small))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
-    if name not in PYTHON_ALLOWED:
-        assert not any(node in text for node in PYTHON_NODES)
+    assert not any(node in text for node in PYTHON_NODES)
 
 
 def test_question_filters_reach_the_scan(spark, sf_small):

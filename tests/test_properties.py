@@ -78,7 +78,7 @@ def test_reloading_changes_nothing(spark, sf_small, namespace):
         stored = {t: spark.table(f"{silver_ns}.{t}") for t in frames}
         silver = dict(stored)
         for t in gold_plan.GOLD_TABLES:
-            if t in gold_plan.gold_frames(silver, [t]):
+            if t in gold_plan.buildable(silver):
                 gold_plan.store_gold_table(spark, silver, t, gold_ns)
         snapshot = {f"s.{t}": spark.table(f"{silver_ns}.{t}") for t in frames}
         snapshot.update({f"g.{t}": spark.table(f"{gold_ns}.{t}") for t in gold_plan.GOLD_TABLES

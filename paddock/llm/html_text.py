@@ -177,7 +177,10 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
         return [(kind, inside, float(n)) for (kind, inside), n in words.items()]
 
     schema = pa.schema({"kind": pa.string(), "inside": pa.bool_(), "n": pa.float64()})
-    marked = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]")).limit(max_pages)
+    marked = pages.select("page_id", "html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # only ids are gathered to choose the sample, never the pages
+    chosen = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    marked = marked.join(F.broadcast(chosen), "page_id").select("html")
     totals = {(r.kind, r.inside): r.n for r in flat_map(marked, lambda: counts, schema).groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()}
     usual = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "blockquote": 1.0, "pre": 1.0, "td": 0.3, "li": 0.2, "div": 0.2}
     usual |= {f"{kind}+links": -1.0 for kind in BLOCKS}

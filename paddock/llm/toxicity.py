@@ -27,7 +27,7 @@ BEGINNINGS = (4, 5, 6)
 MAX_TERMS, LEAST_DIFFERENCE = 2048, 5.0
 #: Texts of a class with so many smallest term hashes in common are taken for copies.
 COPY_HASHES = 4
-FACTORS, STEPS, STEP_SIZE, SHRINKAGE = 4, 150, 0.05, 1e-3
+FACTORS, STEPS, STEP_SIZE, SHRINKAGE = 4, 400, 0.05, 1e-4
 
 
 def hashed_terms(text: str | None) -> set[int]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalar import USA_VARIANTS, canonicalize, full_name, millis_to_seconds, to_int
 from paddock.plans import gold as gold_plan
-from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, season
+from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, report, season, strategy
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
 from paddock.sources.catalog import new_namespace, write_table, write_tables
@@ -40,7 +40,8 @@ def store_silver_table(spark: SparkSession, source_dir: str, table: str,
                        namespace: str | None = None) -> DataFrame:
     """Load one source table into ``namespace.table`` (full replace) and return it."""
     namespace = namespace or new_namespace(spark, "silver")
-    return silver_plan.store_silver_frame(spark, bronze.read_source(spark, source_dir, table), table, namespace)
+    source = bronze.read_source(spark, source_dir, table, declared=silver_plan.SILVER_TYPES[table])
+    return silver_plan.store_silver_frame(spark, source, table, namespace)
 
 
 def silver_circuits(spark, source_dir):
@@ -100,6 +101,20 @@ def store_gold_table(spark: SparkSession, source_dir: str, table: str,
     return gold_plan.store_gold_table(spark, silver, table, namespace or new_namespace(spark, "gold"))
 
 
+def load_gold_table(spark: SparkSession, source_dir: str, table: str, silver_namespace: str | None = None,
+                    gold_namespace: str | None = None) -> DataFrame:
+    """Store the silver tables that one gold table needs, build it from them, store it and return it.
+
+    A missing source file is an error before anything is written.
+    """
+    needed = sorted(gold_plan.inputs(table))
+    sources = {t: bronze.read_source(spark, source_dir, t, declared=silver_plan.SILVER_TYPES[t]) for t in needed}
+    silver = silver_namespace or new_namespace(spark, "silver")
+    silver_plan.store_silver(spark, sources, silver)
+    stored = {t: spark.table(f"{silver}.{t}") for t in needed}
+    return gold_plan.store_gold_table(spark, stored, table, gold_namespace or new_namespace(spark, "gold"))
+
+
 def gold_circuits(spark, source_dir):
     return store_gold_table(spark, source_dir, "circuits")
 
@@ -180,6 +195,12 @@ def last_race_podium(spark, source_dir):
     return questions.last_race_podium(results_gold, silver["races"], silver["results"])
 
 
+def race_report(spark, source_dir, race, year=QUESTION_YEAR):
+    """Every car of the races called ``race``, from qualifying to the flag."""
+    tables = ["results", "races", "drivers", "constructors", "qualifying", "lap_times", "pit_stops"]
+    return report.race_report(silver_frames(spark, source_dir, tables), race, year)
+
+
 def driver_wins_over_years(spark, source_dir, first_year=2016, last_year=QUESTION_YEAR):
     gold = gold_frames(spark, source_dir, ["driver_standings"])
     return questions.driver_wins_over_years(gold["driver_standings"], first_year, last_year)
@@ -272,6 +293,10 @@ def championship_points_gap(spark, source_dir):
     return season.championship_points_gap(ds)
 
 
+def title_decided(spark, source_dir):
+    return season.title_decided(*_silver(spark, source_dir, "driver_standings", "races", "results", "sprint_results"))
+
+
 def standings_reconciliation(spark, source_dir):
     ds, results, races = _silver(spark, source_dir, "driver_standings", "results", "races")
     return season.standings_reconciliation(ds, results, races)
@@ -356,6 +381,21 @@ def tyre_stints(spark, source_dir):
     return pits.tyre_stints(results, stops)
 
 
+# --- race strategy ----------------------------------------------------------------
+
+def race_neutralisations(spark, source_dir):
+    (laps_df,) = _silver(spark, source_dir, "lap_times")
+    return strategy.race_neutralisations(laps_df)
+
+
+def tyre_degradation(spark, source_dir):
+    return strategy.tyre_degradation(*_silver(spark, source_dir, "results", "pit_stops", "lap_times"))
+
+
+def undercuts(spark, source_dir):
+    return strategy.undercuts(*_silver(spark, source_dir, "lap_times", "pit_stops"))
+
+
 # --- data quality -----------------------------------------------------------------
 
 # Source tables under the names the source folder gives them.
@@ -372,6 +412,11 @@ def duplicate_rows_report(spark, source_dir):
     return quality.duplicate_rows_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
 
 
+def column_profile(spark, source_dir):
+    frames = bronze.read_sources(spark, source_dir)
+    return quality.column_profile({SOURCE_NAMES[t]: df for t, df in frames.items()})
+
+
 def source_validation_quarantine(spark, source_dir, namespace: str | None = None):
     """Store valid result rows in the silver ``namespace`` and return the others with the reason."""
     frames = bronze.read_sources(

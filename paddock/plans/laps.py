@@ -2,12 +2,11 @@
 
 The lap table is by far the largest (about 600 rows per race), and its source
 holds exact duplicate rows. Every query first reduces it to one row per
-(raceId, driverId, lap) with :func:`race_laps`, a hash aggregate whose partial
+(raceId, driverId, lap) with :func:`race_laps`, an aggregate whose partial
 step runs before the shuffle: copies collapse on the map side, so even a lap
-row repeated a billion times costs each mapper one row. Windows then partition
-by fine keys, (raceId, driverId) or (raceId, lap), whose groups are bounded by
-the length and field of one race. A query with windows on two different key
-sets clusters the deduplicated laps by raceId once, which satisfies both.
+row repeated a billion times costs each mapper one row. The laps come out
+clustered by car, or by lap number, so the windows and groups that follow need no
+second shuffle. Their groups are bounded by the length and field of one race.
 No window ever partitions by driver alone.
 """
 
@@ -19,13 +18,14 @@ from pyspark.sql import functions as F
 LAP_KEY = ("raceId", "driverId", "lap")
 
 
-def race_laps(lap_times: DataFrame, columns=("position", "milliseconds")) -> DataFrame:
-    """One row per (raceId, driverId, lap).
+def race_laps(lap_times: DataFrame, columns=("position", "milliseconds"), cluster=("raceId", "driverId")) -> DataFrame:
+    """One row per (raceId, driverId, lap), clustered by the key columns ``cluster``.
 
-    Rows sharing the key are exact copies in the source, so which one is kept
-    does not matter; the smallest values are taken to stay deterministic.
+    Rows sharing the key are exact copies in the source.
     """
-    return lap_times.groupBy(*LAP_KEY).agg(*[F.min(c).alias(c) for c in columns])
+    rest = [c for c in LAP_KEY if c not in cluster]
+    groups = lap_times.groupBy(*cluster).agg(F.collect_set(F.struct(*rest, *columns)).alias("laps"))
+    return groups.select(*cluster, F.inline("laps")).select(*LAP_KEY, *columns)
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
@@ -112,9 +112,7 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     """Cumulative race time per car after every lap, and its gap to the fastest
     cumulative time on that lap."""
-    # Both windows below partition by raceId plus another key; one shuffle by
-    # raceId of the deduplicated laps serves both.
-    laps = race_laps(lap_times, ("milliseconds",)).repartition("raceId")
+    laps = race_laps(lap_times, ("milliseconds",))
     w = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -244,6 +244,47 @@ def championship_points_gap(driver_standings: DataFrame) -> DataFrame:
     return second.select("raceId", "leader_points", gap.alias("gap"))
 
 
+def races_left(races: DataFrame) -> DataFrame:
+    """``year`` and the number of later races that year, for every race.
+
+    Races are ordered by date, round and raceId. They are counted per day first, so no
+    window holds more than the days of a year or the races of a day.
+    """
+    days = races.groupBy("year", "date").agg(F.count(F.lit(1)).alias("held"))
+    later_days = Window.partitionBy("year").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = days.select("year", "date", F.coalesce(F.sum("held").over(later_days), F.lit(0)).alias("after"))
+    day = Window.partitionBy("year", "date").orderBy(F.col("round").desc(), F.col("raceId").desc())
+    same_day = races.select("raceId", "year", "date", (F.row_number().over(day) - 1).alias("later"))
+    return same_day.join(after, ["year", "date"]).select(
+        "raceId", "year", (F.col("after") + F.col("later")).alias("races_left")
+    )
+
+
+def title_decided(driver_standings: DataFrame, races: DataFrame, results: DataFrame,
+                  sprint_results: DataFrame) -> DataFrame:
+    """The race at which each season's drivers' title could no longer be lost.
+
+    That is the first race after which the leader is further ahead than a rival could
+    make up by scoring, in every race left, the most points anyone took in one race that
+    year. Seasons still open, or level at the end, have no row.
+    """
+    scored = results.select("raceId", "driverId", "points").unionByName(
+        sprint_results.select("raceId", "driverId", "points")
+    )
+    best = _with_year(scored.groupBy("raceId", "driverId").agg(F.sum("points").alias("points")), races).groupBy(
+        "year").agg(F.max("points").alias("best"))
+    gaps = championship_points_gap(driver_standings).join(races_left(races), "raceId").join(best, "year", "left")
+    gaps = gaps.withColumn("lead", F.coalesce("gap", "leader_points"))
+    decided = gaps.where(F.col("lead") > F.col("races_left") * F.coalesce("best", F.lit(0.0)))
+    first = decided.groupBy("year").agg(
+        F.max_by(F.struct("raceId", "leader_points", "lead", "races_left"), "races_left").alias("race")
+    ).select("year", "race.*")
+    leaders = driver_standings.select("raceId", "driverId", F.col("points").alias("leader_points"))
+    return first.join(leaders, ["raceId", "leader_points"]).select(
+        "year", "raceId", "driverId", F.col("leader_points").alias("points"), "lead", "races_left"
+    )
+
+
 def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Each stored standings row against points recomputed from race results.
 

@@ -8,7 +8,8 @@ conformer applies the rules to any table:
 * a column typed as a number takes the number its text reads as, integers
   truncated toward zero; text that is not a number becomes NULL, never an error;
 * columns the spec does not name pass through unchanged (text still loses the
-  missing token), so a newer source file with an extra column reaches gold.
+  missing token, and CSV columns are typed by their values), so a newer source file
+  with an extra column reaches gold.
 
 Every load is a single narrow projection over the scan: no shuffle, and the
 column pruning of later queries reaches the file reader.
@@ -148,7 +149,7 @@ def load_silver(bronze_df: DataFrame, table: str) -> DataFrame:
 
 def silver_frame(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
     """Read one bronze table from ``source_dir`` and return its silver form, lazily."""
-    return load_silver(bronze.read_source(spark, source_dir, table, fmt), table)
+    return load_silver(bronze.read_source(spark, source_dir, table, fmt, SILVER_TYPES[table]), table)
 
 
 def silver_frames(spark: SparkSession, source_dir: str, tables=bronze.SOURCE_TABLES,

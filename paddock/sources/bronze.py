@@ -4,13 +4,17 @@ A source folder holds one file per entity, either Parquet or CSV with a
 header. CSV is read with every column as text and **no schema inference**:
 inference costs a full extra pass over the files, and it is unstable (a column
 of clock times becomes a timestamp on the day of the run). Typing happens
-afterwards, by name, in :mod:`paddock.plans.silver`.
+afterwards, by name, in :mod:`paddock.plans.silver`; only columns that are not
+declared there are typed by their values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.functions.scalar import MISSING_TOKEN
 
@@ -46,8 +50,8 @@ def source_path(source_dir: str, file_name: str, fmt: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TOKEN,
-             infer_schema: bool = False) -> DataFrame:
-    """Read a CSV file with a header.
+             infer_schema: bool = False, multi_line: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of them, with a header.
 
     By default every column is text and typing is left to the silver specs.
     ``null_token`` is the text the files use for a missing value; the reader
@@ -55,10 +59,14 @@ def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TO
     ``infer_schema`` Spark samples the values to choose column types (an extra
     pass over the files); a column holding the token then stays text unless
     ``null_token`` is given.
+
+    Quoted values may hold line breaks, so each file is read by one task. Where none
+    does, ``multi_line=False`` lets Spark split large files.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", infer_schema)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -70,8 +78,37 @@ def read_csv(spark: SparkSession, path: str, null_token: str | None = MISSING_TO
     return reader.csv(path)
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
-    """Read one bronze entity from ``source_dir``.
+# Numbers in text that can be typed without losing anything (no leading zeros, no plus sign).
+WHOLE_NUMBER = r"^-?(0|[1-9][0-9]*)$"
+DECIMAL_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE]-?[0-9]+)?$"
+
+
+def type_by_values(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """``df`` with those text ``columns`` as numbers that hold nothing else, found in one pass.
+
+    Whole numbers become int, or bigint if any needs it, and decimals double. Columns
+    without values stay text.
+    """
+    if not columns:
+        return df
+    text = {c: F.col(f"`{c}`") for c in columns}
+
+    def fits(c: str, pattern: str, target: str):
+        # NULL where the text is NULL, so that missing values do not count
+        return F.bool_and(F.when(text[c].isNotNull(), text[c].rlike(pattern) & text[c].try_cast(target).isNotNull()))
+
+    shapes = (("int", WHOLE_NUMBER), ("bigint", WHOLE_NUMBER), ("double", DECIMAL_NUMBER))
+    found = df.agg(*[
+        F.coalesce(*[F.when(fits(c, pattern, target), target) for target, pattern in shapes], F.lit("string")).alias(c)
+        for c in columns
+    ]).first().asDict()
+    return df.select(*[F.col(f"`{c}`").cast(found.get(c, "string")).alias(c) for c in df.columns])
+
+
+def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None,
+                declared: Collection[str] | None = None) -> DataFrame:
+    """Read one bronze entity from ``source_dir``. With ``declared``, the columns of a CSV
+    file that are not among these names are typed by their values.
 
     ``table`` is the silver name; alternative file names are tried in turn. Without
     ``fmt``, a Parquet file is read if there is one, else a CSV file. Only a file that
@@ -82,7 +119,10 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | Non
         for name in FILE_NAMES.get(table, (table,)):
             path = source_path(source_dir, name, kind)
             try:
-                return read_csv(spark, path) if kind == "csv" else spark.read.format(kind).load(path)
+                if kind != "csv":
+                    return spark.read.format(kind).load(path)
+                df = read_csv(spark, path)
+                return df if declared is None else type_by_values(df, [c for c in df.columns if c not in declared])
             except AnalysisException as exc:
                 if exc.getCondition() != "PATH_NOT_FOUND":
                     raise

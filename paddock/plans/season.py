@@ -152,68 +152,48 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+#: Races of a driver on one day are taken in blocks of so many ids or rounds.
+RACES_IN_BLOCK = 256
+
+
+def _joined_runs(runs: DataFrame, by: list[str], order: str) -> DataFrame:
+    """The runs of wins of each group, joined end to end in the order of ``order``.
+
+    A stretch of races is described by its races, its wins, the wins it starts and ends
+    with, and its longest run of wins, which is all that joining two stretches needs.
+    """
+    parts = ("races", "wins", "first", "last", "longest")
+
+    def join(a, b):
+        return F.struct(
+            (a["races"] + b["races"]).alias("races"),
+            (a["wins"] + b["wins"]).alias("wins"),
+            F.when(a["wins"] == a["races"], a["races"] + b["first"]).otherwise(a["first"]).alias("first"),
+            F.when(b["wins"] == b["races"], a["last"] + b["races"]).otherwise(b["last"]).alias("last"),
+            F.greatest(a["longest"], b["longest"], a["last"] + b["first"]).alias("longest"),
+        )
+
+    nothing = F.struct(*[F.lit(0).cast("bigint").alias(part) for part in parts])
+    stretches = F.array_sort(F.collect_list(F.struct(order, *parts)))
+    return runs.groupBy(*by).agg(F.aggregate(stretches, nothing, join).alias("run")).select(*by, "run.*")
+
+
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each winning driver's longest run of consecutive race wins.
 
-    A driver's races are ordered by date, then raceId. The run is computed in
-    two levels so no task holds a driver's whole career. First, per driver and
-    race date (a bounded number of dates, however many races run on each), a
-    segment summary: leading wins, trailing wins, longest inner run and whether
-    every race was a win. Then a driver's segment summaries, at most one per
-    calendar day, are folded in date order.
+    A driver's races are ordered by date, then raceId. Runs are joined per block of races
+    on one day, then per day, then over the days, so no task holds a driver's whole career.
     """
     entries = results.groupBy("driverId", "raceId").agg(
-        F.max((_classified() & (F.col("positionOrder") == 1)).cast("int")).alias("win")
-    )
-    dated = entries.join(races.select("raceId", "date"), "raceId")
-    w = Window.partitionBy("driverId", "date").orderBy("raceId")
-    # Islands: wins sharing the count of earlier non-wins are consecutive.
-    marked = dated.select(
-        "driverId", "date", "win",
-        F.sum(1 - F.col("win")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("breaks"),
-    )
-    segments = marked.groupBy("driverId", "date").agg(
-        F.sum("win").alias("wins"),
-        F.max("breaks").alias("breaks"),
+        F.max((_classified() & (F.col("positionOrder") == 1)).cast("bigint")).alias("wins")
     )
-    islands = marked.where(F.col("win") == 1).groupBy("driverId", "date", "breaks").agg(
-        F.count(F.lit(1)).alias("run")
+    runs = entries.join(races.select("raceId", "date"), "raceId").select(
+        "driverId", "date", F.floor(F.col("raceId") / RACES_IN_BLOCK).alias("block"), "raceId",
+        F.lit(1).cast("bigint").alias("races"), *[F.col("wins").alias(c) for c in ("wins", "first", "last", "longest")],
     )
-    summary = islands.join(segments.select("driverId", "date", F.col("breaks").alias("last_break")),
-                           ["driverId", "date"])
-    per_segment = summary.groupBy("driverId", "date").agg(
-        F.max("run").alias("inner"),
-        F.sum(F.when(F.col("breaks") == 0, F.col("run")).otherwise(0)).alias("lead"),
-        F.sum(F.when(F.col("breaks") == F.col("last_break"), F.col("run")).otherwise(0)).alias("trail"),
-    )
-    full = segments.join(per_segment, ["driverId", "date"], "left").select(
-        "driverId", "date",
-        F.coalesce("inner", F.lit(0)).alias("inner"),
-        F.coalesce("lead", F.lit(0)).alias("lead"),
-        F.coalesce("trail", F.lit(0)).alias("trail"),
-        (F.col("breaks") == 0).alias("all_wins"),
-        "wins",
-    )
-    folded = full.groupBy("driverId").agg(
-        F.array_sort(F.collect_list(F.struct("date", "inner", "lead", "trail", "all_wins", "wins"))).alias("s"),
-        F.sum("wins").alias("wins"),
-    ).where(F.col("wins") > 0)
-    start = F.struct(F.lit(0).cast("bigint").alias("best"), F.lit(0).cast("bigint").alias("run"))
-
-    def step(acc, s):
-        through = acc["run"] + s["wins"]
-        return F.when(
-            s["all_wins"],
-            F.struct(F.greatest(acc["best"], through).alias("best"), through.alias("run")),
-        ).otherwise(
-            F.struct(
-                F.greatest(acc["best"], acc["run"] + s["lead"], s["inner"].cast("bigint")).alias("best"),
-                s["trail"].cast("bigint").alias("run"),
-            )
-        )
-
-    best = F.aggregate("s", start, step, lambda acc: F.greatest(acc["best"], acc["run"]))
-    return folded.select("driverId", best.alias("longest_streak"))
+    for by, order in ((["driverId", "date", "block"], "raceId"), (["driverId", "date"], "block"), (["driverId"], "date")):
+        runs = _joined_runs(runs, by, order)
+    return runs.where(F.col("wins") > 0).select("driverId", F.col("longest").alias("longest_streak"))
 
 
 # --- standings -------------------------------------------------------------------
@@ -290,12 +270,12 @@ def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, ra
 
     Within a season, races are ordered by date, then round; a standings row's
     computed points are the driver's race points up to and including its race.
-    The running sum is taken in two levels so that no window grows with the
-    number of races in a season: first over the driver's day totals of the
-    season (at most one row per calendar day), then within each day by round,
-    where a standings row sorts after the results of its own round.
+    The running sum is taken in levels so that no window grows with the number of races in
+    a season: over the days of the season, over blocks of rounds within a day, and over the
+    rounds of a block, where a standings row sorts after the results of its own round.
     """
-    cal = races.select("raceId", "year", "date", "round")
+    block = F.floor(F.col("round") / RACES_IN_BLOCK).alias("block")
+    cal = races.select("raceId", "year", "date", block, "round")
     earned = (
         results.groupBy("driverId", "raceId").agg(F.sum("points").alias("earned"))
         .join(cal, "raceId")
@@ -303,35 +283,22 @@ def standings_reconciliation(driver_standings: DataFrame, results: DataFrame, ra
     stand = driver_standings.select(
         "driverStandingsId", "raceId", "driverId", F.col("points").alias("stored_points")
     )
-    known = stand.join(cal, "raceId")
-    day = ["driverId", "year", "date"]
-
-    # Level 1: points scored on earlier days of the season.
-    day_totals = (
-        earned.groupBy(*day).agg(F.sum("earned").alias("day_points"))
-        .unionByName(known.select(*day, F.lit(0.0).alias("day_points")))
-        .groupBy(*day).agg(F.sum("day_points").alias("day_points"))
-    )
-    earlier_days = Window.partitionBy("driverId", "year").orderBy("date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    before = day_totals.select(*day, F.coalesce(F.sum("day_points").over(earlier_days), F.lit(0.0)).alias("before"))
-
-    # Level 2: points scored earlier on the same day, up to the row's round.
-    same_day = earned.select(
-        *day, "round", "earned", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("driverStandingsId")
-    ).unionByName(
-        known.select(*day, "round", F.lit(None).cast("double").alias("earned"), F.lit(1).alias("kind"),
-                     "driverStandingsId")
-    )
-    upto = Window.partitionBy(*day).orderBy("round", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = same_day.select(
-        *day, "kind", "driverStandingsId", F.coalesce(F.sum("earned").over(upto), F.lit(0.0)).alias("within")
-    ).where(F.col("kind") == 1)
-
-    computed = within.join(before, day).select(
-        "driverStandingsId", (F.col("before") + F.col("within")).alias("computed_points")
-    )
+    levels = ["driverId", "year", "date", "block"]
+    rows = earned.select(*levels, "round", "earned", F.lit(None).cast("bigint").alias("driverStandingsId")).unionByName(
+        stand.join(cal, "raceId").select(*levels, "round", F.lit(0.0).alias("earned"), "driverStandingsId")
+    )
+    is_row = F.col("driverStandingsId").isNotNull()
+    upto = Window.partitionBy(*levels).orderBy("round", is_row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    computed = rows.withColumn("computed_points", F.coalesce(F.sum("earned").over(upto), F.lit(0.0))).where(is_row)
+    for depth in (4, 3):
+        by, order = levels[: depth - 1], levels[depth - 1]
+        earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        before = rows.groupBy(*levels[:depth]).agg(F.sum("earned").alias("total")).select(
+            *levels[:depth], F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("before")
+        )
+        computed = computed.join(before, levels[:depth]).withColumn(
+            "computed_points", F.col("computed_points") + F.col("before")).drop("before")
+    computed = computed.select("driverStandingsId", "computed_points")
     out = stand.join(computed, "driverStandingsId", "left")
     matches = F.coalesce(F.abs(F.col("stored_points") - F.col("computed_points")) <= F.lit(1e-6), F.lit(False))
     return out.select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import duckdb
+
 from paddock import jobs
 
 
@@ -55,3 +57,15 @@ def test_heavy_lap_drivers_rule(spark, sf_small):
     for d, (n, share) in got.items():
         assert abs(n - counts[d]) <= 0.001 * total
         assert math.isclose(share, n / total)
+
+
+def test_column_profile_is_close_to_exact_counts(spark, sf_small):
+    for row in jobs.column_profile(spark, sf_small).collect():
+        column = f'"{row.column_name}"'
+        given = f"{column} IS NOT NULL AND {column}::VARCHAR <> '\\N'"
+        total, missing, distinct = duckdb.sql(
+            f"SELECT count(*), count(*) FILTER (NOT ({given})), count(DISTINCT {column}) FILTER ({given}) "
+            f"FROM '{sf_small}/{row.table_name}.parquet'"
+        ).fetchall()[0]
+        assert (row.rows, row.missing) == (total, missing)
+        assert abs(row.distinct_values - distinct) <= max(1, 0.05 * distinct), row

@@ -37,14 +37,26 @@ FURNITURE = frozenset(
 )
 #: Elements that mark the article.
 ARTICLE = frozenset(("article", "main"))
+#: What a page's head may hold; any other element ends it.
+HEAD_PARTS = frozenset("base link meta noscript object script style template title".split())
+#: A form with one of these in it is wrapped around the page and is no furniture.
+PAGE_PARTS = frozenset(("article", "h1", "main", "nav"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Blocks of fewer words are often labels.
+SHORT_WORDS = 8
 #: Words in a class, id or role that mark furniture.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
-    r"|consent|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|modal|promos?"
-    r"|recommended|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe"
-    r"|toolbar|widgets?)(?=$|[\s_\d-])",
+    r"(?:^|[\s_-])(?:ads?(?:box|slot|unit|sense)?|adverts?|advertisements?|alert|banner|breadcrumbs?"
+    r"|comments?(?:area|box|form|list|section|thread)?|complementary|contentinfo|cookies?|consent|copyright|disclaimer"
+    r"|disqus|footer|gdpr|legal|masthead|menu|(?:top|side|main|sub)?nav|navbar|navigation|newsletter|notices?"
+    r"|notifications?|popup|modal|promos?|recommended|related|replies|respond|search|share|sharing|side-?bar|signup|skip"
+    r"|social|sponsored|sponsor|subscribe|toolbar)(?=$|[\s_\d-])|(?:^|\s)widgets?(?=$|[\s_\d-])",
     re.IGNORECASE,
 )
+#: Names that only say what stands beside an element, such as ``has-sidebar``.
+BESIDE_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+#: Where a name in mixed case has its next word.
+NEXT_WORD = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: The same for headers, outside the article only: an article may have a header with its title.
 PAGE_HEADER_NAMES = re.compile(r"(?:^|\s)(?:(?:site|page|top|global|main)[_-]?)?(?:header|topbar)(?=$|\s)", re.IGNORECASE)
 #: An open paragraph ends where one of these begins; list items and cells end where the next begins.
@@ -56,7 +68,7 @@ SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"
 @dataclass(frozen=True)
 class Block:
     text: str
-    #: Innermost block element, with a mark for text that is mostly links.
+    #: Innermost block element, with a mark for text that is mostly links or short.
     kind: str
     #: Tags since the block before.
     tags: int
@@ -79,8 +91,11 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             kind = next((name for name, *_ in reversed(self.open) if name in BLOCKS), "")
-            links = "+links" if self.linked * 2 > len(text) else ""
-            self.blocks.append(Block(text, kind + links, self.tags, *self.open[-1][1:3]))
+            if self.linked * 2 > len(text):
+                kind += "+links"
+            elif kind not in HEADINGS and text.count(" ") + 1 < SHORT_WORDS:
+                kind += "+short"
+            self.blocks.append(Block(text, kind, self.tags, *self.open[-1][1:3]))
             self.tags = 0
         self.parts, self.linked = [], 0
 
@@ -90,6 +105,13 @@ class PageReader(HTMLParser):
             self.end_block()
         del self.open[depth:]
 
+    def unwrap(self) -> None:
+        """Take an open form, and what is only in it, for part of the page."""
+        first = next((depth for depth, element in enumerate(self.open) if element[2]), 0)
+        if self.open[first][0] == "form":
+            self.end_block()
+            self.open[first:] = [(name, inside, False, link) for name, inside, _, link in self.open[first:]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
@@ -105,10 +127,15 @@ class PageReader(HTMLParser):
                 break
             if name in SCOPES.get(tag, ()) or name in BLOCKS and tag not in ENDS_SIBLING:
                 break
+        if tag not in HEAD_PARTS and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+        if tag in PAGE_PARTS:
+            self.unwrap()
         _, in_article, furniture, link = self.open[-1]
         named = {key: value or "" for key, value in attrs if key in ("class", "id", "role", "hidden", "aria-hidden", "itemprop")}
         marks = tag in ARTICLE or named.get("role") == "main" or named.get("itemprop") == "articleBody"
         names = " ".join(named.get(key, "") for key in ("class", "id", "role"))
+        names = NEXT_WORD.sub("-", BESIDE_NAMES.sub("", names))
         apart = (
             tag in FURNITURE
             or not in_article and (tag == "header" or PAGE_HEADER_NAMES.search(names) is not None)
@@ -155,6 +182,14 @@ class ContentWeights:
         return len(block.text.split()) * self.words.get(block.kind, 0.0) - self.tag * block.tags
 
 
+#: What a word weighs where labelled pages say nothing.
+USUAL_WEIGHTS = (
+    dict.fromkeys(BLOCKS, 0.4)
+    | dict.fromkeys(HEADINGS | {"p", "blockquote", "pre"}, 2.0)
+    | {f"{kind}+links": -2.0 for kind in BLOCKS}
+    | {f"{kind}+short": -1.0 for kind in BLOCKS}
+    | {"p+short": 1.0, "li+short": 0.0}
+)
 #: Added to each kind's counts, so that rare kinds stay near the average.
 SMOOTHING = 20.0
 
@@ -162,9 +197,9 @@ SMOOTHING = 20.0
 def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
     """Weights from at most ``max_pages`` pages that mark their article themselves.
 
-    A kind of block weighs the log-odds that its words belong to an article. Without
-    any such page, words in paragraphs and headings count for content, lists and links
-    against it.
+    A kind of block weighs the log-odds that its words belong to an article, furniture
+    aside. Without any such page, words in paragraphs and headings count for content, links and
+    short labels against it.
     """
 
     def counts(html: str) -> list[tuple]:
@@ -173,7 +208,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
             return []
         words: Counter[tuple[str, bool]] = Counter()
         for block in blocks:
-            words[block.kind, block.in_article and not block.furniture] += len(block.text.split())
+            if not block.furniture:
+                words[block.kind, block.in_article] += len(block.text.split())
         return [(kind, inside, float(n)) for (kind, inside), n in words.items()]
 
     schema = pa.schema({"kind": pa.string(), "inside": pa.bool_(), "n": pa.float64()})
@@ -182,11 +218,9 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
     chosen = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
     marked = marked.join(F.broadcast(chosen), "page_id").select("html")
     totals = {(r.kind, r.inside): r.n for r in flat_map(marked, lambda: counts, schema).groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()}
-    usual = {"p": 1.0, "h1": 1.0, "h2": 1.0, "h3": 1.0, "blockquote": 1.0, "pre": 1.0, "td": 0.3, "li": 0.2, "div": 0.2}
-    usual |= {f"{kind}+links": -1.0 for kind in BLOCKS}
     learned = {}
-    for kind in {kind for kind, _ in totals} | usual.keys():
-        prior = 1 / (1 + math.exp(-2 * usual.get(kind, 0.0)))
+    for kind in {kind for kind, _ in totals} | USUAL_WEIGHTS.keys():
+        prior = 1 / (1 + math.exp(-USUAL_WEIGHTS.get(kind, 0.0)))
         inside = totals.get((kind, True), 0.0) + SMOOTHING * prior
         outside = totals.get((kind, False), 0.0) + SMOOTHING * (1 - prior)
         learned[kind] = math.log(inside / outside)

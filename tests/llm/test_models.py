@@ -124,13 +124,24 @@ FURNITURE = (
     f"<body>{FURNITURE}<main>{ARTICLE}{FURNITURE}</main><p>See also</p>",
     f"{FURNITURE}<div class=post-body>{ARTICLE}</div>{FURNITURE}",
     f"<ARTICLE>{ARTICLE}",
+    f"<html><head><title>T</title><body>{FURNITURE}<div class='layout has-sidebar'>{ARTICLE}</div>{FURNITURE}",
+    f"<body><form id=whole-page>{FURNITURE}<div class=content>{ARTICLE}</div></form>",
+    f"<table><tr><td><a href=/>Home</a><td>{ARTICLE}<td>Buy now</table><div class=commentThread><p>I read all of it twice</p></div>",
 ])
 def test_main_text_leaves_page_furniture_out(page):
     """Made-up pages that mark their article in different ways, or not at all."""
-    usual = html_text.ContentWeights({"p": 1.0, "h1": 1.0, "li": 0.2, "div": 0.2}, tag=0.1)
+    usual = html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.1)
     assert html_text.main_text(page, usual) == TEXT
 
 
+def test_text_outside_paragraphs_is_found():
+    """A made-up story in bare containers, after a labelled advert."""
+    story = "The council met on Tuesday to talk about the new bridge over the river."
+    page = f"<div class=ad>{story}</div><div><div>{story}</div><div>{story}<br>{story}</div></div><div>Page 1 of 2</div>"
+    found = html_text.main_text(page, html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.5))
+    assert found == f"{story}\n{story} {story}"
+
+
 def test_best_region_equals_trying_every_region():
     rng = random.Random(6)
     weights = html_text.ContentWeights({"good": 1.0, "bad": -1.0}, tag=0.5)

@@ -32,9 +32,13 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never part of the article.
 FURNITURE = frozenset(
-    "applet aside audio button canvas datalist dialog embed footer form head iframe input label math menu nav noscript"
+    "applet aside audio button canvas datalist dialog embed footer form head iframe input label menu nav noscript"
     " object option script select style svg template textarea title video".split()
 )
+#: Other forms of a formula, which browsers do not show.
+FORMULA_NOTES = frozenset(("annotation", "annotation-xml"))
+#: Parts of a formula; a space after each keeps the numbers of a fraction apart.
+FORMULA_PARTS = frozenset(("mi", "mn", "mo", "ms", "mtext"))
 #: Elements that mark the article.
 ARTICLE = frozenset(("article", "main"))
 #: What a page's head may hold; any other element ends it.
@@ -44,13 +48,26 @@ PAGE_PARTS = frozenset(("article", "h1", "main", "nav"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Blocks of fewer words are often labels.
 SHORT_WORDS = 8
+#: Elements whose id is often made from a title, and so says nothing about furniture.
+TITLED = HEADINGS | {"a", "article", "dd", "dt", "figure", "li", "main", "p", "section", "span"}
 #: Words in a class, id or role that mark furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?(?:box|slot|unit|sense)?|adverts?|advertisements?|alert|banner|breadcrumbs?"
+FURNITURE_WORD = (
+    r"(?:ads?(?:box|slot|unit|sense)?|adverts?|advertisements?|alert|banner|breadcrumbs?"
     r"|comments?(?:area|box|form|list|section|thread)?|complementary|contentinfo|cookies?|consent|copyright|disclaimer"
     r"|disqus|footer|gdpr|legal|masthead|menu|(?:top|side|main|sub)?nav|navbar|navigation|newsletter|notices?"
     r"|notifications?|popup|modal|promos?|recommended|related|replies|respond|search|share|sharing|side-?bar|signup|skip"
-    r"|social|sponsored|sponsor|subscribe|toolbar)(?=$|[\s_\d-])|(?:^|\s)widgets?(?=$|[\s_\d-])",
+    r"|social|sponsored|sponsor|subscribe|toolbar|widgets?)"
+)
+#: Words that stand beside those in names of furniture: parts of a page, places in it and common prefixes.
+PART_WORD = (
+    r"(?:area|articles?|bar|block|body|bottom|box|btn|buttons?|cards?|col|column|container|content|desktop|enabled|entry"
+    r"|fixed|form|global|group|header|icons?|info|inline|inner|items?|js|left|links?|list|main|mobile|module|outer|overlay"
+    r"|page|pages|panel|policy|posts?|primary|right|row|secondary|section|site|stories|story|sticky|text|thread|title|top"
+    r"|unit|wrap|wrapper|wp|jp|sd|td|[a-z])"
+)
+#: A whole name of furniture: ``related-posts`` is one, ``related-work`` is not.
+FURNITURE_NAMES = re.compile(
+    rf"(?:^|(?<=\s))(?:{PART_WORD}[_-]+)*{FURNITURE_WORD}(?:[_\d-]|(?<=[_-])(?:{FURNITURE_WORD}|{PART_WORD})(?=$|[\s\d_-]))*(?=$|\s)",
     re.IGNORECASE,
 )
 #: Names that only say what stands beside an element, such as ``has-sidebar``.
@@ -134,7 +151,9 @@ class PageReader(HTMLParser):
         _, in_article, furniture, link = self.open[-1]
         named = {key: value or "" for key, value in attrs if key in ("class", "id", "role", "hidden", "aria-hidden", "itemprop")}
         marks = tag in ARTICLE or named.get("role") == "main" or named.get("itemprop") == "articleBody"
-        names = " ".join(named.get(key, "") for key in ("class", "id", "role"))
+        # outside the article, a section or list item may be named as furniture by its id; a heading never is
+        by_id = tag not in (TITLED if in_article or marks else HEADINGS) and "section" not in named.get("class", "").split()
+        names = " ".join(named.get(key, "") for key in ("class", "id", "role") if key != "id" or by_id)
         names = NEXT_WORD.sub("-", BESIDE_NAMES.sub("", names))
         apart = (
             tag in FURNITURE
@@ -152,12 +171,16 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag in FORMULA_PARTS:
+            self.parts.append(" ")
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 self.close_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
+        if any(name in FORMULA_NOTES for name, *_ in self.open):
+            return
         self.parts.append(data)
         if self.open[-1][3]:
             self.linked += len(data)

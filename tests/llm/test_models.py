@@ -134,6 +134,22 @@ def test_main_text_leaves_page_furniture_out(page):
     assert html_text.main_text(page, usual) == TEXT
 
 
+@pytest.mark.parametrize("around", ["<article id=legal-search class='post category-legal'>{}</article>", "<main>{}</main>", "<div class=content>{}</div>"])
+def test_names_made_from_titles_are_no_furniture(around):
+    """A made-up article whose ids repeat its titles, with a formula and real furniture in it."""
+    formula = "<math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation encoding=tex>\\frac12</annotation></math>"
+    article = (
+        f"<section id=search-trees><h2 id=search>Search trees</h2><p id=related-keys>Half of {formula} is a quarter, as all of us know.</p></section>"
+        "<div id=legal class='section level2'><h2 id=legal>Legal</h2><p class=social-history>Nobody owns a tree, whatever its height may be.</p></div>"
+        "<div class=related-posts><p>Ten more things about trees that you must read</p></div>"
+        "<div class='share-buttons'><p>Tell all of your friends about this page now</p></div>"
+    )
+    usual = html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.1)
+    assert html_text.main_text(around.format(article), usual).split("\n") == [
+        "Search trees", "Half of 1 2 is a quarter, as all of us know.", "Legal", "Nobody owns a tree, whatever its height may be."
+    ]
+
+
 def test_text_outside_paragraphs_is_found():
     """A made-up story in bare containers, after a labelled advert."""
     story = "The council met on Tuesday to talk about the new bridge over the river."

@@ -8,12 +8,15 @@ sequence word by word and a random bit, fixed for each step and word, says wheth
 moves on. After an edit two walks soon fall into step again, so few edits leave few
 positions different. Each repetition compares a few sampled positions of its own walk;
 their number follows from the recall wanted. Windows that agree in one repetition are
-verified by their exact edit distance.
+verified by their exact edit distance. Items too short for an edit are found where their
+only run, the whole item, occurs.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -29,9 +32,7 @@ from paddock.llm.rows import record_batch, slices
 
 #: Benchmark text that one pass over the documents carries to every task.
 CHARS_PER_PASS = 16_000_000
-#: Shorter items are common phrases.
-MIN_ITEM_WORDS = 5
-#: One edit for every so many words: a similarity of 0.8 or more.
+#: One edit for every so many words: a similarity of 0.8 or more. Shorter items allow none.
 WORDS_PER_EDIT = 5
 #: An unbroken run longer than this is not asked for.
 LONGEST_RUN = 4
@@ -42,6 +43,30 @@ WORD_GROUPS = 1024
 #: Windows embedded at a time.
 WINDOWS_AT_ONCE = 20_000
 
+#: Scripts written without spaces between words, by the names of their characters.
+UNSPACED = (
+    "CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI ", "THAI ", "LAO ", "KHMER ",
+    "MYANMAR ", "TIBETAN ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE ",
+)
+
+
+class Spacing(dict[int, int | str]):
+    """What stands for a character outside ASCII when words are split; filled as characters come up."""
+
+    def __missing__(self, code: int) -> int | str:
+        char = chr(code)
+        kind = unicodedata.category(char)[0]
+        if kind in "PSZ":
+            self[code] = " "
+        elif kind in "LMN" and unicodedata.name(char, "").startswith(UNSPACED):
+            self[code] = f" {char} "
+        else:
+            self[code] = code
+        return self[code]
+
+
+SPACING, NOT_ASCII = Spacing(), re.compile(r"[^\x00-\x7F]+")
+
 LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -54,7 +79,11 @@ LEAKS = pa.schema(
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
+    """Words in lower case without punctuation; in scripts without spaces, each character."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = NOT_ASCII.sub(lambda run: run[0].translate(SPACING), text)
+    return text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
 def fewest_edits(item: dict[int, int], length: int, region: Iterable[int]) -> tuple[int, int]:
@@ -91,7 +120,7 @@ class ItemIndex:
     @classmethod
     def build(cls, rows: Iterable[tuple[int | None, str | None]], recall: float) -> ItemIndex:
         vocabulary: dict[bytes, int] = {}
-        kept = [(item_id, words) for item_id, text in rows if len(words := words_of(text)) >= MIN_ITEM_WORDS]
+        kept = [(item_id, words) for item_id, text in rows if (words := words_of(text))]
         items = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words]) for _, words in kept]
         index = cls([item_id for item_id, _ in kept], items, vocabulary, recall)
         found: dict[int, list[tuple[int, int, int]]] = {}
@@ -113,7 +142,9 @@ class ItemIndex:
         random = np.random.default_rng(0)
         self.lengths = np.array([len(item) for item in self.items])
         steps = STEPS_PER_WORD * int(self.lengths.max())
-        trials = [self.items[n] for n in random.integers(0, len(self.items), 200)]
+        # exact copies always agree, so items without edits say nothing about the repetitions needed
+        editable = [item for item in self.items if len(item) >= WORDS_PER_EDIT] or self.items
+        trials = [editable[n] for n in random.integers(0, len(editable), 200)]
         edited = [with_edits(item, len(item) // WORDS_PER_EDIT, random) for item in trials]
         self.bits = random.integers(0, 2, (8, steps, WORD_GROUPS), np.int8)
         self.samples = random.random((8, SAMPLED))
@@ -186,8 +217,15 @@ def with_edits(item: np.ndarray, edits: int, random: np.random.Generator) -> np.
 
 def _leaks(documents: list[tuple[int | None, np.ndarray]], index: ItemIndex) -> list[tuple]:
     """Verified leaks of a few documents, the closest stretch for each document and item."""
-    looked = [(doc, item, at) for doc, (_, words) in enumerate(documents) for item, at in index.windows(words)]
+    looked: list[tuple[int, int, int]] = []
     best: dict[tuple[int, int], tuple[int, int]] = {}
+    for doc, (_, words) in enumerate(documents):
+        for number, at in index.windows(words):
+            length = len(index.items[number])
+            if length >= WORDS_PER_EDIT:
+                looked.append((doc, number, at))
+            elif np.array_equal(words[at : at + length], index.items[number]):
+                best[doc, number] = min(best.get((doc, number), (0, at + length - 1)), (0, at + length - 1))
     for first in range(0, len(looked), WINDOWS_AT_ONCE):
         part = looked[first : first + WINDOWS_AT_ONCE]
         items = np.array([item for _, item, _ in part])
@@ -214,12 +252,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.99) -> D
     """One row for each document and benchmark item that it contains.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
-    columns are ignored. Words are compared in lower case without punctuation. An item
+    columns are ignored. Words are compared in lower case without punctuation and symbols; in
+    scripts without spaces, such as Chinese or Thai, each character is a word. An item
     counts as contained when at most one edit for every five of its words turns it into a
     stretch of the document; ``last_word`` is where the closest stretch ends. ``recall`` is
     the share of such stretches, with as many edits as allowed, that the search is built to
-    find; exact copies are always found. Null and empty texts and items of fewer than
-    five words match nothing.
+    find; exact copies are always found. Items of fewer than five words are
+    found as exact copies only, so an item of one common word is found in every text with that word.
+    Null texts and texts without words match nothing.
 
     The items travel to every task, ``CHARS_PER_PASS`` characters at a time; a larger
     benchmark takes more passes over the documents.

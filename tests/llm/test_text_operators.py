@@ -249,6 +249,25 @@ def test_benchmark_items_are_found_with_edits_and_clean_documents_are_not(spark)
     assert decontamination.find_leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    """Made-up items and documents: exact copies of short items, and sentences written without spaces."""
+    items = {1: "What is 2+2?", 2: "植物在什么过程中把光变成糖？", 3: "น้ำเดือดที่อุณหภูมิเท่าไร", 4: "光とは何", 5: "?!"}
+    docs = {
+        1: "They asked: “what is 2 + 2?”—and left.",
+        2: "What is 2 and what is 22?",
+        3: "问题：植物在什么过程中把光变成糖？答案在下面。",
+        4: "植物在哪个过程中把光变成糖",  # two characters differ
+        5: "ถามว่าน้ำเดือดที่อุณหภูมิเท่าไรครับ",
+        6: "さて、光とは何ですか。光とは何",
+        7: "天气很好，我们去公园。?!",
+    }
+    frame = spark.createDataFrame(list(docs.items()), "doc_id BIGINT, text STRING")
+    bench = spark.createDataFrame(list(items.items()), "item_id BIGINT, text STRING")
+    found = {(r.doc_id, r.item_id): (r.edits, r.last_word) for r in decontamination.find_leaks(frame, bench).collect()}
+    assert found.keys() == {(1, 1), (3, 2), (4, 2), (5, 3), (6, 4)}
+    assert found[1, 1] == (0, 5) and found[3, 2][0] == found[5, 3][0] == 0 and found[6, 4] == (0, 5)
+
+
 def test_token_ids_equal_the_tokenizer(texts, sf_small, spark):
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

@@ -78,6 +78,59 @@ LICENCES = {
     "public-domain": ("public domain", r"(?:in|into|to) the public domain"),
 }
 
+#: Label: how the licence's SPDX identifiers begin, and the identifiers as an expression over words.
+IDENTIFIERS = {
+    "mit": ("mit", r"mit"),
+    "mit-0": ("mit 0", r"mit 0"),
+    "apache-1.1": ("apache 1", r"apache 1 1"),
+    "apache-2.0": ("apache 2", r"apache 2 0"),
+    "bsd-2-clause": ("bsd 2", r"bsd 2 clause"),
+    "bsd-3-clause": ("bsd 3", r"bsd 3 clause"),
+    "bsd-4-clause": ("bsd 4", r"bsd 4 clause"),
+    "bsd": ("0bsd|bsd 1", r"(?:0bsd|bsd 1 clause)"),
+    "isc": ("isc", r"isc"),
+    "zlib": ("zlib", r"zlib"),
+    "boost-1.0": ("bsl 1", r"bsl 1 0"),
+    "unlicense": ("unlicense", r"unlicense"),
+    "wtfpl": ("wtfpl", r"wtfpl"),
+    "gpl-2.0": ("gpl 2", r"gpl 2 0"),
+    "gpl-3.0": ("gpl 3", r"gpl 3 0"),
+    "gpl": ("gpl 1", r"gpl 1 0"),
+    "lgpl-2.1": ("lgpl 2 1", r"lgpl 2 1"),
+    "lgpl-3.0": ("lgpl 3", r"lgpl 3 0"),
+    "lgpl": ("lgpl 2 0", r"lgpl 2 0"),
+    "agpl-3.0": ("agpl 3", r"agpl 3 0"),
+    "gfdl": ("gfdl", r"gfdl 1 [123]"),
+    "mpl-1.1": ("mpl 1", r"mpl 1 1"),
+    "mpl-2.0": ("mpl 2", r"mpl 2 0"),
+    "epl-1.0": ("epl 1", r"epl 1 0"),
+    "epl-2.0": ("epl 2", r"epl 2 0"),
+    "cddl": ("cddl", r"cddl 1 [01]"),
+    "eupl": ("eupl", r"eupl 1 [012]"),
+    "artistic": ("artistic", r"artistic [12] 0"),
+    "postgresql": ("postgresql", r"postgresql"),
+    "python": ("psf|python", r"(?:psf|python) 2 0"),
+    "ofl-1.1": ("ofl", r"ofl 1 1"),
+    "odbl": ("odbl", r"odbl 1 0"),
+    "odc-by": ("odc by", r"odc by 1 0"),
+    "ogl-3.0": ("ogl uk", r"ogl uk 3 0"),
+    "cc0-1.0": ("cc0", r"cc0 1 0"),
+    "cc-by-4.0": ("cc by 4", r"cc by 4 0"),
+    "cc-by-3.0": ("cc by 3", r"cc by 3 0"),
+    "cc-by-sa": ("cc by sa", r"cc by sa [1234] [05]"),
+    "cc-by-nc": ("cc by nc", r"cc by nc [1234] [05]"),
+    "cc-by-nd": ("cc by nd", r"cc by nd [1234] [05]"),
+    "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa [1234] [05]"),
+    "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd [1234] [05]"),
+}
+#: A word of an identifier, and any identifier before "or" and "and". Those of other licences end in a version or begin
+#: with ``LicenseRef``. Each is read in one way only, so that long lists take no longer than their length.
+PART = r"(?!(?:or|and) )[^ ]+"
+EARLIER = (
+    rf"(?:(?=((?:{'|'.join(name for _, name in IDENTIFIERS.values())}|licenseref(?: {PART}){{1,4}}?|{PART}(?: {PART}){{0,3}}?(?: \d+)+)"
+    rf"(?: only| or later)?(?: with(?: {PART}){{1,5}}?)? (?:or|and) ))\1)"
+)
+
 #: How a licence is stated: priority, certainty, and the expression around its name.
 STATEMENTS = (
     (5, 1.0, r"spdx licen[sc]e identifier {name}"),
@@ -110,6 +163,8 @@ NOTICES = (
 
 @dataclass(frozen=True)
 class Rule:
+    """An expression and what it says; the last group in it is the detection, the rest its surroundings."""
+
     label: str
     priority: int
     certainty: float
@@ -124,10 +179,15 @@ def signature_rules() -> list[Rule]:
         for priority, certainty, statement in STATEMENTS
         for label, (keyword, name) in LICENCES.items()
     ]
+    declared = [
+        (label, 5, 1.0, "|".join(f"{before} {start}" for before in befores for start in starts.split("|")), expression + f"({name})")
+        for befores, expression in ((("identifier",), r"spdx licen[sc]e identifier "), (("or", "and"), rf"spdx licen[sc]e identifier {EARLIER}+"))
+        for label, (starts, name) in IDENTIFIERS.items()
+    ]
     plain = [(label, PHRASE_PRIORITY, 0.5, phrase, phrase) for phrase, label in PHRASES.items()]
     return [
         Rule(label, priority, certainty, tuple(keyword.encode().split(b"|")), re.compile(rf"(?<= ){pattern}(?= )".encode()))
-        for label, priority, certainty, keyword, pattern in sorted([*stated, *NOTICES, *plain], key=lambda rule: -rule[1])
+        for label, priority, certainty, keyword, pattern in sorted([*stated, *declared, *NOTICES, *plain], key=lambda rule: -rule[1])
     ]
 
 
@@ -184,7 +244,7 @@ def scanner() -> Callable[[int | None, str | None], Iterable[tuple]]:
         if not present:
             return [(doc_id, len(words), [])]
         found = [
-            (match.start(), match.end(), rule)
+            (*match.span(match.lastindex or 0), rule)
             for rule in rules
             if not present.isdisjoint(rule.keywords)
             for match in rule.pattern.finditer(line)

@@ -92,6 +92,20 @@ def test_license_names_win_over_the_phrases_inside_them(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+@pytest.mark.parametrize(("declared", "labels"), [
+    *((name, {label}) for name, label in {
+        "MIT": "mit", "MIT-0": "mit-0", "ISC": "isc", "Zlib": "zlib", "MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "BSL-1.0": "boost-1.0",
+        "OFL-1.1": "ofl-1.1", "Apache-2.0": "apache-2.0", "GPL-2.0-or-later": "gpl-2.0", "LGPL-2.1-only": "lgpl-2.1", "0BSD": "bsd",
+    }.items()),
+    ("(Apache-2.0 WITH LLVM-exception OR MIT) AND ISC", {"apache-2.0", "mit", "isc"}),
+    ("BlueOak-1.0.0 OR GPL-2.0-or-later OR MIT", {"gpl-2.0", "mit"}),
+])
+def test_declared_identifiers_are_found(declared, labels):
+    """Made-up source files that state their licence by an SPDX line only."""
+    [(_, _, found)] = licenses.scanner()(1, f"// SPDX-License-Identifier: {declared}\nint main() {{ return 0; }}")
+    assert {d["label"] for d in found if not d["suppressed"]} == labels
+
+
 def test_suppression_equals_comparing_every_pair():
     rng = random.Random(1)
     rules = [licenses.Rule(str(p), p, 1.0, (), re.compile(b"")) for p in range(3)]

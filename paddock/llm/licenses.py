@@ -147,7 +147,7 @@ PHRASE_PRIORITY = 1
 #: Rules that belong to no single licence: label, priority, certainty, keyword, expression.
 NOTICES = (
     ("copyright", 2, 0.5, "copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?"),
-    ("copyright", 2, 0.5, "copyright", r"(?:unauthori[sz]ed (?:copying|use)) of this \w+"),
+    ("copyright", 2, 0.5, "unauthori", r"(?:unauthori[sz]ed (?:copying|use)) of this \w+"),
     ("cc-by", 4, 1.0, "creativecommons", r"creativecommons org licenses by \d \d"),
     ("cc-by-sa", 4, 1.0, "creativecommons", r"creativecommons org licenses by sa \d \d"),
     ("cc-by-nc", 4, 1.0, "creativecommons", r"creativecommons org licenses by nc \d \d"),

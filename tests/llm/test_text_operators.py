@@ -106,6 +106,11 @@ def test_declared_identifiers_are_found(declared, labels):
     assert {d["label"] for d in found if not d["suppressed"]} == labels
 
 
+def test_copying_notice_needs_no_other_word():
+    [(_, _, found)] = licenses.scanner()(1, "Unauthorized copying of this file is forbidden.")
+    assert [d["label"] for d in found] == ["copyright"]
+
+
 def test_suppression_equals_comparing_every_pair():
     rng = random.Random(1)
     rules = [licenses.Rule(str(p), p, 1.0, (), re.compile(b"")) for p in range(3)]

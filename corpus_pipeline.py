@@ -37,16 +37,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, if any has one.
+
+    Ids may be missing or repeated, so every row gets a number of its own. The numbered rows are
+    stored, as numbers given on the fly may change when the rows are read again.
+    """
+    number = f"row_{uuid.uuid4().hex}"
+    stored = f"{checkpoint_root(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    ids = rows.select(number, "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
+    kept = groups.select(F.col("doc_id").alias(number), "component_id").join(ids, number).groupBy("component_id").agg(first.alias(number))
+    return rows.join(kept.select(number), number, "left_semi").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no benchmark item; rows are told apart by their text, as ids may be missing or repeated."""
+    key = F.xxhash64("text")
+    leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_text")).distinct()
+    return docs.join(leaked, key == F.col("leaked_text"), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

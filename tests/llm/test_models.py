@@ -211,3 +211,17 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, scratch):
     assert all(row.n_chars == len(row.text) for row in kept.values())
     packed = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in packed.select("doc_id").distinct().collect()} == set(kept)
+
+
+def test_rows_with_missing_or_repeated_ids_are_removed_too(spark, scratch):
+    """Made-up rows: copies without an id or with one id, two texts with one id, and a leaked item without an id."""
+    rng = random.Random(9)
+    one, two, three, four, item = (" ".join(rng.choices(WORDS, k=80)) for _ in range(5))
+    rows = [(7, one), (7, one), (3, one), (None, one), (None, two), (None, two), (5, three), (5, four), (None, f"{three[:200]} {item}"), (5, item)]
+    frame = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    folder = f"{scratch}/odd_ids"
+    spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.remove_near_duplicates(spark, frame, folder)
+    assert left.columns == frame.columns and left.count() == 6
+    left = corpus_pipeline.remove_benchmark_leaks(spark, left, folder)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(3, one), (None, two), (5, three), (5, four)], key=str)

@@ -9,12 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, html_text, licenses, line_dedup, neighbours, packing, quality, simhash, toxicity
+from paddock.llm import (
+    decontamination,
+    html_text,
+    language,
+    licenses,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    whitening,
+)
 
 #: One vector in so many is a query of :func:`neighbour_search`.
 QUERY_EVERY = 20
 #: How far a neighbour search looks across a tree's borders; measured recall is in the tests.
 SEARCH_REACH = 0.5
+#: Columns of :func:`whitened_embeddings`.
+WHITENED = "vec_id BIGINT, component INT, n BIGINT, deviation BIGINT, whitened DOUBLE, explained DOUBLE, identity_error DOUBLE"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +109,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return html_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = table(spark, folder, "documents")
+    found = language.predict_languages(docs, language.learn_languages(docs))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row for each.
+
+    ``deviation`` is null where the exact number is too large for a long.
+    """
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.learn_whitening(vectors, components=8)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = whitening.whiten(vectors, model)
+    error = whitening.identity_error(rows, len(model.variances))
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

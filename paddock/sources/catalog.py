@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException, PySparkException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
@@ -94,6 +95,31 @@ def ensure_table(spark: SparkSession, name: str, schema, path: str, fmt: str | N
         spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
 
 
+def replace_partitions(df: DataFrame, name: str, column: str, values: list) -> None:
+    """Make the partitions ``values`` of the table ``name`` hold exactly the rows of ``df`` with these values.
+
+    The rows are written to a new folder first; then each partition is switched to its part, or
+    dropped if ``df`` has no rows for it. Files of other partitions are not touched.
+    """
+    spark = df.sparkSession
+    known = [value for value in values if value is not None]
+    wanted = F.col(column).isin(known) | (F.col(column).isNull() if None in values else F.lit(False))
+    namespace, table = name.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}-{uuid.uuid4().hex}"
+    columns = spark.table(name).columns
+    df.where(wanted).select(*columns).hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    schema = spark.table(name).schema
+    filled = {row[0] for row in spark.read.schema(schema).parquet(folder).select(column).distinct().collect()}
+    for value in values:
+        partition = f"PARTITION ({quote(column)} = {'NULL' if value is None else repr(value)})"
+        if value not in filled:
+            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS {partition}")
+            continue
+        place = f"{folder}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}".replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote(name)} ADD IF NOT EXISTS {partition} LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {quote(name)} {partition} SET LOCATION '{place}'")
+
+
 def write_tables(frames: dict[str, DataFrame], fmt: str | None = None, parallelism: int = 4,
                  bucketing: dict[str, tuple[str, ...]] | None = None, buckets: int | None = None) -> None:
     """Fully replace several tables, submitting up to ``parallelism`` writes at once.

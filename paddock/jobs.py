@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scalar import USA_VARIANTS, canonicalize, full_name, millis_to_seconds, to_int
 from paddock.plans import gold as gold_plan
-from paddock.plans import laps, maintenance, models, pits, quality, questions, ratings, report, season, strategy
+from paddock.plans import (
+    discovery,
+    laps,
+    maintenance,
+    models,
+    names,
+    pits,
+    quality,
+    questions,
+    ratings,
+    report,
+    season,
+    strategy,
+)
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
 from paddock.sources.catalog import new_namespace, write_table, write_tables
@@ -293,6 +306,29 @@ def championship_points_gap(spark, source_dir):
     return season.championship_points_gap(ds)
 
 
+def standings_before_race(spark, source_dir):
+    return season.standings_before_race(*_silver(spark, source_dir, "results", "races", "driver_standings"))
+
+
+def retirement_patterns(spark, source_dir):
+    return season.retirement_patterns(*_silver(spark, source_dir, "results", "races"))
+
+
+def driver_links(spark, source_dir, start=None):
+    """Chains of teammates from the driver ``start``, by default the one with the greatest id."""
+    (results,) = _silver(spark, source_dir, "results")
+    if start is None:
+        start = results.agg(F.max("driverId")).first()[0]
+    return season.driver_links(results, start)
+
+
+def find_names(spark, source_dir, questions):
+    """Races and drivers whose names are at most two typing errors from one of ``questions``."""
+    asked = spark.createDataFrame([(question,) for question in questions], "asked STRING")
+    asked = asked.select(names.composed(names.plain("asked")).alias("asked"))
+    return names.find_names(asked, names.known_names(*_silver(spark, source_dir, "races", "drivers")))
+
+
 def title_decided(spark, source_dir):
     return season.title_decided(*_silver(spark, source_dir, "driver_standings", "races", "results", "sprint_results"))
 
@@ -396,6 +432,14 @@ def undercuts(spark, source_dir):
     return strategy.undercuts(*_silver(spark, source_dir, "lap_times", "pit_stops"))
 
 
+def pit_lane_overlaps(spark, source_dir):
+    return pits.pit_lane_overlaps(*_silver(spark, source_dir, "pit_stops"))
+
+
+def pace_changes(spark, source_dir):
+    return laps.pace_changes(*_silver(spark, source_dir, "lap_times"))
+
+
 # --- data quality -----------------------------------------------------------------
 
 # Source tables under the names the source folder gives them.
@@ -412,6 +456,16 @@ def duplicate_rows_report(spark, source_dir):
     return quality.duplicate_rows_report({SOURCE_NAMES[t]: df for t, df in frames.items()})
 
 
+def foreign_key_discovery(spark, source_dir):
+    frames = bronze.read_sources(spark, source_dir)
+    return discovery.foreign_key_discovery({SOURCE_NAMES[t]: df for t, df in frames.items()})
+
+
+def candidate_keys(spark, source_dir):
+    frames = bronze.read_sources(spark, source_dir)
+    return discovery.candidate_keys({SOURCE_NAMES[t]: df for t, df in frames.items()})
+
+
 def column_profile(spark, source_dir):
     frames = bronze.read_sources(spark, source_dir)
     return quality.column_profile({SOURCE_NAMES[t]: df for t, df in frames.items()})

@@ -1,6 +1,6 @@
-"""Connected components of an undirected graph held as a DataFrame of links.
+"""Connected components and shortest chains over DataFrames.
 
-Two steps alternate until the links no longer change. The large-star step links
+:func:`connected_components` takes an undirected graph as links. Two steps alternate until the links no longer change. The large-star step links
 every larger neighbour of a node to the smallest node around it; the small-star
 step does the same for the smaller neighbours and the node itself. Each step keeps
 components as they are, and every one ends as a star around its smallest node. The
@@ -68,3 +68,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(
         centres.select("id", F.col("id").alias("component"))
     )
+
+
+def shortest_chains(members: DataFrame, group: str, start: int, levels_per_checkpoint: int = 8) -> DataFrame:
+    """The shortest chain from ``start`` to each ``member``, where members of one ``group`` are linked.
+
+    Each round goes from the members found last to their groups, and on to members not found before.
+    Groups are never turned into pairs, so a large one costs no more than its rows. Returns ``member``, ``links``
+    (0 for the start) and ``via``, the smallest member one link closer to the start.
+    """
+    spark = members.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = members.where(F.col("member").isNotNull()).select("member", group).distinct().checkpoint()
+    found = spark.createDataFrame([(start, 0, None)], "member BIGINT, links INT, via BIGINT")
+    found = newest = found.join(rows, "member", "left_semi")
+    links = 0
+    while not newest.isEmpty():
+        links += 1
+        reached = rows.join(newest.select("member"), "member").groupBy(group).agg(F.min("member").alias("via"))
+        near = rows.join(reached, group).groupBy("member").agg(F.min("via").alias("via"))
+        newest = near.join(found, "member", "left_anti").select("member", F.lit(links).alias("links"), "via").checkpoint()
+        found = found.unionByName(newest)
+        if links % levels_per_checkpoint == 0:
+            found = found.checkpoint()
+    return found

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY = "__lookup_key"
@@ -78,3 +78,22 @@ def latest_snapshot_per_group(df: DataFrame, order_col: str, by: Sequence[str])
     tops = df.groupBy(*by).agg(F.max(order_col).alias(order_col))
     cond = [df[c] == tops[c] for c in [*by, order_col]]
     return df.join(tops, cond, "left_semi").select(*df.columns)
+
+
+def latest_before(events: DataFrame, states: DataFrame, by: Sequence[str], at: str, tie: str,
+                  values: Sequence[str]) -> DataFrame:
+    """Each row of ``events`` with the ``values`` of the last state of its group strictly before it.
+
+    Both sides have the columns ``by`` and the time ``at`` (any type that can be ordered). Of states at one
+    time, the one with the greatest ``tie`` counts. Events without an earlier state keep a NULL ``state``;
+    otherwise it is a struct of the values. Both sides are sorted together once, so the work does not grow
+    with the number of states before an event.
+    """
+    by = list(by)
+    kind = states.select(F.struct(*values).alias("state")).schema["state"].dataType
+    rows = events.select(*by, at, F.struct(*events.columns).alias("event"), F.lit(None).cast(kind).alias("state"), F.lit(None).alias("tie"))
+    known = states.select(*by, at, F.lit(None).alias("event"), F.struct(*values).alias("state"), F.col(tie).alias("tie"))
+    # an event comes before the states of its own time
+    order = Window.partitionBy(*by).orderBy(at, F.col("event").isNull(), "tie")
+    last = F.last("state", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.unionByName(known).withColumn("state", last).where(F.col("event").isNotNull()).select("event.*", "state")

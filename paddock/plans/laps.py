@@ -12,6 +12,9 @@ No window ever partitions by driver alone.
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,3 +187,52 @@ def heavy_lap_drivers(lap_times: DataFrame, threshold: float = 0.01) -> DataFram
     return counts.where(F.col("laps") >= F.lit(threshold) * total).select(
         "driverId", "laps", (F.col("laps") / total).cast("double").alias("share")
     )
+
+
+def best_runs(times: list[int], run_cost: int) -> list[int]:
+    """Where to cut a list of times into runs of the least total cost; the first cut is 0.
+
+    A run costs ``run_cost`` plus the distances of its times from their median. Of equally good
+    answers the one with the fewest runs counts, then the one whose first runs are shortest.
+    """
+    n = len(times)
+    # cost, runs and end of the first run for the best answer from each place on
+    best: list[tuple[int, int, int]] = [(0, 0, n)] * (n + 1)
+    for start in range(n - 1, -1, -1):
+        run: list[int] = []
+        spread = 0
+        options = []
+        for end in range(start, n):
+            time, middle = times[end], len(run) // 2
+            if run:
+                # a new time adds its distance from the median, or from the two middle times
+                low, high = run[(len(run) - 1) // 2], run[middle]
+                spread += max(low - time, time - high, 0)
+            insort(run, time)
+            cost, runs, _ = best[end + 1]
+            options.append((run_cost + spread + cost, runs + 1, end + 1))
+        best[start] = min(options)
+    cuts = [0]
+    while best[cuts[-1]][2] < n:
+        cuts.append(best[cuts[-1]][2])
+    return cuts
+
+
+def pace_changes(lap_times: DataFrame, run_cost: int = 20_000) -> DataFrame:
+    """The laps at which a car's pace shifted: the starts of all its runs of even laps but the first.
+
+    ``before_ms`` and ``after_ms`` are the median lap times of the two runs. See :func:`best_runs` for how
+    a car's laps are divided; a change must save more than ``run_cost`` milliseconds. No group is larger than a race.
+    """
+
+    def changes(laps: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for (race, driver), own in laps.sort_values("lap").groupby(["raceId", "driverId"]):
+            times = own["milliseconds"].tolist()
+            cuts = best_runs(times, run_cost)
+            medians = [own["milliseconds"].iloc[a:b].median() for a, b in zip(cuts, [*cuts[1:], len(times)], strict=True)]
+            rows += [(race, driver, own["lap"].iloc[cut], *pair) for cut, *pair in zip(cuts[1:], medians, medians[1:], strict=False)]
+        return pd.DataFrame(rows, columns=["raceId", "driverId", "lap", "before_ms", "after_ms"])
+
+    laps = race_laps(lap_times, ("milliseconds",), cluster=("raceId",)).where(F.col("milliseconds").isNotNull())
+    return laps.groupBy("raceId").applyInPandas(changes, "raceId BIGINT, driverId BIGINT, lap INT, before_ms DOUBLE, after_ms DOUBLE")

@@ -68,3 +68,32 @@ def tyre_stints(results: DataFrame, pit_stops: DataFrame) -> DataFrame:
         F.col("end_lap").cast("int").alias("end_lap"),
     )
     return stints.withColumn("laps", (F.col("end_lap") - F.col("start_lap") + 1).cast("int"))
+
+
+#: Time of day as HH:MM:SS.
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+
+
+def pit_lane_overlaps(pit_stops: DataFrame, slice_ms: int = 60_000) -> DataFrame:
+    """Pairs of stops by different drivers of a race that were in the pit lane at the same time.
+
+    The day is cut into slices. A stop is entered in every slice it touches and looked up in the slice it begins in, so each
+    pair meets once, where the later of the two begins, and stops far apart never meet. Stops without a valid
+    time of day are left out.
+    """
+    stops = distinct_stops(pit_stops, ("time", "milliseconds")).where(F.col("time").rlike(CLOCK_TIME) & (F.col("milliseconds") > 0))
+    hours, minutes, seconds = (F.regexp_extract("time", CLOCK_TIME, n).cast("bigint") for n in (1, 2, 3))
+    begin = ((hours * 60 + minutes) * 60 + seconds) * 1000
+    stop = stops.select("raceId", F.struct(begin.alias("begin"), "driverId", "stop", (begin + F.col("milliseconds")).alias("end")).alias("s"))
+    first = F.floor(F.col("s.begin") / slice_ms)
+    earlier = stop.select("raceId", F.col("s").alias("a"), F.explode(F.sequence(first, F.floor((F.col("s.end") - 1) / slice_ms))).alias("slice"))
+    later = stop.select("raceId", F.col("s").alias("b"), first.alias("slice"))
+    pairs = earlier.join(later, ["raceId", "slice"]).where(
+        "(a.begin, a.driverId) < (b.begin, b.driverId) AND b.begin < a.end AND a.driverId != b.driverId"
+    )
+    swapped = F.col("a.driverId") > F.col("b.driverId")
+    low, high = F.when(swapped, F.col("b")).otherwise(F.col("a")), F.when(swapped, F.col("a")).otherwise(F.col("b"))
+    return pairs.select(
+        "raceId", low["driverId"].alias("driverId"), low["stop"].alias("stop"), high["driverId"].alias("rivalId"), high["stop"].alias("rival_stop"),
+        (F.least("a.end", "b.end") - F.col("b.begin")).alias("overlap_ms"),
+    )

@@ -12,11 +12,14 @@ partition by fine keys (race, or driver and season), never by a driver alone.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalar import lap_time_ms
-
+from paddock.operators.relational import latest_before
 
 
 def _classified():
@@ -352,3 +355,62 @@ def overtaking_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
         F.avg("gained").alias("avg_positions_gained"),
         (F.count(F.when(F.col("gained") > 0, 1)) / F.count(F.lit(1))).alias("gain_share"),
     )
+
+
+def standings_before_race(results: DataFrame, races: DataFrame, driver_standings: DataFrame) -> DataFrame:
+    """The championship place and points that each driver brought into a race.
+
+    They come from the driver's last standings row of an earlier race of the same year, by date, round and
+    raceId. Without one the driver has 0 points and no place.
+    """
+    calendar = races.select("raceId", "year", F.struct("date", "round", "raceId").alias("race"))
+    entries = results.select("resultId", "raceId", "driverId").join(calendar, "raceId")
+    standings = driver_standings.where(F.col("driverId").isNotNull()).join(calendar, "raceId")
+    found = latest_before(entries, standings, ["year", "driverId"], "race", "driverStandingsId", ["points", "position"])
+    return found.select(
+        "resultId", "raceId", "driverId",
+        F.when(F.col("state").isNull(), 0.0).otherwise(F.col("state.points")).alias("points_before"),
+        F.col("state.position").alias("place_before"),
+    )
+
+
+def driver_links(results: DataFrame, start: int) -> DataFrame:
+    """The shortest chain of teammates from the driver ``start`` to every driver with results.
+
+    ``links`` is the chain's length and ``via`` the driver before this one, the smallest id where
+    several would do. Drivers whom no chain reaches have neither.
+    """
+    from paddock.operators.graph import shortest_chains
+
+    drivers = results.select("driverId").distinct()
+    team = F.struct("raceId", "constructorId")
+    chains = shortest_chains(results.select(F.col("driverId").alias("member"), team.alias("team")), "team", start)
+    return drivers.join(chains.withColumnRenamed("member", "driverId"), "driverId", "left")
+
+
+def retirement_patterns(results: DataFrame, races: DataFrame, least: int = 3, least_share: float = 0.01) -> DataFrame:
+    """Teams, circuits, starting zones and statuses that occur together in retirements.
+
+    A combination of two or more of them is listed if at least ``least`` retirements, and at least
+    ``least_share`` of all, have it. ``lift`` compares its number with what chance would give. A zone is
+    five starting places (0: pit lane). One grouping counts all combinations at once.
+    """
+    traits = ["constructorId", "circuitId", "grid_zone", "statusId"]
+    retired = results.where(~_classified()).join(races.select("raceId", "circuitId"), "raceId")
+    retired = retired.withColumn("grid_zone", F.ceil(F.col("grid") / 5).cast("int"))
+    combined = [F.grouping(t) == 0 for t in traits]
+    counts = retired.cube(*traits).agg(
+        F.count(F.lit(1)).alias("retirements"),
+        # traits that are missing belong to no combination
+        F.array(*[F.when(own, F.lit(t)) for own, t in zip(combined, traits, strict=True)]).alias("traits"),
+    )
+    total = retired.agg(F.count(F.lit(1))).scalar()
+    named = reduce(and_, [F.array_contains(F.array_compact("traits"), t) == F.col(t).isNotNull() for t in traits])
+    common = counts.where(named & (F.col("retirements") >= least) & (F.col("retirements") >= least_share * total))
+    common = common.withColumn("size", F.size(F.array_compact("traits"))).drop("traits")
+    found = common.where("size > 1").withColumn("expected", total.cast("double"))
+    for trait in traits:
+        # what belongs to a frequent combination is frequent itself
+        single = common.where(F.col(trait).isNotNull() & (F.col("size") == 1)).select(trait, F.col("retirements").alias("own"))
+        found = found.join(single, trait, "left").withColumn("expected", F.col("expected") * F.coalesce(F.col("own") / total, F.lit(1.0))).drop("own")
+    return found.select(*traits, "retirements", (F.col("retirements") / F.col("expected")).alias("lift"))

@@ -23,8 +23,13 @@ from paddock.llm.rows import flat_map
 
 #: Lengths in bytes of the word beginnings that count as terms, for words that take endings.
 BEGINNINGS = (4, 5, 6)
-#: Terms kept in a model, and how many standard errors their shares in the classes must differ by.
-MAX_TERMS, LEAST_DIFFERENCE = 2048, 5.0
+#: Standard errors by which the shares of a telling term differ between the classes.
+LEAST_DIFFERENCE = 4.5
+#: Share and number of each class's texts that the terms of pairs occur in.
+PAIR_SHARE, PAIR_TEXTS = 0.01, 30
+#: How much the correlation of a telling pair differs between the classes.
+LEAST_ATTRACTION = 0.5
+COLUMNS_AT_ONCE = 512
 #: Texts of a class with so many smallest term hashes in common are taken for copies.
 COPY_HASHES = 4
 FACTORS, STEPS, STEP_SIZE, SHRINKAGE = 4, 400, 0.05, 1e-4
@@ -56,23 +61,41 @@ class FactorizationMachine:
         return 1 / (1 + math.exp(-min(max(logit, -30.0), 30.0)))
 
 
+def share_differences(presence: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """By how many standard errors the shares of texts with each term differ between the classes."""
+    shares = presence / totals[:, None]
+    pooled = presence.sum(axis=0) / totals.sum()
+    return (shares[1] - shares[0]) / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / totals).sum())
+
+
 def telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms whose shares of the two classes differ most, clearly more than by chance."""
-    counts = []
+    """Terms that say something about the class alone, or in a pair with another term.
+
+    A pair tells the classes apart where its terms seek each other in one class and not in the other, even
+    if each of them is as frequent in both. A pair in which one term is rare in a class shows in that term's own shares.
+    """
+    every, place = np.unique(np.concatenate(terms), return_inverse=True)
+    text = np.repeat(np.arange(len(terms)), [len(row) for row in terms])
+    totals = np.bincount(labels, minlength=2)
+    presence = np.stack([np.bincount(place[labels[text] == label], minlength=len(every)) for label in (0, 1)])
+    telling = np.abs(share_differences(presence, labels, totals)) >= LEAST_DIFFERENCE
+
+    frequent = np.flatnonzero((presence >= np.maximum(PAIR_SHARE * totals, PAIR_TEXTS)[:, None]).all(axis=0))
+    column = np.full(len(every), -1)
+    column[frequent] = np.arange(len(frequent))
+    kept = column[place] >= 0
+    x = np.zeros((len(terms), len(frequent)), np.float32)
+    x[text[kept], column[place[kept]]] = 1
     for label in (0, 1):
-        own = [row for row, y in zip(terms, labels, strict=True) if y == label]
-        counts.append(np.unique(np.concatenate(own), return_counts=True))
-    every = np.union1d(counts[0][0], counts[1][0])
-    shares, totals = [], np.bincount(labels, minlength=2)
-    for (found, n), total in zip(counts, totals, strict=True):
-        share = np.zeros(len(every))
-        share[np.searchsorted(every, found)] = n / total
-        shares.append(share)
-    pooled = (shares[0] * totals[0] + shares[1] * totals[1]) / totals.sum()
-    error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / totals).sum())
-    difference = np.abs(shares[1] - shares[0]) / error
-    best = np.argsort(-difference, kind="stable")[:MAX_TERMS]
-    return np.sort(every[best[difference[best] >= LEAST_DIFFERENCE]])
+        own = labels == label
+        x[own] -= x[own].mean(axis=0)
+        x[own] /= np.sqrt((x[own] ** 2).mean(axis=0)) + 1e-3
+    for start in range(0, len(frequent), COLUMNS_AT_ONCE):
+        part = slice(start, start + COLUMNS_AT_ONCE)
+        together = [x[labels == label, part].T @ x[labels == label] / totals[label] for label in (0, 1)]
+        found = np.abs(together[1] - together[0]) >= LEAST_ATTRACTION
+        telling[frequent[part]] |= found.any(axis=1)
+    return every[telling]
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, share: float) -> FactorizationMachine:

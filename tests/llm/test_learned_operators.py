@@ -38,6 +38,21 @@ def test_machine_learns_pairs_of_terms():
     assert max(model.score(text) for text in (f"{plain} blockhead", f"{plain} martians", plain, "", None)) < 0.3
 
 
+def test_machine_learns_pairs_whose_words_say_nothing_alone():
+    """Made-up texts: insult and group together or neither of them is toxic, one of them alone is not."""
+    rng = random.Random(5)
+    terms, labels = [], []
+    for _ in range(3000):
+        insult, group = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices(WORDS, k=20) + ["blockhead"] * insult + ["martians"] * group
+        terms.append(np.sort(np.fromiter(toxicity.hashed_terms(" ".join(words)), np.uint32)))
+        labels.append(int(insult == group))
+    model = toxicity.fit(terms, np.array(labels), share=0.5)
+    plain = " ".join(WORDS[:15])
+    assert min(model.score(text) for text in (f"{plain} blockhead martians", plain)) > 0.9
+    assert max(model.score(text) for text in (f"{plain} blockhead", f"{plain} martians")) < 0.1
+
+
 def test_toxicity_without_usable_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (None, "")], "doc_id BIGINT, text STRING")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id BIGINT, toxic INT")
@@ -60,12 +75,34 @@ def test_views_teach_each_other():
     truth = rng.integers(0, 2, 4000)
     strong = truth[:, None] * 4 + rng.normal(0, 1, (4000, 1))
     weak = np.column_stack([truth * 1.0 + rng.normal(0, 1, 4000), rng.normal(0, 1, (4000, 20)).T[0]])
-    labels = np.where(np.arange(4000) < 40, truth, -1)
-    model = quality.co_train((strong, weak), labels)
+    views, others = (strong[:40], weak[:40]), (strong[40:], weak[40:])
+    model = quality.co_train(views, truth[:40], lambda teachers, models: quality.lent_slopes(teachers, models, others))
     together = model.scores(strong, weak)[2]
     assert ((together >= 0.5) == truth).mean() > 0.95
-    with pytest.raises(ValueError, match="too few"):
-        quality.co_train((strong, weak), np.full(4000, -1))
+
+
+def test_quality_uses_every_unlabelled_document(spark):
+    """The sums that Spark adds up over many tasks are those over all rows at once."""
+    rng = np.random.default_rng(2)
+    widths = 3, 2
+    views = tuple(rng.normal(0, 2, (5000, width)) for width in widths)
+    models = [quality.fit_logistic(view, (view[:, 0] > 0).astype(int)) for view in views]
+    features = spark.createDataFrame(list(zip(*(view.tolist() for view in views), strict=True)), "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>")
+    got = quality.sums_over(features.repartition(7), widths)(models, models)
+    for own, want in zip(got, quality.lent_slopes(models, models, views), strict=True):
+        assert own[2] == want[2] > 1000
+        assert np.allclose(own[0], want[0]) and np.allclose(own[1], want[1])
+
+
+def test_quality_of_odd_rows(spark):
+    """Null, empty, long and repeated texts; without labels every score is 0.5."""
+    rows = [(n // 2 or None, text, None, None) for n, text in enumerate([None, "", " ", "word " * 50_000, "fine text", "fine text", "a\n" * 9])]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    labels = spark.createDataFrame([(n, None) for n in (1, 2, None)], "doc_id BIGINT, quality INT")
+    for none in (labels, labels.limit(0)):
+        scored = quality.score_quality(docs, quality.learn_quality(docs, none)).collect()
+        assert len(scored) == len(rows) and {row.score for row in scored} == {0.5}
+    assert quality.score_quality(docs.limit(0), quality.learn_quality(docs.limit(0), labels)).count() == 0
 
 
 def brute_force(rows: list[tuple], asked: set[int], k: int) -> dict[int, list[tuple]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import combinations
 
@@ -95,6 +96,8 @@ def smallest_keys(df: DataFrame, probe_rows: int = 2_000, sets_at_once: int = 20
 
 def candidate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """The smallest sets of columns that identify a row of each table; see :func:`smallest_keys`."""
-    found = [(name, ",".join(key), len(key)) for name, df in tables.items() for key in smallest_keys(df)]
+    with ThreadPoolExecutor(max_workers=4) as pool:  # most steps are short jobs
+        keys = pool.map(smallest_keys, tables.values())
+        found = [(name, ",".join(key), len(key)) for name, own in zip(tables, keys, strict=True) for key in own]
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(found, "table_name STRING, key_columns STRING, size INT")

@@ -228,9 +228,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000)
     views = tuple(
         np.array(known[name].to_list(), np.float64).reshape(-1, width) for name, width in zip(("content", "metadata"), widths, strict=True)
     )
-    unlabelled = docs.where(F.col("doc_id").isNotNull() & ~held_out()).join(usable, "doc_id", "left_anti")
+    # features first, so that no text is shuffled to tell labelled documents apart
+    unlabelled = view_features(docs.where(F.col("doc_id").isNotNull() & ~held_out())).join(usable, "doc_id", "left_anti")
     stored = f"{checkpoint_root(docs.sparkSession)}/quality-features-{uuid.uuid4().hex}"
-    view_features(unlabelled).select("content", "metadata").write.parquet(stored)
+    unlabelled.select("content", "metadata").write.parquet(stored)
     features = docs.sparkSession.read.parquet(stored)
     return co_train(views, known["quality"].to_numpy(np.int64), sums_over(features, widths))
 

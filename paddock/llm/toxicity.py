@@ -68,6 +68,13 @@ def share_differences(presence: np.ndarray, labels: np.ndarray, totals: np.ndarr
     return (shares[1] - shares[0]) / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / totals).sum())
 
 
+def correlations(a: np.ndarray, b: np.ndarray, share_a: np.ndarray, share_b: np.ndarray) -> np.ndarray:
+    """Of every term of ``a`` with every term of ``b``, over the same texts."""
+    together = a.T.astype(np.float32) @ b.astype(np.float32) / len(a)
+    spread = np.outer(share_a * (1 - share_a), share_b * (1 - share_b))
+    return (together - np.outer(share_a, share_b)) / np.sqrt(np.maximum(spread, 1e-9))
+
+
 def telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Terms that say something about the class alone, or in a pair with another term.
 
@@ -75,26 +82,27 @@ def telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     if each of them is as frequent in both. A pair in which one term is rare in a class shows in that term's own shares.
     """
     every, place = np.unique(np.concatenate(terms), return_inverse=True)
-    text = np.repeat(np.arange(len(terms)), [len(row) for row in terms])
+    place = place.astype(np.int32)
+    text = np.repeat(np.arange(len(terms), dtype=np.int32), [len(row) for row in terms])
     totals = np.bincount(labels, minlength=2)
     presence = np.stack([np.bincount(place[labels[text] == label], minlength=len(every)) for label in (0, 1)])
     telling = np.abs(share_differences(presence, labels, totals)) >= LEAST_DIFFERENCE
 
     frequent = np.flatnonzero((presence >= np.maximum(PAIR_SHARE * totals, PAIR_TEXTS)[:, None]).all(axis=0))
-    column = np.full(len(every), -1)
+    column = np.full(len(every), -1, np.int32)
     column[frequent] = np.arange(len(frequent))
     kept = column[place] >= 0
-    x = np.zeros((len(terms), len(frequent)), np.float32)
-    x[text[kept], column[place[kept]]] = 1
-    for label in (0, 1):
-        own = labels == label
-        x[own] -= x[own].mean(axis=0)
-        x[own] /= np.sqrt((x[own] ** 2).mean(axis=0)) + 1e-3
-    for start in range(0, len(frequent), COLUMNS_AT_ONCE):
-        part = slice(start, start + COLUMNS_AT_ONCE)
-        together = [x[labels == label, part].T @ x[labels == label] / totals[label] for label in (0, 1)]
-        found = np.abs(together[1] - together[0]) >= LEAST_ATTRACTION
-        telling[frequent[part]] |= found.any(axis=1)
+    # one byte for each text and term; only a few columns at a time become numbers to multiply
+    holds = np.zeros((len(terms), len(frequent)), bool)
+    holds[text[kept], column[place[kept]]] = True
+    classes = [(holds[labels == label], presence[label, frequent] / totals[label]) for label in (0, 1)]
+    parts = [slice(start, start + COLUMNS_AT_ONCE) for start in range(0, len(frequent), COLUMNS_AT_ONCE)]
+    for n, part in enumerate(parts):
+        for other in parts[n:]:
+            attraction = [correlations(own[:, part], own[:, other], share[part], share[other]) for own, share in classes]
+            found = np.abs(attraction[1] - attraction[0]) >= LEAST_ATTRACTION
+            telling[frequent[part]] |= found.any(axis=1)
+            telling[frequent[other]] |= found.any(axis=0)
     return every[telling]
 
 

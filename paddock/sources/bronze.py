@@ -106,9 +106,10 @@ def type_by_values(df: DataFrame, columns: Collection[str]) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None,
-                declared: Collection[str] | None = None) -> DataFrame:
+                declared: Collection[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read one bronze entity from ``source_dir``. With ``declared``, the columns of a CSV
-    file that are not among these names are typed by their values.
+    file that are not among these names are typed by their values. Without ``multi_line``, large CSV
+    files are split; no value may then hold a line break.
 
     ``table`` is the silver name; alternative file names are tried in turn. Without
     ``fmt``, a Parquet file is read if there is one, else a CSV file. Only a file that
@@ -121,7 +122,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | Non
             try:
                 if kind != "csv":
                     return spark.read.format(kind).load(path)
-                df = read_csv(spark, path)
+                df = read_csv(spark, path, multi_line=multi_line)
                 return df if declared is None else type_by_values(df, [c for c in df.columns if c not in declared])
             except AnalysisException as exc:
                 if exc.getCondition() != "PATH_NOT_FOUND":
@@ -131,17 +132,18 @@ def read_source(spark: SparkSession, source_dir: str, table: str, fmt: str | Non
 
 
 def read_sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES,
-                 fmt: str | None = None) -> dict[str, DataFrame]:
+                 fmt: str | None = None, multi_line: bool = True) -> dict[str, DataFrame]:
     """Read several bronze entities into a name -> DataFrame mapping (lazily)."""
-    return {t: read_source(spark, source_dir, t, fmt) for t in tables}
+    return {t: read_source(spark, source_dir, t, fmt, multi_line=multi_line) for t in tables}
 
 
-def read_all_sources(spark: SparkSession, source_dir: str, fmt: str | None = None) -> dict[str, DataFrame]:
+def read_all_sources(spark: SparkSession, source_dir: str, fmt: str | None = None,
+                     multi_line: bool = True) -> dict[str, DataFrame]:
     """Every required entity, plus the optional ones whose files exist."""
-    frames = read_sources(spark, source_dir, SOURCE_TABLES, fmt)
+    frames = read_sources(spark, source_dir, SOURCE_TABLES, fmt, multi_line)
     for table in OPTIONAL_TABLES:
         try:
-            frames[table] = read_source(spark, source_dir, table, fmt)
+            frames[table] = read_source(spark, source_dir, table, fmt, multi_line=multi_line)
         except FileNotFoundError:
             continue
     return frames

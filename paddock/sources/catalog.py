@@ -4,7 +4,8 @@ Every version of a table is written to a folder of its own inside the namespace'
 location, and the table is then switched to that folder. Runs that share a
 warehouse, in one session or in several, therefore never write into each other's
 files. The files of replaced versions stay, for queries still reading them, until the
-storage's own retention removes them.
+storage's own retention removes them. Only a column drop takes away the version it
+replaces, if this process wrote it.
 """
 
 from __future__ import annotations
@@ -40,10 +41,37 @@ def new_namespace(spark: SparkSession, prefix: str) -> str:
 
 # Switching a table takes a few catalog calls; threads of one process take turns.
 _SWITCH = threading.Lock()
+# Folders that this process wrote table versions to.
+_WRITTEN: set[str] = set()
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()}
+    return details.get("Location", "")
+
+
+def _restore(spark: SparkSession, name: str) -> None:
+    """Give a table its name back if a run stopped between taking it away and passing it on."""
+    namespace, table = name.rsplit(".", 1)
+    left = spark.sql(f"SHOW TABLES IN {quote(namespace)} LIKE '{table.lower()}__old_*'").collect()
+    if left and not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {quote(qualified(namespace, left[0]['tableName']))} RENAME TO {quote(name)}")
+
+
+def _remove_version(spark: SparkSession, folder: str) -> None:
+    """Delete the files of a replaced version that this process wrote; others are left alone."""
+    try:
+        context = spark.sparkContext
+    except (NotImplementedError, AttributeError):  # a remote session cannot reach the storage
+        return
+    if folder in _WRITTEN:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        _WRITTEN.discard(folder)
 
 
 def write_table(df: DataFrame, name: str, fmt: str | None = None,
-                bucket_by: tuple[str, ...] = (), buckets: int | None = None) -> None:
+                bucket_by: tuple[str, ...] = (), buckets: int | None = None, keep_replaced: bool = True) -> None:
     """Create or fully replace the table ``name`` with the rows of ``df``.
 
     The rows are written to a new folder first; then the table is switched to it.
@@ -52,7 +80,8 @@ def write_table(df: DataFrame, name: str, fmt: str | None = None,
 
     With ``buckets`` and ``bucket_by``, rows are hash-bucketed and sorted on
     those columns, so later joins and aggregations keyed on them read the
-    table already partitioned and skip the shuffle.
+    table already partitioned and skip the shuffle. Without ``keep_replaced`` the replaced version's files are
+    deleted if this process wrote them.
     """
     spark = df.sparkSession
     namespace, table = name.rsplit(".", 1)
@@ -65,13 +94,18 @@ def write_table(df: DataFrame, name: str, fmt: str | None = None,
     if buckets and bucket_by:
         writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     writer.saveAsTable(staging)
+    _WRITTEN.add(_location(spark, staging))
     with _SWITCH:
+        _restore(spark, name)
         replaces = spark.catalog.tableExists(name)
         if replaces:
+            replaced = _location(spark, name)
             spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(previous)}")
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
         if replaces:
             spark.sql(f"DROP TABLE {quote(previous)}")
+            if not keep_replaced:
+                _remove_version(spark, replaced)
 
 
 def ensure_table(spark: SparkSession, name: str, schema, path: str, fmt: str | None = None,
@@ -149,7 +183,8 @@ def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> Da
     the order of the other columns.
 
     Table formats that support it drop the columns in the metadata only; for
-    plain file tables the table is written anew.
+    plain file tables the table is written anew, and the files that still hold the
+    columns are deleted if this process wrote them.
     """
     present = [c for c in columns if c in spark.table(name).columns]
     if not present:
@@ -160,5 +195,5 @@ def drop_table_columns(spark: SparkSession, name: str, columns: list[str]) -> Da
     except (AnalysisException, UnsupportedOperationException) as error:
         if not unsupported(error):
             raise
-    write_table(spark.table(name).drop(*present), name)
+    write_table(spark.table(name).drop(*present), name, keep_replaced=False)
     return spark.table(name)

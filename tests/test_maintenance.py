@@ -6,6 +6,7 @@ Rows are made up for these tests.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,7 +17,7 @@ from paddock.plans import gold as gold_plan
 from paddock.plans import maintenance, quality, questions
 from paddock.plans import silver as silver_plan
 from paddock.sources import bronze
-from paddock.sources.catalog import drop_table_columns, write_table
+from paddock.sources.catalog import drop_table_columns, ensure_namespace, write_table
 
 RESULT = "resultId bigint, raceId bigint, driverId bigint, points double"
 
@@ -185,3 +186,30 @@ def test_refresh_of_a_folder_without_optional_tables(spark, sf_small, namespace)
     assert silver_report.count() == 12
     stored = {r.table_name for r in gold_report.collect()}
     assert stored == set(gold_plan.GOLD_TABLES) - {"seasons", "constructor_results"}
+
+
+def table_folders(spark, namespace) -> set[str]:
+    root = spark.catalog.getDatabase(namespace).locationUri.removeprefix("file:")
+    return {folder.name for folder in Path(root).iterdir() if folder.name.startswith("t-")}
+
+
+def test_dropped_columns_leave_no_files(spark, namespace):
+    ensure_namespace(spark, namespace)
+    name = f"{namespace}.t"
+    write_table(spark.range(5).selectExpr("id", "id * 2 AS secret"), name)
+    first = table_folders(spark, namespace)
+    left = drop_table_columns(spark, name, ["secret"])
+    assert left.columns == ["id"] and left.count() == 5
+    assert len(table_folders(spark, namespace)) == 1 and not first & table_folders(spark, namespace)
+
+
+def test_a_switch_that_broke_off_loses_nothing(spark, namespace):
+    ensure_namespace(spark, namespace)
+    name = f"{namespace}.t"
+    write_table(spark.range(5).toDF("id"), name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__old_0123")
+    with pytest.raises(Exception, match="made-up"):
+        write_table(spark.range(1).selectExpr("raise_error('made-up failure') AS id"), name)
+    write_table(spark.range(7).toDF("id"), name)
+    assert spark.table(name).count() == 7
+    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").collect()] == ["t"]

@@ -73,8 +73,11 @@ def test_history_keeps_versions_and_repeats_change_nothing(spark, namespace):
     expected = {(1, 5.0, first, second), (1, 6.0, second, None), (2, None, first, None),
                 (3, 1.0, first, second), (3, 1.0, third, None)}
     assert {tuple(r) for r in stored.collect()} == expected and stored.count() == len(expected)
-    with pytest.raises(ValueError, match="later than"):
-        history.record_snapshot(spark, table, snapshot, second)
+    # a snapshot without changes counts as well
+    history.record_snapshot(spark, table, snapshot, datetime.date(2026, 1, 26))
+    for older in (second, datetime.date(2026, 1, 25)):
+        with pytest.raises(ValueError, match="later than"):
+            history.record_snapshot(spark, table, snapshot, older)
 
 
 def test_names_match_whatever_their_case_spaces_and_accents(spark):

@@ -16,6 +16,9 @@ from paddock.llm import decontamination, line_dedup, packing, simhash, toxicity
 from paddock.llm.queries import table
 from paddock.session import checkpoint_root
 
+#: Shorter benchmark items occur in texts by chance and prove no leak.
+LEAST_ITEM_WORDS = 5
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject, learned from the stored labels."""
@@ -54,11 +57,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item; rows are told apart by their text, as ids may be missing or repeated."""
+    """Documents that contain no benchmark item of at least ``LEAST_ITEM_WORDS`` words.
+
+    Rows are told apart by their text, as ids may be missing or repeated. The few leaked texts are stored
+    first: Spark then knows their size, and shuffles the documents only if there are too many to broadcast.
+    """
     key = F.xxhash64("text")
     leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_text")).distinct()
-    return docs.join(leaked, key == F.col("leaked_text"), "left_anti").select(docs.columns)
+    stored = f"{checkpoint_root(spark)}/leaks-{uuid.uuid4().hex}"
+    leaks.where(F.col("item_words") >= LEAST_ITEM_WORDS).select(F.col("doc_id").alias("leaked_text")).distinct().write.parquet(stored)
+    return docs.join(spark.read.parquet(stored), key == F.col("leaked_text"), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,13 +94,26 @@ class Block:
     furniture: bool
 
 
+class Element(NamedTuple):
+    """An open element, with what it inherits from those around it."""
+
+    name: str = ""
+    in_article: bool = False
+    furniture: bool = False
+    in_link: bool = False
+    #: Innermost block element, itself included.
+    block: str = ""
+    #: Left out of the sentence around it, as a script or button is.
+    silent: bool = False
+
+
 class PageReader(HTMLParser):
     """Collects the text blocks of a page, however broken its markup."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: name, whether in the article, in furniture, and in a link.
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[Element] = [Element()]
+        self.names: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.tags = 0
@@ -107,27 +121,33 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            kind = next((name for name, *_ in reversed(self.open) if name in BLOCKS), "")
+            # elements that are left out hold none of this text
+            around = next(element for element in reversed(self.open) if not element.silent)
+            kind = around.block
             if self.linked * 2 > len(text):
                 kind += "+links"
             elif kind not in HEADINGS and text.count(" ") + 1 < SHORT_WORDS:
                 kind += "+short"
-            self.blocks.append(Block(text, kind, self.tags, *self.open[-1][1:3]))
+            self.blocks.append(Block(text, kind, self.tags, around.in_article, around.furniture))
             self.tags = 0
         self.parts, self.linked = [], 0
 
     def close_to(self, depth: int) -> None:
         """Close the elements from ``depth`` on."""
-        if any(name in BLOCKS or furniture != self.open[depth - 1][2] for name, _, furniture, _ in self.open[depth:]):
+        closed = self.open[depth:]
+        if any(element.name in BLOCKS for element in closed):
             self.end_block()
+        self.names.subtract(element.name for element in closed)
         del self.open[depth:]
 
     def unwrap(self) -> None:
         """Take an open form, and what is only in it, for part of the page."""
-        first = next((depth for depth, element in enumerate(self.open) if element[2]), 0)
-        if self.open[first][0] == "form":
+        if not self.open[-1].furniture:
+            return
+        first = next(depth for depth, element in enumerate(self.open) if element.furniture)
+        if self.open[first].name == "form":
             self.end_block()
-            self.open[first:] = [(name, inside, False, link) for name, inside, _, link in self.open[first:]]
+            self.open[first:] = [element._replace(furniture=False) for element in self.open[first:]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -138,17 +158,18 @@ class PageReader(HTMLParser):
                 self.end_block()
             return
         for depth in range(len(self.open) - 1 if tag in BLOCKS or tag in ENDS_SIBLING else 0, 0, -1):
-            name = self.open[depth][0]
+            name = self.open[depth].name
             if name == "p" and tag in ENDS_PARAGRAPH or tag in ENDS_SIBLING and name in ENDS_SIBLING[tag]:
                 self.close_to(depth)
                 break
             if name in SCOPES.get(tag, ()) or name in BLOCKS and tag not in ENDS_SIBLING:
                 break
-        if tag not in HEAD_PARTS and self.open[-1][0] == "head":
+        if tag not in HEAD_PARTS and self.open[-1].name == "head":
             self.close_to(len(self.open) - 1)
         if tag in PAGE_PARTS:
             self.unwrap()
-        _, in_article, furniture, link = self.open[-1]
+        around = self.open[-1]
+        in_article = around.in_article
         named = {key: value or "" for key, value in attrs if key in ("class", "id", "role", "hidden", "aria-hidden", "itemprop")}
         marks = tag in ARTICLE or named.get("role") == "main" or named.get("itemprop") == "articleBody"
         # outside the article, a section or list item may be named as furniture by its id; a heading never is
@@ -157,14 +178,23 @@ class PageReader(HTMLParser):
         names = NEXT_WORD.sub("-", BESIDE_NAMES.sub("", names))
         apart = (
             tag in FURNITURE
-            or not in_article and (tag == "header" or PAGE_HEADER_NAMES.search(names) is not None)
-            or tag not in ("html", "body") and FURNITURE_NAMES.search(names) is not None
+            or not in_article and not marks and (tag == "header" or PAGE_HEADER_NAMES.search(names) is not None)
+            # an article is one, whatever its name; reader comments may be articles inside it
+            or tag not in ("html", "body") and (in_article or not marks) and FURNITURE_NAMES.search(names) is not None
             or "hidden" in named
             or named.get("aria-hidden") == "true"
         )
-        if tag in BLOCKS or apart and not furniture:
+        if tag in BLOCKS:
             self.end_block()
-        self.open.append((tag, in_article or marks and not apart, furniture or apart, link or tag == "a"))
+        self.names[tag] += 1
+        self.open.append(Element(
+            tag,
+            in_article or marks and not apart,
+            around.furniture or apart,
+            around.in_link or tag == "a",
+            tag if tag in BLOCKS else around.block,
+            around.silent or tag in FORMULA_NOTES or apart and tag not in BLOCKS,
+        ))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # only void elements close themselves
@@ -173,16 +203,18 @@ class PageReader(HTMLParser):
         self.tags += 1
         if tag in FORMULA_PARTS:
             self.parts.append(" ")
+        if self.names[tag] <= 0:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].name == tag:
                 self.close_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        if any(name in FORMULA_NOTES for name, *_ in self.open):
+        if self.open[-1].silent:
             return
         self.parts.append(data)
-        if self.open[-1][3]:
+        if self.open[-1].in_link:
             self.linked += len(data)
 
 

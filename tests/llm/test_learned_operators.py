@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -262,3 +263,29 @@ def test_rows_with_missing_or_repeated_ids_are_removed_too(spark, scratch):
     assert left.columns == frame.columns and left.count() == 6
     left = corpus_pipeline.remove_benchmark_leaks(spark, left, folder)
     assert sorted(map(tuple, left.collect()), key=str) == sorted([(3, one), (None, two), (5, three), (5, four)], key=str)
+
+
+SENTENCE = "This made-up sentence has enough words to be the main text."
+
+
+@pytest.mark.parametrize("html, text", [
+    # an article is one, whatever its name
+    (f'<article class="post legal"><p>{SENTENCE}</p></article>', SENTENCE),
+    (f'<nav><p>{SENTENCE}</p></nav><main class="search"><p>{SENTENCE}</p></main>', SENTENCE),
+    (f'<article><p>{SENTENCE}</p><article class="comment"><p>{SENTENCE}</p></article></article>', SENTENCE),
+    # what is left out inside a sentence does not divide it
+    ('<article><p>One <script>x</script>line <svg><title>t</title></svg>with <button>go</button>out <span class="ad">buy</span>breaks</p></article>',
+     "One line with out breaks"),
+    (f'<article><div>{SENTENCE} <span class="ad">buy <p>now</p></span></div></article>', SENTENCE),
+])
+def test_parts_left_out_of_an_article(html, text):
+    assert html_text.main_text(html, html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.5)) == text
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Made-up pages with 30,000 open elements; each took minutes when every text looked at all of them."""
+    weights = html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.5)
+    start = time.process_time()
+    for tag in ("<b>", "<div>", "<i></q>"):
+        html_text.main_text(f"{tag}word " * 30_000, weights)
+    assert time.process_time() - start < 30

@@ -214,6 +214,10 @@ def race_report(spark, source_dir, race, year=QUESTION_YEAR):
     return report.race_report(silver_frames(spark, source_dir, tables), race, year)
 
 
+def race_timeline(spark, source_dir):
+    return report.race_timeline(*(silver_frames(spark, source_dir, [t])[t] for t in ("lap_times", "pit_stops", "results")))
+
+
 def driver_wins_over_years(spark, source_dir, first_year=2016, last_year=QUESTION_YEAR):
     gold = gold_frames(spark, source_dir, ["driver_standings"])
     return questions.driver_wins_over_years(gold["driver_standings"], first_year, last_year)

@@ -1,8 +1,8 @@
-"""The story of a race asked for by name: every car from qualifying to the flag."""
+"""The story of a race: every car from qualifying to the flag, and what happened lap by lap."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalar import full_name
@@ -48,3 +48,37 @@ def race_report(silver: dict[str, DataFrame], name: str, year: int) -> DataFrame
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c != "best_lap_ms" else F.col(c)
           for c in ("laps_led", "best_lap_ms", "pit_stops", "pit_ms")],
     )
+
+
+def race_timeline(lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame) -> DataFrame:
+    """Every race's events: who took the ``lead``, set the ``fastest`` lap so far, went to the ``pit``, came to the
+    ``finish`` or dropped ``out``.
+
+    ``place`` is the car's running position on that lap, its final one at the finish, and NULL where it dropped out.
+    The first lap sets no fastest lap. Leads and best times are first reduced to a row per lap, so
+    the windows see no more rows than a race has laps.
+    """
+    laps = race_laps(lap_times)
+    earlier = Window.partitionBy("raceId").orderBy("lap")
+    leaders = laps.where(F.col("position") == 1).groupBy("raceId", "lap").agg(F.collect_set("driverId").alias("cars"))
+    leads = leaders.withColumn("before", F.coalesce(F.lag("cars").over(earlier), F.array().cast("array<bigint>")))
+    leads = leads.select("raceId", "lap", F.lit("lead").alias("event"), F.explode(F.array_except("cars", "before")).alias("driverId"), F.lit(1).alias("place"))
+
+    best = laps.groupBy("raceId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
+    record = F.min("milliseconds").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    records = best.withColumn("record", record).where((F.col("lap") > 1) & (F.col("record").isNull() | (F.col("milliseconds") < F.col("record"))))
+    fastest = laps.join(records.drop("record"), ["raceId", "lap", "milliseconds"], "left_semi")
+
+    visits = pit_stops.select("raceId", "driverId", "lap").distinct()
+    pits = visits.join(laps.select("raceId", "driverId", "lap", "position"), ["raceId", "driverId", "lap"], "left")
+
+    ends = results.groupBy("raceId", "driverId").agg(F.min_by(F.struct("position", "positionOrder", "laps"), "positionOrder").alias("end"))
+    classified = F.col("end.position").isNotNull()
+    ends = ends.select(
+        "raceId", F.col("end.laps").alias("lap"), F.when(classified, "finish").otherwise("out").alias("event"), "driverId",
+        F.when(classified, F.col("end.positionOrder")).alias("place"),
+    )
+    events = leads.unionByName(ends)
+    for name, rows in (("fastest", fastest), ("pit", pits)):
+        events = events.unionByName(rows.select("raceId", "lap", F.lit(name).alias("event"), "driverId", F.col("position").alias("place")))
+    return events

@@ -57,9 +57,9 @@ def test_refreshes_follow_every_kind_of_change(spark, namespace, delivery):
 
 def test_untouched_seasons_keep_their_files_and_a_repeat_writes_nothing(spark, namespace, few):
     tables = [*gold.buildable(few), incremental.MARKS]
-    incremental.refresh_gold(spark, delivery, namespace)
+    incremental.refresh_gold(spark, few, namespace)
     first = files(spark, namespace, tables)
-    again = incremental.refresh_gold(spark, delivery, namespace)
+    again = incremental.refresh_gold(spark, few, namespace)
     assert again.where("removed + added > 0").count() == 0
     assert files(spark, namespace, tables) == first
 
@@ -73,7 +73,7 @@ def test_untouched_seasons_keep_their_files_and_a_repeat_writes_nothing(spark, n
 
 
 def test_a_refresh_that_broke_off_is_completed(spark, namespace, few, monkeypatch):
-    incremental.refresh_gold(spark, delivery, namespace)
+    incremental.refresh_gold(spark, few, namespace)
     changed = dict(few, results=few["results"].withColumn("points", F.col("points") + 1))
     with monkeypatch.context() as patch:
         patch.setattr(incremental, "write_table", lambda *args: (_ for _ in ()).throw(OSError("made-up failure")))

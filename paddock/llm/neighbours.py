@@ -1,6 +1,8 @@
 """Nearest neighbours by inner product with vantage-point trees.
 
-Vectors are dealt into shards, each with a tree of its own. A tree node splits its
+Vectors are dealt into shards, each with a tree of its own. A shard's vectors reach its task
+ahead of the queries, so each tree is built once and every vector is shuffled once, however
+many queries follow. A tree node splits its
 vectors by their distance to a vantage point. A search looks first on the query's
 side; by the triangle inequality the other side can hold something better only if its
 border is nearer than the worst neighbour found so far. ``reach`` scales that distance: 1
@@ -18,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a shard and queries of a block: what one task holds, whatever the size of the table.
-SHARD_ROWS, BLOCK_ROWS = 16_384, 4_096
+#: Vectors of a shard: what one task holds, whatever the size of the table.
+SHARD_ROWS = 16_384
 LEAF_ROWS = 256
 #: Candidates kept beside the wanted ones, until their scores are computed exactly.
 SPARE = 5
@@ -84,9 +86,8 @@ class VantagePointTree:
         return best, score
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float) -> Iterator[tuple]:
+def nearest(tree: VantagePointTree, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float) -> Iterator[tuple]:
     """(query id, vector id, inner product) of each query's ``k`` best other vectors of a shard."""
-    tree = VantagePointTree(ids, vectors)
     best, _ = tree.search(queries, k + 1 + SPARE, reach)
     for query_id, query, found in zip(query_ids.tolist(), queries, best, strict=True):
         found = found[found >= 0]
@@ -101,6 +102,26 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
             yield query_id, vec_id, -score
 
 
+def matrix(rows: pd.DataFrame) -> np.ndarray:
+    return np.stack(rows["embedding"].to_list()).astype(np.float64)
+
+
+def search_shards(batches: Iterator[pd.DataFrame], k: int, reach: float) -> Iterator[pd.DataFrame]:
+    """Answers to the queries of each shard, whose vectors come first."""
+    current, stored, tree = None, None, None
+    for batch in batches:
+        for shard, rows in batch.groupby(["size", "shard"], sort=False):
+            if shard != current:
+                current, stored, tree = shard, rows.iloc[:0], None
+            vectors, queries = rows[~rows["asks"]], rows[rows["asks"]]
+            if len(vectors):
+                stored = pd.concat([stored, vectors]).drop_duplicates("vec_id")
+            if len(queries) and len(stored):
+                tree = tree or VantagePointTree(stored["vec_id"].to_numpy(), matrix(stored))
+                found = nearest(tree, queries["vec_id"].to_numpy(), matrix(queries), k, reach)
+                yield pd.DataFrame(list(found), columns=["query_id", "vec_id", "score"])
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, not all of them zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -126,30 +147,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
             .withColumn("size", F.size("embedding"))
         )
 
-    stored, asked = clean(vectors), clean(queries)
+    stored, asked = clean(vectors), clean(queries).dropDuplicates(["vec_id"])
     shards = math.ceil(stored.count() / SHARD_ROWS) or 1
-    blocks = math.ceil(asked.count() / BLOCK_ROWS) or 1
-
-    def dealt(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def everywhere(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    stored = stored.select("*", dealt(shards).alias("shard"), everywhere(blocks).alias("block"))
-    asked = asked.select("*", dealt(blocks).alias("block"), everywhere(shards).alias("shard"))
-    key = ["size", "shard", "block"]
-
-    def search(own: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple] = []
-        if len(own) and len(questions):
-            own, questions = own.drop_duplicates("vec_id"), questions.drop_duplicates("vec_id")
-            matrices = [np.stack(part["embedding"].to_list()).astype(np.float64) for part in (own, questions)]
-            rows = list(nearest(own["vec_id"].to_numpy(), matrices[0], questions["vec_id"].to_numpy(), matrices[1], k, reach))
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
+    own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    rows = stored.select("*", own_shard.alias("shard"), F.lit(False).alias("asks")).unionByName(
+        asked.select("*", every_shard.alias("shard"), F.lit(True).alias("asks"))
+    )
     found = (
-        stored.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        rows.repartition("size", "shard")
+        .sortWithinPartitions("size", "shard", "asks")
+        .mapInPandas(lambda batches: search_shards(batches, k, reach), "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -12,6 +12,7 @@ size is bounded whatever the number of documents; copies count once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 
@@ -26,13 +27,23 @@ from paddock.operators.graph import connected_components
 from paddock.session import ensure_checkpoint_dir
 
 BITS, BYTES, HASH_SEED = 64, 8, 42
+#: Text whose shingles are held in memory together.
+CHARS_AT_ONCE = 1 << 20
+WHITE_SPACE = re.compile(r"[\t-\r ]")
 
 
-def fingerprint(text: str, shingle_words: int) -> int:
-    """The SimHash of a text's word shingles, A-Z in lower case; 0 without words."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return 0
+def stretches(text: str) -> Iterator[str]:
+    """The text in parts of about ``CHARS_AT_ONCE``, cut after white space."""
+    start = 0
+    while start < len(text):
+        gap = WHITE_SPACE.search(text, start + CHARS_AT_ONCE)
+        end = gap.end() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
+def set_bits(words: list[bytes], shingle_words: int) -> tuple[np.ndarray, int]:
+    """How many shingles of ``words`` have each hash bit set, and how many shingles there are."""
     line = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
@@ -43,8 +54,28 @@ def fingerprint(text: str, shingle_words: int) -> int:
         np.uint64,
         n,
     )
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(n, BYTES), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(ones * 2 > n, bitorder="little").tobytes(), "little")
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(n, BYTES), axis=1, bitorder="little")
+    return bits.sum(axis=0, dtype=np.int64), n
+
+
+def fingerprint(text: str, shingle_words: int) -> int:
+    """The SimHash of a text's word shingles, A-Z in lower case; 0 without words.
+
+    Bits are added up one stretch of the text after another, so memory does not grow with its shingles.
+    """
+    ones, shingles = np.zeros(BITS, np.int64), 0
+    words: list[bytes] = []
+    for stretch in stretches(text):
+        words += stretch.encode("utf-8", "surrogatepass").lower().split()
+        if len(words) >= shingle_words:
+            more, n = set_bits(words, shingle_words)
+            ones, shingles = ones + more, shingles + n
+            words = words[len(words) - shingle_words + 1 :]
+    if not shingles:
+        if not words:
+            return 0
+        ones, shingles = set_bits(words, shingle_words)
+    return int.from_bytes(np.packbits(ones * 2 > shingles, bitorder="little").tobytes(), "little")
 
 
 def signed(value: int) -> int:

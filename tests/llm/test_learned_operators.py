@@ -120,7 +120,7 @@ def brute_force(rows: list[tuple], asked: set[int], k: int) -> dict[int, list[tu
 def test_neighbours_equal_brute_force_with_full_reach(spark, monkeypatch):
     """Vectors of several lengths and norms, ties, copies and unusable ones."""
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 300)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")  # shards and batches end at different rows
     monkeypatch.setattr(neighbours, "LEAF_ROWS", 16)
     rng = np.random.default_rng(3)
     rows = [(n, (rng.normal(size=8) * rng.uniform(0.5, 3)).astype(np.float32).tolist()) for n in range(800)]
@@ -136,6 +136,7 @@ def test_neighbours_equal_brute_force_with_full_reach(spark, monkeypatch):
         assert row.rank == len(found[row.query_id])
     assert found == brute_force(rows, set(range(0, 1100, 20)), 20)
     assert neighbours.nearest_neighbours(frame.limit(0), asked).count() == 0
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_neighbour_query_recall(spark, data_root):

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -173,6 +174,23 @@ def reference_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("chars", [1, 7, 40, 10_000])
+def test_fingerprints_do_not_depend_on_stretches(monkeypatch, chars):
+    monkeypatch.setattr(simhash, "CHARS_AT_ONCE", chars)
+    long = " ".join(f"Word{n * n % 97}\u00c9{chr(9 + n % 5)}" for n in range(400))
+    for text in ("", " \n", "one", "one two", "  one\ttwo three ", "\u00a0 a\u2003b c d", long, f"{long} ", "x" * 90):
+        assert simhash.fingerprint(text, 3) == reference_fingerprint(text)
+
+
+def test_fingerprint_memory_stays_near_the_text():
+    text = " ".join(map(str, range(1_200_000)))
+    tracemalloc.start()
+    simhash.fingerprint(text, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * len(text)
+
+
 def components(values: dict[int, int], max_bits: int) -> dict[int, int]:
     label = {doc: doc for doc in values}
     changed = True

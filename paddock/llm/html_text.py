@@ -228,13 +228,29 @@ def read_blocks(html: str) -> list[Block]:
 
 @dataclass(frozen=True)
 class ContentWeights:
-    """Score of a word for each kind of block, and what a tag costs."""
+    """Score of a word for each kind of block, and what a tag costs.
+
+    On pages that mark an article, kinds are told apart by whether the block is in it:
+    ``p@inside`` and ``p@outside``.
+    """
 
     words: dict[str, float]
     tag: float
+    #: An article's own markup says little about where it ends.
+    tag_inside: float = 0.01
+
+    def score(self, block: Block, marked: bool = False) -> float:
+        inside = marked and block.in_article
+        weight = self.words.get(placed_kind(block) if marked else block.kind, 0.0)
+        return len(block.text.split()) * weight - (self.tag_inside if inside else self.tag) * block.tags
+
+
+def placed_kind(block: Block) -> str:
+    return block.kind + ("@inside" if block.in_article else "@outside")
+
 
-    def score(self, block: Block) -> float:
-        return len(block.text.split()) * self.words.get(block.kind, 0.0) - self.tag * block.tags
+def marks_article(blocks: list[Block]) -> bool:
+    return any(block.in_article and not block.furniture for block in blocks)
 
 
 #: What a word weighs where labelled pages say nothing.
@@ -245,6 +261,11 @@ USUAL_WEIGHTS = (
     | {f"{kind}+short": -1.0 for kind in BLOCKS}
     | {"p+short": 1.0, "li+short": 0.0}
 )
+#: What a word weighs at least in a marked article, and at most outside it.
+INSIDE, OUTSIDE = 3.0, -3.0
+USUAL_WEIGHTS |= {f"{kind}@inside": max(weight, 0.0) + INSIDE for kind, weight in USUAL_WEIGHTS.items()} | {
+    f"{kind}@outside": min(weight, 0.0) + OUTSIDE for kind, weight in USUAL_WEIGHTS.items()
+}
 #: Added to each kind's counts, so that rare kinds stay near the average.
 SMOOTHING = 20.0
 
@@ -253,7 +274,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
     """Weights from at most ``max_pages`` pages that mark their article themselves.
 
     A kind of block weighs the log-odds that its words belong to an article, furniture
-    aside. Without any such page, words in paragraphs and headings count for content, links and
+    aside; so does each kind inside and outside the marks. Without any such page, words in paragraphs and headings count for content, links and
     short labels against it.
     """
 
@@ -264,7 +285,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
         words: Counter[tuple[str, bool]] = Counter()
         for block in blocks:
             if not block.furniture:
-                words[block.kind, block.in_article] += len(block.text.split())
+                for kind in (block.kind, placed_kind(block)):
+                    words[kind, block.in_article] += len(block.text.split())
         return [(kind, inside, float(n)) for (kind, inside), n in words.items()]
 
     schema = pa.schema({"kind": pa.string(), "inside": pa.bool_(), "n": pa.float64()})
@@ -285,17 +307,15 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> ContentWeights:
 def content_region(blocks: list[Block], weights: ContentWeights) -> tuple[int, int]:
     """First and end position of the contiguous blocks with the highest total score.
 
-    On a page that marks its article, the blocks in it never count against the region and
-    those outside never for it. Of equal regions the longest one wins; a page with any text has one.
+    Furniture never counts for a region. Of equal regions the longest one wins; a page with any
+    text has one.
     """
-    marked = any(block.in_article and not block.furniture for block in blocks)
+    marked = marks_article(blocks)
     best, start, total = (-math.inf, 0, 0, 0), 0, 0.0
     for at, block in enumerate(blocks):
-        score = weights.score(block)
+        score = weights.score(block, marked)
         if block.furniture:
-            score = min(score, 0.0) if not marked else 0.0
-        elif marked:
-            score = max(score, 1.0) if block.in_article else min(score, 0.0)
+            score = 0.0 if marked else min(score, 0.0)
         if total < 0:
             start, total = at, 0.0
         total += score
@@ -304,10 +324,14 @@ def content_region(blocks: list[Block], weights: ContentWeights) -> tuple[int, i
 
 
 def main_text(html: str | None, weights: ContentWeights) -> str:
+    """The text of the best region, without furniture and, between marked articles, what scores against it."""
     blocks = read_blocks(html or "")
     start, end = content_region(blocks, weights)
-    marked = any(block.in_article and not block.furniture for block in blocks)
-    return "\n".join(b.text for b in blocks[start:end] if not b.furniture and (b.in_article or not marked))
+    marked = marks_article(blocks)
+    return "\n".join(
+        b.text for b in blocks[start:end]
+        if not b.furniture and (b.in_article or not marked or weights.score(b, marked) > 0)
+    )
 
 
 def extract_text(pages: DataFrame, weights: ContentWeights | None = None) -> DataFrame:

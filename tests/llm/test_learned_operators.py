@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 
 import corpus_pipeline
@@ -269,6 +270,26 @@ def test_rows_with_missing_or_repeated_ids_are_removed_too(spark, scratch):
 SENTENCE = "This made-up sentence has enough words to be the main text."
 
 
+def test_scan_finds_the_article_with_its_marks_hidden(spark, data_root):
+    """Weights from one half of the pages; on the other half the marks are taken away."""
+    pages = spark.read.parquet(str(data_root / "sf0.001" / "pages.parquet")).select("page_id", "html")
+    weights = html_text.learn_weights(pages.where("page_id % 2 = 0"))
+    held_out = [row.html for row in pages.where("page_id % 2 = 1 AND html IS NOT NULL").collect()]
+    hidden = [re.sub(r"<(/?)(?:article|main)\b", r"<\1div", html) for html in held_out]
+    assert held_out and hidden != held_out
+    assert [html_text.main_text(html, weights) for html in hidden] == [html_text.main_text(html, weights) for html in held_out]
+
+
+def test_learned_weights_decide_whether_marks_are_trusted():
+    """A made-up page that marks only a teaser as an article."""
+    story = "The river rose again in the night and the lower streets were closed until noon."
+    page = f"<body><article><p>Read our other stories today.</p></article><div><p>{story}</p><p>{story}</p></div></body>"
+    usual = html_text.ContentWeights(html_text.USUAL_WEIGHTS, tag=0.5)
+    assert html_text.main_text(page, usual) == "Read our other stories today."
+    learned = html_text.USUAL_WEIGHTS | {"p@outside": 2.0, "p+short@inside": -2.0}
+    assert html_text.main_text(page, html_text.ContentWeights(learned, tag=0.5)) == f"{story}\n{story}"
+
+
 @pytest.mark.parametrize("html, text", [
     # an article is one, whatever its name
     (f'<article class="post legal"><p>{SENTENCE}</p></article>', SENTENCE),

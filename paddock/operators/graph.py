@@ -70,18 +70,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_groups(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` (distinct ``member`` and ``group``) without groups of one, and with one group for each set of members."""
+    # two checksums with different starts: groups that agree in both and in size have the same members
+    marks = [F.sum(F.xxhash64(*start, "member").cast("decimal(20,0)")) for start in ((), (F.lit("b"),))]
+    sets = rows.groupBy(group).agg(F.count("*").alias("size"), marks[0].alias("a"), marks[1].alias("b")).where("size > 1")
+    kept = sets.groupBy("size", "a", "b").agg(F.min(group).alias(group)).select(group)
+    return rows.join(kept.hint("merge"), group, "left_semi")
+
+
 def shortest_chains(members: DataFrame, group: str, start: int, levels_per_checkpoint: int = 8) -> DataFrame:
     """The shortest chain from ``start`` to each ``member``, where members of one ``group`` are linked.
 
     Each round goes from the members found last to their groups, and on to members not found before.
-    Groups are never turned into pairs, so a large one costs no more than its rows. Returns ``member``, ``links``
-    (0 for the start) and ``via``, the smallest member one link closer to the start.
+    Groups are never turned into pairs, so a large one costs no more than its rows, and groups with the same
+    members are followed once. Returns ``member``, ``links`` (0 for the start) and ``via``, the smallest member
+    one link closer to the start.
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = members.where(F.col("member").isNotNull()).select("member", group).distinct().checkpoint()
+    known = members.where(F.col("member").isNotNull()).select("member", group).distinct()
+    # the size of rows is estimated from compressed files, so nothing but this hint keeps them from being broadcast
+    rows = _distinct_groups(known.where(F.col(group).isNotNull()), group).checkpoint().hint("merge")
     found = spark.createDataFrame([(start, 0, None)], "member BIGINT, links INT, via BIGINT")
-    found = newest = found.join(rows, "member", "left_semi")
+    found = newest = found.join(members.select("member").hint("merge"), "member", "left_semi").checkpoint()
     links = 0
     while not newest.isEmpty():
         links += 1
@@ -90,5 +102,5 @@ def shortest_chains(members: DataFrame, group: str, start: int, levels_per_check
         newest = near.join(found, "member", "left_anti").select("member", F.lit(links).alias("links"), "via").checkpoint()
         found = found.unionByName(newest)
         if links % levels_per_checkpoint == 0:
-            found = found.checkpoint()
+            found = found.repartition("member").checkpoint()  # else every round would add partitions
     return found

@@ -55,41 +55,59 @@ def foreign_key_discovery(tables: dict[str, DataFrame], least_share: float = 0.9
     )
 
 
+def _is_key(df: DataFrame, columns: tuple[str, ...]) -> bool:
+    """Whether no two different rows of ``df`` agree in ``columns``; copies of a row count once."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in columns]
+    # rows that agree in the columns are copies if the checksums of all their other values are equal
+    rest = F.xxhash64(*[part for value in others for part in (value, value.isNull())]) if others else F.lit(0)
+    own = df.select(*[F.col(f"`{c}`").alias(f"k{n}") for n, c in enumerate(columns)], rest.alias("rest"))
+    groups = own.groupBy(*own.columns[:-1]).agg(F.min("rest").alias("least"), F.max("rest").alias("greatest"))
+    return groups.where("least != greatest").isEmpty()
+
+
 def _without_repeats(df: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """Those sets of columns in which no two rows of ``df`` agree, found in one pass."""
+    """Those sets of columns in which no two different rows of ``df`` agree, found in one pass."""
     values = {c: F.col(f"`{c}`") for c in df.columns}
+
+    def marks(columns, *start):
+        return F.xxhash64(*start, *[part for c in columns for part in (values[c], values[c].isNull())])
+
     # two checksums with different starts: rows that agree in both are equal
-    marks = [
-        F.struct(F.lit(n).alias("set"), F.xxhash64(*[values[c] for c in own]).alias("a"),
-                 F.xxhash64(F.lit("b"), *[values[c] for c in own]).alias("b"))
-        for n, own in enumerate(sets)
-    ]
-    repeats = df.select(F.inline(F.array(*marks))).groupBy("set", "a", "b").count().where("count > 1")
+    sums = [F.struct(F.lit(n).alias("set"), marks(own).alias("a"), marks(own, F.lit("b")).alias("b")) for n, own in enumerate(sets)]
+    rows = df.select(F.array(*sums).alias("sums"), marks(df.columns).alias("row")).select(F.inline("sums"), "row")
+    repeats = rows.groupBy("set", "a", "b").agg(F.min("row").alias("least"), F.max("row").alias("greatest")).where("least != greatest")
     repeated = {row["set"] for row in repeats.select("set").distinct().collect()}
     return [own for n, own in enumerate(sets) if n not in repeated]
 
 
-def smallest_keys(df: DataFrame, probe_rows: int = 2_000, sets_at_once: int = 200) -> list[tuple[str, ...]]:
+def smallest_keys(df: DataFrame, probe_rows: int = 2_000, sets_at_once: int = 200, sample_rows: int = 500_000) -> list[tuple[str, ...]]:
     """Single columns that identify a row of ``df``, then the smallest sets of the others that do.
 
     Copies of a row count once. Sets of other columns are tried by size, and only the first size that has a
-    key is returned. Each set is first tried on ``probe_rows`` rows: a set that repeats there
-    is no key, so few sets are left to be tried on the whole table.
+    key is returned. Each set is first tried on ``probe_rows`` rows, then on about ``sample_rows``: a set that
+    repeats there is no key, so hardly any but the keys are left to be tried on the whole table. That is done
+    one set at a time and shuffles only the set's own values and a checksum.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    rows = df.distinct().checkpoint()
-    probe = rows.limit(probe_rows).checkpoint()
+    probe = df.limit(probe_rows).checkpoint()
+    total = df.count()
+    samples = [probe]
+    if total > sample_rows:
+        samples.append(df.sample(sample_rows / total, seed=1).checkpoint())
 
     def keys(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-        for part in (probe, rows):
+        for part in samples:
             batches = [sets[n : n + sets_at_once] for n in range(0, len(sets), sets_at_once)]
             sets = [own for batch in batches for own in _without_repeats(part, batch)]
-        return sets
+        if total > sample_rows:
+            return [own for own in sets if _is_key(df, own)]
+        batches = [sets[n : n + sets_at_once] for n in range(0, len(sets), sets_at_once)]
+        return [own for batch in batches for own in _without_repeats(df, batch)]
 
     single = keys([(c,) for c in df.columns])
     others = [c for c in df.columns if (c,) not in single]
-    # unless all of them together are a key, no part of them is
-    if len(others) < 2 or not keys([tuple(others)]):
+    # unless all of them together are a key, no part of them is; all columns of the table always are
+    if len(others) < 2 or single and not keys([tuple(others)]):
         return single
     return single + next(found for size in range(2, len(others) + 1) if (found := keys(list(combinations(others, size)))))
 

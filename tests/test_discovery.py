@@ -77,3 +77,11 @@ def test_keys_of_small_tables(spark):
     assert discovery.smallest_keys(df, probe_rows=1) == [("x", "y")]
     assert discovery.smallest_keys(df.select("x")) == [("x",)]
     assert discovery.smallest_keys(spark.createDataFrame([(1, 1, 5), (2, 1, 5)], "x INT, y INT, z INT")) == [("x",)]
+
+
+def test_keys_of_tables_larger_than_the_sample(spark):
+    """Made-up rows with copies and missing values; the sample alone would take ``(x, z)`` for a key."""
+    rows = [(n // 10, n % 10, n // 7 if n % 50 else None) for n in range(300)]
+    df = spark.createDataFrame(rows + rows[:40], "x INT, y INT, z INT")
+    for sample_rows in (5, 100, 1000):
+        assert discovery.smallest_keys(df, probe_rows=3, sample_rows=sample_rows) == [("x", "y")]

@@ -129,12 +129,12 @@ def test_lap_queries_shuffle_the_lap_table_once(spark, sf_small):
         assert plan.count("Exchange hashpartitioning") == 1, job.__name__
 
 
-def test_pit_stop_places_keep_one_state_per_race(spark, scratch):
+def test_pit_stop_places_keep_one_state_per_race(spark, tmp_path):
     """Laps and stops meet in the state of their race, so no join keeps an entry for every lap."""
     from paddock.streaming import laps as stream
 
     laps, stops = (
-        stream.read_stream(spark, str(scratch), spark.createDataFrame([], schema).schema) for schema in (LAPS, STOPS)
+        stream.read_stream(spark, str(tmp_path), spark.createDataFrame([], schema).schema) for schema in (LAPS, STOPS)
     )
     plan = stream.pit_stop_places(laps, stops)._jdf.queryExecution().analyzed().toString()
     assert "Join" not in plan and "Deduplicate" not in plan

@@ -6,6 +6,8 @@ import random
 from itertools import combinations, pairwise
 from statistics import median
 
+import numpy as np
+
 from paddock.plans import laps
 
 
@@ -27,6 +29,13 @@ def test_the_cheapest_division_is_found():
         assert laps.best_runs(times, cost) == best_by_trying(times, cost)
 
 
+def test_cars_are_divided_together_as_one_by_one():
+    rng = np.random.default_rng(5)
+    for n in range(1, 9):
+        times = rng.choice([0, 1, 2, 5, 9], size=(50, n))
+        assert laps.best_runs_of_cars(times, 3) == [best_by_trying(own, 3) for own in times.tolist()]
+
+
 def test_changes_of_two_cars(spark):
     """One car slows down from lap 4 on and has no lap 5; the other keeps its pace."""
     times = {1: 90_000, 2: 90_200, 3: 90_100, 4: 110_000, 6: 110_400, 7: 110_200}

@@ -166,3 +166,28 @@ def test_podium_model_needs_an_earlier_season(spark, sf_small):
     races = frames["races"].where(F.col("year") == last)
     with pytest.raises(ValueError, match="season before the latest"):
         models.podium_model(frames["results"], frames["qualifying"], races)
+
+
+def test_forecast_keeps_each_car_in_one_row(spark):
+    """Made-up laps of many cars against a plain search, without sorting the laps of all cars."""
+    import random
+    from statistics import median
+
+    from paddock.plans import models
+
+    rng = random.Random(3)
+    laps = {(race, car): {lap: rng.choice((90, 91, 95, 130, None)) for lap in range(1, 20) if rng.random() < 0.9} for race in range(4) for car in range(6)}
+    stops = {(race, car): {rng.randint(1, 19)} for race, car in laps if car}
+    want = set()
+    for key, times in laps.items():
+        clean, best = [], math.inf
+        for lap, ms in times.items():
+            if ms and lap > 1 and not stops.get(key, set()) & {lap, lap - 1}:
+                best = min(best, ms)
+                clean += [ms] if ms <= 1.3 * best else []
+            want.add((*key, lap, lap + 1, float(median(clean[-5:])) if clean else None, times.get(lap + 1)))
+    rows = spark.createDataFrame([(*key, lap, ms) for key, times in laps.items() for lap, ms in times.items()] * 2, "raceId bigint, driverId bigint, lap int, milliseconds int")
+    pits = spark.createDataFrame([(*key, lap) for key, at in stops.items() for lap in at], "raceId bigint, driverId bigint, lap int")
+    found = models.lap_time_forecast(rows, pits)
+    assert {tuple(row) for row in found.collect()} == want
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()

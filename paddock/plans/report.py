@@ -55,30 +55,46 @@ def race_timeline(lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame
     ``finish`` or dropped ``out``.
 
     ``place`` is the car's running position on that lap, its final one at the finish, and NULL where it dropped out.
-    The first lap sets no fastest lap. Leads and best times are first reduced to a row per lap, so
-    the windows see no more rows than a race has laps.
+    The first lap sets no fastest lap. Laps and stops are shuffled once, by race, and then gathered in a row
+    per lap number, so the windows see no more rows than a race has laps.
     """
-    laps = race_laps(lap_times)
+    on_lap = ["driverId", "position", "milliseconds"]
+    stops = pit_stops.select("raceId", "driverId", "lap", F.lit(True).alias("stopped"))
+    rows = lap_times.select("raceId", "lap", *on_lap, F.lit(False).alias("stopped")).unionByName(stops, allowMissingColumns=True)
+    rows = race_laps(rows, ("position", "milliseconds", "stopped"), cluster=("raceId",))
+    field = rows.groupBy("raceId", "lap").agg(
+        F.collect_list(F.when(~F.col("stopped"), F.struct(*on_lap))).alias("cars"),
+        F.collect_list(F.when(F.col("stopped"), F.struct("driverId"))).alias("stops"),
+        F.min("milliseconds").alias("best"),
+        F.collect_set(F.when(F.col("position") == 1, F.col("driverId"))).alias("leaders"),
+    )
     earlier = Window.partitionBy("raceId").orderBy("lap")
-    leaders = laps.where(F.col("position") == 1).groupBy("raceId", "lap").agg(F.collect_set("driverId").alias("cars"))
-    leads = leaders.withColumn("before", F.coalesce(F.lag("cars").over(earlier), F.array().cast("array<bigint>")))
-    leads = leads.select("raceId", "lap", F.lit("lead").alias("event"), F.explode(F.array_except("cars", "before")).alias("driverId"), F.lit(1).alias("place"))
-
-    best = laps.groupBy("raceId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
-    record = F.min("milliseconds").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    records = best.withColumn("record", record).where((F.col("lap") > 1) & (F.col("record").isNull() | (F.col("milliseconds") < F.col("record"))))
-    fastest = laps.join(records.drop("record"), ["raceId", "lap", "milliseconds"], "left_semi")
-
-    visits = pit_stops.select("raceId", "driverId", "lap").distinct()
-    pits = visits.join(laps.select("raceId", "driverId", "lap", "position"), ["raceId", "driverId", "lap"], "left")
+    field = field.withColumn("leaders", F.when(F.size("leaders") > 0, F.col("leaders")))
+    field = field.withColumns({
+        "before": F.expr("lag(leaders) IGNORE NULLS").over(earlier),
+        "record": F.min("best").over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
+    })
+
+    def event(name: str, driver: Column, place: Column) -> Column:
+        return F.struct(F.lit(name).alias("event"), driver.alias("driverId"), place.cast("int").alias("place"))
+
+    def pit(stop: Column) -> Column:
+        """The stop with the car's position on that lap, or without one if the car has no such lap."""
+        own = F.filter("cars", lambda car: (car["driverId"] == stop["driverId"]) & F.col("raceId").isNotNull() & F.col("lap").isNotNull())
+        seen = F.transform(own, lambda car: event("pit", stop["driverId"], car["position"]))
+        return F.when(F.size(own) > 0, seen).otherwise(F.array(event("pit", stop["driverId"], F.lit(None))))
+
+    leads = F.transform(F.array_except("leaders", F.coalesce("before", F.array().cast("array<bigint>"))), lambda driver: event("lead", driver, F.lit(1)))
+    faster = F.col("raceId").isNotNull() & (F.col("lap") > 1) & (F.col("record").isNull() | (F.col("best") < F.col("record")))
+    fastest = F.transform(
+        F.filter("cars", lambda car: faster & (car["milliseconds"] == F.col("best"))), lambda car: event("fastest", car["driverId"], car["position"])
+    )
+    told = F.concat(F.coalesce(leads, F.array()), fastest, F.flatten(F.transform("stops", pit)))
+    events = field.select("raceId", "lap", F.inline(told)).select("raceId", "lap", "event", "driverId", "place")
 
     ends = results.groupBy("raceId", "driverId").agg(F.min_by(F.struct("position", "positionOrder", "laps"), "positionOrder").alias("end"))
     classified = F.col("end.position").isNotNull()
-    ends = ends.select(
+    return events.unionByName(ends.select(
         "raceId", F.col("end.laps").alias("lap"), F.when(classified, "finish").otherwise("out").alias("event"), "driverId",
         F.when(classified, F.col("end.positionOrder")).alias("place"),
-    )
-    events = leads.unionByName(ends)
-    for name, rows in (("fastest", fastest), ("pit", pits)):
-        events = events.unionByName(rows.select("raceId", "lap", F.lit(name).alias("event"), "driverId", F.col("position").alias("place")))
-    return events
+    ))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import gold, incremental, silver
+from paddock.sources.catalog import ensure_namespace, ensure_table, replace_partitions
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,33 @@ def test_a_refresh_that_broke_off_is_completed(spark, namespace, few, monkeypatc
     incremental.refresh_gold(spark, changed, namespace)
     want = gold.gold_frame(changed, "results")
     assert rows(spark.table(f"{namespace}.results"), want.columns) == rows(want)
+
+
+def test_marks_come_in_few_pieces_and_add_up_every_row(spark, few):
+    tables, pieces = gold.buildable(few), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        marks = incremental.delivery_marks(few, tables).persist()
+        marks.count()
+        assert marks.rdd.getNumPartitions() <= 64
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", pieces)
+    names = few["constructors"].select("constructorId", F.xxhash64("name").cast("decimal(38,0)").alias("hash"))
+    want = names.groupBy("constructorId").agg(F.count("*"), F.sum("hash"))
+    assert rows(marks.where("part = 'constructors: constructorName'"), ["key", "rows", "checksum"]) == rows(want)
+    races = marks.where("part = 'rows of results'")
+    assert races.agg(F.sum("rows")).first()[0] == few["results"].count()
+    assert rows(races, ["key", "year"]) == rows(few["results"].select("raceId").distinct().join(few["races"], "raceId"), ["raceId", "year"])
+    marks.unpersist()
+
+
+def test_partitions_are_filled_replaced_and_dropped(spark, namespace):
+    ensure_namespace(spark, namespace)
+    name, location = f"{namespace}.seasons", spark.catalog.getDatabase(namespace).locationUri
+    first = spark.createDataFrame([("a", 2001), ("b", 2001), ("c", 2002), ("d", None)], "driver STRING, year INT")
+    ensure_table(spark, name, first.schema, f"{location}/seasons-first", partition_by=("year",))
+    assert replace_partitions(first, name, "year") == {2001: 2, 2002: 1, None: 1}
+    assert rows(spark.table(name)) == rows(first)
+    second = spark.createDataFrame([("e", 2001), ("f", 2003), ("g", 2004)], "driver STRING, year INT")
+    assert replace_partitions(second, name, "year", [2001, 2003, None]) == {2001: 1, 2003: 1}
+    assert rows(spark.table(name)) == Counter([("c", 2002), ("e", 2001), ("f", 2003)])

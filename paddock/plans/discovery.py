@@ -95,21 +95,31 @@ def smallest_keys(df: DataFrame, probe_rows: int = 2_000, sets_at_once: int = 20
     if total > sample_rows:
         samples.append(df.sample(sample_rows / total, seed=1).checkpoint())
 
-    def keys(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    def batches(sets: list[tuple[str, ...]]) -> list[list[tuple[str, ...]]]:
+        return [sets[n : n + sets_at_once] for n in range(0, len(sets), sets_at_once)]
+
+    def likely(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
         for part in samples:
-            batches = [sets[n : n + sets_at_once] for n in range(0, len(sets), sets_at_once)]
-            sets = [own for batch in batches for own in _without_repeats(part, batch)]
+            sets = [own for batch in batches(sets) for own in _without_repeats(part, batch)]
+        return sets
+
+    def confirmed(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
         if total > sample_rows:
             return [own for own in sets if _is_key(df, own)]
-        batches = [sets[n : n + sets_at_once] for n in range(0, len(sets), sets_at_once)]
-        return [own for batch in batches for own in _without_repeats(df, batch)]
+        return [own for batch in batches(sets) for own in _without_repeats(df, batch)]
 
-    single = keys([(c,) for c in df.columns])
+    single = confirmed(likely([(c,) for c in df.columns]))
     others = [c for c in df.columns if (c,) not in single]
     # unless all of them together are a key, no part of them is; all columns of the table always are
-    if len(others) < 2 or single and not keys([tuple(others)]):
+    if len(others) < 2 or single and not likely([tuple(others)]):
         return single
-    return single + next(found for size in range(2, len(others) + 1) if (found := keys(list(combinations(others, size)))))
+    for size in range(2, len(others) + 1):
+        if found := confirmed(likely(list(combinations(others, size)))):
+            return single + found
+        # a pair that is a key spares the whole table this pass over all columns
+        if size == 2 and single and (len(others) == 2 or not confirmed([tuple(others)])):
+            break
+    return single
 
 
 def candidate_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -85,3 +85,19 @@ def test_keys_of_tables_larger_than_the_sample(spark):
     df = spark.createDataFrame(rows + rows[:40], "x INT, y INT, z INT")
     for sample_rows in (5, 100, 1000):
         assert discovery.smallest_keys(df, probe_rows=3, sample_rows=sample_rows) == [("x", "y")]
+
+
+def test_whole_table_is_read_only_for_likely_keys(spark, monkeypatch):
+    """Made-up rows: a pair that is a key shows that all other columns together are one, too."""
+    tried = []
+    is_key = discovery._is_key
+    monkeypatch.setattr(discovery, "_is_key", lambda df, columns: tried.append(columns) or is_key(df, columns))
+    paired = spark.createDataFrame([(n, n // 10, n % 10, n % 3, 0) for n in range(300)], "id INT, x INT, y INT, z INT, w INT")
+    assert discovery.smallest_keys(paired, probe_rows=100, sample_rows=150) == [("id",), ("x", "y")]
+    assert tried[0] == ("id",) and ("x", "y") in tried and ("x", "y", "z", "w") not in tried
+    # only the last two rows agree in all columns but the id, so that no larger set needs to be tried
+    tried.clear()
+    repeated = spark.createDataFrame([(n, min(n, 298) // 10, min(n, 298) % 10, 0) for n in range(300)], "id INT, x INT, y INT, z INT")
+    assert discovery.smallest_keys(repeated, probe_rows=100, sample_rows=150) == [("id",)]
+    assert len(tried) == len(set(tried))
+    assert discovery.smallest_keys(repeated.select("id", "x", "y"), probe_rows=100, sample_rows=150) == [("id",)]
